@@ -7,12 +7,13 @@ from ledgerlens.operators.fill import fill_from_group
 from ledgerlens.operators.labels import in_year, recode, rule_label, segment, with_calendar
 from ledgerlens.operators.rankings import rank_totals
 from ledgerlens.operators.rates import with_percentage
-from ledgerlens.operators.series import running_total
+from ledgerlens.operators.series import cumulative_steps, running_total
 from ledgerlens.operators.split import split_column
 from ledgerlens.operators.summaries import measure, peaks, summarize
 
 __all__ = [
     "conform",
+    "cumulative_steps",
     "deduplicate",
     "drop_columns",
     "fill_from_group",

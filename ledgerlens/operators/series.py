@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+def _null_safe_on(keys: Sequence[str], prefix: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(prefix + k)) for k in keys])
 
 
 def running_total(
@@ -31,12 +31,24 @@ def running_total(
     aggregation; then the window runs over those per-step sums, whose count per
     series is bounded by the number of distinct ``order`` values (days, say),
     not by the number of rows; finally the totals join back on
-    ``(by, order)``, a key that the first aggregation already partitioned on.
+    ``(by, order)``.  ``df`` is evaluated twice (for the sums and for the
+    rows); when it is an expensive plan, compute the step sums from its inputs
+    and use :func:`cumulative_steps` directly.
     """
     v = F.col(value) if isinstance(value, str) else value
     keys = [*by, order]
     steps = df.groupBy(*keys).agg(F.sum(v).alias("__step"))
+    totals = cumulative_steps(steps, name, "__step", by, order)
+    totals = totals.select(*[F.col(k).alias("__rt_" + k) for k in keys], name)
+    joined = df.join(totals, _null_safe_on(keys, "__rt_"), "inner")
+    return joined.select(*df.columns, name)
+
+
+def cumulative_steps(steps: DataFrame, name: str, step: str, by: Sequence[str], order: str) -> DataFrame:
+    """Add ``name``, the running sum of ``step`` per ``by`` in ``order``, to a table with one row per (by, order).
+
+    Because each series holds one row per distinct ``order`` value, a plain
+    row frame gives the same totals as a RANGE frame over the raw rows.
+    """
     w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = steps.select(*keys, F.sum("__step").over(w).alias(name))
-    joined = df.join(totals, _null_safe_on(df, totals, keys), "inner")
-    return joined.select(*[df[c] for c in df.columns], totals[name])
+    return steps.withColumn(name, F.sum(step).over(w))

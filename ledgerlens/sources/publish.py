@@ -12,30 +12,27 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for snapshots and staging tables.
+def shared_dir(spark: SparkSession) -> str | None:
+    """The cluster-wide folder for snapshots and staging tables, or None when the session names none.
 
     Taken from the session: the SparkContext checkpoint directory, else the
-    ``spark.checkpoint.dir`` setting.  There is deliberately no local fallback:
-    on a cluster a machine-local folder would be invisible to the executors.
+    ``spark.checkpoint.dir`` setting.  There is deliberately no local folder
+    fallback: on a cluster it would be invisible to the executors.
     """
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster; "
-            "snapshots and staging tables are written there"
-        )
-    return folder.rstrip("/")
+    return folder.rstrip("/") if folder else None
 
 
-def new_location(spark: SparkSession, name: str) -> str:
-    """A fresh, unused folder below the shared folder for table ``name``."""
-    return f"{shared_dir(spark)}/ledgerlens/{name}/{uuid.uuid4().hex}"
+def new_location(spark: SparkSession, name: str) -> str | None:
+    """A fresh, unused folder below the shared folder for table ``name`` (None without a shared folder)."""
+    root = shared_dir(spark)
+    return f"{root}/ledgerlens/{name}/{uuid.uuid4().hex}" if root else None
 
 
 def publish(
@@ -50,11 +47,18 @@ def publish(
     With ``snapshot=False`` the view is a lazy plan, so readers always see the
     current inputs.  With ``snapshot=True`` (or an explicit ``path``) the rows
     are written once as Parquet (to ``path``, which must not exist yet, or to a
-    fresh folder under the shared folder) and the view reads that copy.
+    fresh folder under the shared folder) and the view reads that copy.  In a
+    session without a shared folder a snapshot is kept in executor memory and
+    disk instead (recomputed from its lineage if an executor is lost).
     """
     spark = df.sparkSession
     if snapshot or path is not None:
         target = path or new_location(spark, name)
+        if target is None:
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            df.count()
+            df.createOrReplaceTempView(name)
+            return df
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
