@@ -1,0 +1,136 @@
+"""An append-only store for results that are recomputed per key as input batches arrive.
+
+Many jobs compute their result independently per key (per location, per
+parcel).  When a new batch of input rows arrives, only the keys it touches
+need recomputing.  :class:`KeyedResultLog` keeps, under one folder:
+
+* ``inputs/<name>``  every input row delivered so far, partitioned by a hash
+  bucket of the key so that reading the history of a few keys prunes files;
+* ``results``        recomputed result rows, each tagged with the batch that
+  produced it; the current result takes, per version key, the rows of the
+  latest batch;
+* ``commits``        one marker row per finished batch, written last.
+
+Rows of a batch count only once its marker exists, so a batch that failed
+half-way is invisible, and re-running it (as a streaming restart does)
+writes a fresh attempt instead of touching the old files.  Nothing is ever
+deleted or overwritten.  With a table format that supports MERGE, the same
+job would merge into one table instead.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def _null_safe(keys: Sequence[str], left: str, right: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
+
+
+class KeyedResultLog:
+    """Versioned per-key results with a commit marker per batch (see the module docstring)."""
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+
+    # -- paths and reads --------------------------------------------------
+
+    def _path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def _read(self, path: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return None
+
+    def commits(self) -> DataFrame | None:
+        """One (batch_id, attempt) row per committed batch; None before the first commit."""
+        markers = self._read(self._path("commits"))
+        if markers is None:
+            return None
+        return markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        markers = self._read(self._path("commits"))
+        return markers is not None and not markers.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def _valid(self, df: DataFrame | None) -> DataFrame | None:
+        commits = self.commits()
+        if df is None or commits is None:
+            return None
+        return df.join(commits, ["batch_id", "attempt"], "left_semi")
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    # -- one batch --------------------------------------------------------
+
+    def begin(self) -> str:
+        """A fresh attempt id for the batch being processed."""
+        return uuid.uuid4().hex
+
+    def add_input(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Append a batch of input rows to the history of input ``name``."""
+        (
+            df.withColumns({"bucket": self.bucket(), "batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+            .repartition("bucket")
+            .write.mode("append")
+            .partitionBy("bucket", "batch_id", "attempt")
+            .parquet(self._path("inputs", name))
+        )
+
+    def history(self, name: str, keys: DataFrame, pending: tuple[int, str] | None = None) -> DataFrame | None:
+        """All committed rows of input ``name`` (plus the ``pending`` attempt) whose key is in ``keys``.
+
+        The bucket column lets Spark prune the history to the touched buckets
+        (dynamic partition pruning on the semi-join); the key semi-join then
+        keeps exactly the touched keys.
+        """
+        rows = self._read(self._path("inputs", name))
+        if rows is None:
+            return None
+        valid = self._valid(rows)
+        if pending is not None:
+            mine = rows.where((F.col("batch_id") == pending[0]) & (F.col("attempt") == pending[1]))
+            valid = mine if valid is None else valid.unionByName(mine)
+        touched = keys.select(*self.key).distinct().withColumn("bucket", self.bucket())
+        pruned = valid.join(touched.select("bucket").distinct(), "bucket", "left_semi")
+        hit = pruned.alias("h").join(touched.alias("t"), _null_safe(self.key, "h", "t"), "left_semi")
+        return hit.drop("bucket", "batch_id", "attempt")
+
+    def add_result(self, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Append recomputed result rows produced by this batch."""
+        (
+            df.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
+            .parquet(self._path("results"))
+        )
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        """Mark the batch finished; written last, so everything before it is complete."""
+        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+        marker.coalesce(1).write.mode("append").parquet(self._path("commits"))
+
+    # -- reading the result -----------------------------------------------
+
+    def current(self, version_key: Sequence[str]) -> DataFrame | None:
+        """The current result: per ``version_key``, the rows written by the latest committed batch."""
+        rows = self._valid(self._read(self._path("results")))
+        if rows is None:
+            return None
+        # A max per key (partially aggregated, so a hot key is cheap), then a semi-join back.
+        latest = rows.groupBy(*version_key).agg(F.max("batch_id").alias("batch_id"))
+        keys = [*version_key, "batch_id"]
+        kept = rows.alias("r").join(latest.alias("l"), _null_safe(keys, "r", "l"), "left_semi")
+        return kept.drop("batch_id", "attempt")
