@@ -28,7 +28,8 @@ def measure(name: str, kind: str, column: str | None = None) -> Column:
     elif kind == "avg":
         expr = F.avg(F.col(column).cast("double"))
     elif kind == "avg_trunc":
-        expr = F.sum(column).cast("long") // F.count(column)
+        # ``div`` is integer division truncating toward zero; an empty group gives null.
+        expr = F.when(F.count(column) > 0, F.expr(f"sum(`{column}`) div count(`{column}`)"))
     elif kind == "max":
         expr = F.max(column)
     elif kind == "min":

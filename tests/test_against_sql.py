@@ -1,7 +1,13 @@
-"""Every job compared with its reference SQL, run by DuckDB over the same sf0.01 tables."""
+"""Every job compared with its reference SQL, run by DuckDB over the same tables.
+
+Two inputs: the sf0.01 sample and ``odd``, a small copy with extra nulls,
+repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerlens.plans import epidemic, epidemic_sql, housing, housing_sql, retail, retail_sql
@@ -93,13 +99,15 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    c = duck(sf001)
-    yield c
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    c = duck(folder)
+    yield folder, c
     c.close()
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[f"{j.__module__.rsplit('.', 1)[-1]}.{j.__name__}" for j, _ in CASES])
-def test_job_matches_reference_sql(spark, sf001, con, job, sql):
-    assert_same_rows(job(spark, sf001), con, sql)
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    folder, con = tables
+    assert_same_rows(job(spark, folder), con, sql)
