@@ -5,6 +5,7 @@ from ledgerlens.operators.dates import standardize_date
 from ledgerlens.operators.duplicates import deduplicate, find_duplicates, key_copies
 from ledgerlens.operators.fill import fill_from_group
 from ledgerlens.operators.labels import in_year, recode, rule_label, segment, with_calendar
+from ledgerlens.operators.numbering import row_numbers
 from ledgerlens.operators.rankings import rank_totals
 from ledgerlens.operators.rates import with_percentage
 from ledgerlens.operators.series import cumulative_steps, running_total
@@ -25,6 +26,7 @@ __all__ = [
     "rank_totals",
     "recode",
     "rule_label",
+    "row_numbers",
     "running_total",
     "segment",
     "split_column",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.numbering import HOT_GROUP_ROWS, row_numbers
+
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
@@ -17,14 +19,16 @@ def find_duplicates(
     keys: Sequence[str],
     order: Sequence[str | Column],
     rank_name: str = "identifier",
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Every row after the first of its ``keys`` group, with its 1-based position in ``order``.
 
     Null keys form their own group.  A group of n rows yields n - 1 rows, so
-    the output plus the first row of each group is the input.
+    the output plus the first row of each group is the input.  Very large
+    groups are numbered across several tasks (see :func:`row_numbers`).
     """
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) > 1)
+    numbered = row_numbers(df, keys, order, rank_name, hot_group_rows=hot_group_rows)
+    return numbered.where(F.col(rank_name) > 1)
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -172,3 +172,31 @@ def test_drop_columns_rejects_unknown(spark):
     assert drop_columns(df, ["a"]).columns == ["b"]
     with pytest.raises(ValueError):
         drop_columns(df, ["zzz"])
+
+
+def test_row_numbers_split_hot_groups(spark):
+    from ledgerlens.operators import row_numbers
+
+    # one group far above the (lowered) threshold, some small groups, a null-key group and repeated order values
+    data = [("hot", "d1", i // 3) for i in range(600)] + [("c", "d1", 5), ("c", "d1", 2), (None, None, 1),
+                                                          (None, None, 1), ("hot", "d2", 9)]
+    df = spark.createDataFrame(data, "cust string, day string, tid long").repartition(7)
+    out = row_numbers(df, ["cust", "day"], ["tid"], "n", hot_group_rows=50)
+    plain = row_numbers(df, ["cust", "day"], ["tid"], "n", hot_group_rows=10**9)
+    for result in (out, plain):
+        got = {}
+        for r in result.collect():
+            got.setdefault((r.cust, r.day), []).append((r.tid, r.n))
+        assert len(result.collect()) == len(data)
+        for members in got.values():
+            members.sort(key=lambda m: m[1])
+            assert [m[1] for m in members] == list(range(1, len(members) + 1))
+            assert [m[0] for m in members] == sorted(m[0] for m in members)
+    assert "rangepartitioning" in out._jdf.queryExecution().executedPlan().toString().lower()
+
+
+def test_find_duplicates_with_hot_group(spark):
+    data = [("walk-in", "d1", i) for i in range(300)] + [("x", "d1", 1)]
+    df = spark.createDataFrame(data, "cust string, day string, tid long")
+    out = find_duplicates(df, ["cust", "day"], ["tid"], hot_group_rows=20)
+    assert sorted((r.tid, r.identifier) for r in out.collect()) == [(i, i + 1) for i in range(1, 300)]
