@@ -6,6 +6,7 @@ from ledgerlens.operators.duplicates import deduplicate, find_duplicates, key_co
 from ledgerlens.operators.fill import fill_from_group
 from ledgerlens.operators.labels import in_year, recode, rule_label, segment, with_calendar
 from ledgerlens.operators.numbering import row_numbers
+from ledgerlens.operators.pairs import pairs_within_keys
 from ledgerlens.operators.rankings import rank_totals
 from ledgerlens.operators.rates import with_percentage
 from ledgerlens.operators.series import cumulative_steps, running_total
@@ -22,6 +23,7 @@ __all__ = [
     "in_year",
     "key_copies",
     "measure",
+    "pairs_within_keys",
     "peaks",
     "rank_totals",
     "recode",

@@ -25,6 +25,7 @@ from ledgerlens.operators.dates import standardize_date
 from ledgerlens.operators.duplicates import deduplicate
 from ledgerlens.operators.fill import fill_from_group
 from ledgerlens.operators.labels import recode
+from ledgerlens.operators.pairs import PAIRS_PER_TASK, pairs_within_keys
 from ledgerlens.operators.split import split_column
 from ledgerlens.sources.publish import publish
 from ledgerlens.sources.tables import TABLE_SCHEMAS, read_table, require_columns
@@ -128,16 +129,16 @@ def standardized_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return step_standardize_date(sales(spark, data_dir))
 
 
-def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def address_candidates(spark: SparkSession, data_dir: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """For each sale missing its property address, every other sale of the same parcel that could supply it.
 
     One row per ordered pair (a, b): same non-null parcel, different record,
     a without an address; b may lack one too.  ``filled_address`` is a's
     address if present, else b's.  The output has (rows lacking an address)
     x (rows - 1) pairs per parcel by definition.  It is an equi-join on the
-    parcel with a residual filter (never a nested loop); a parcel with very
-    many records makes a skewed join partition, which adaptive execution
-    splits across tasks.
+    parcel with a residual filter (never a nested loop); a parcel with more
+    than ``pairs_per_task`` pairs has its rows lacking an address spread over
+    several tasks (see :func:`pairs_within_keys`).
     """
     df = read_table(spark, data_dir, TABLE, ["unique_id", "parcel_id", "property_address"]).select(
         "unique_id", "parcel_id", "property_address"
@@ -146,8 +147,14 @@ def address_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(c).alias("a_" + c) for c in df.columns]
     )
     b = df.where(F.col("parcel_id").isNotNull()).select(*[F.col(c).alias("b_" + c) for c in df.columns])
-    pairs = a.join(
-        b, (F.col("a_parcel_id") == F.col("b_parcel_id")) & (F.col("a_unique_id") != F.col("b_unique_id")), "inner"
+    pairs = pairs_within_keys(
+        a,
+        b,
+        "a_parcel_id",
+        "b_parcel_id",
+        left_spread="a_unique_id",
+        condition=F.col("a_unique_id") != F.col("b_unique_id"),
+        pairs_per_task=pairs_per_task,
     )
     return pairs.withColumn("filled_address", F.coalesce("a_property_address", "b_property_address"))
 

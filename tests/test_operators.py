@@ -200,3 +200,33 @@ def test_find_duplicates_with_hot_group(spark):
     df = spark.createDataFrame(data, "cust string, day string, tid long")
     out = find_duplicates(df, ["cust", "day"], ["tid"], hot_group_rows=20)
     assert sorted((r.tid, r.identifier) for r in out.collect()) == [(i, i + 1) for i in range(1, 300)]
+
+
+def test_pairs_within_keys_splits_hot_key(spark):
+    from collections import Counter
+
+    from ledgerlens.operators import pairs_within_keys
+
+    # one parcel with many rows, a small one, a parcel without partners, a null parcel and a repeated record id
+    rows = [(i, "hot", None if i % 3 else f"{i} main st") for i in range(120)]
+    rows += [(500, "p2", None), (501, "p2", "1 elm st"), (502, "p3", None), (503, None, None), (504, None, None)]
+    rows += [(7, "hot", None)]
+    df = spark.createDataFrame(rows, "uid long, parcel string, addr string").repartition(5)
+    a = df.where(F.col("addr").isNull()).select(*[F.col(c).alias("a_" + c) for c in df.columns])
+    b = df.select(*[F.col(c).alias("b_" + c) for c in df.columns])
+    cond = F.col("a_uid") != F.col("b_uid")
+    split = pairs_within_keys(a, b, "a_parcel", "b_parcel", "a_uid", cond, pairs_per_task=500)
+    plain = pairs_within_keys(a, b, "a_parcel", "b_parcel", "a_uid", cond, pairs_per_task=10**12)
+
+    expected = Counter(
+        (x[0], y[0])
+        for x in rows
+        for y in rows
+        if x[2] is None and x[1] is not None and x[1] == y[1] and x[0] != y[0]
+    )
+    for result in (split, plain):
+        assert result.columns == a.columns + b.columns
+        assert Counter((r.a_uid, r.b_uid) for r in result.collect()) == expected
+    assert "Expand" in split._jdf.queryExecution().executedPlan().toString() or "Generate" in (
+        split._jdf.queryExecution().executedPlan().toString()
+    )
