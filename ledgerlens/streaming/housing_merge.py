@@ -36,7 +36,10 @@ def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None:
         log.add_input("sales", batch, batch_id, attempt)
         history = log.history("sales", batch.select("parcel_id"), (batch_id, attempt))
         if history is not None:
+            # Read once: the address fill and the repeat removal each use it more than once.
+            history = history.persist()
             log.add_result(clean_sales(history), batch_id, attempt)
+            history.unpersist()
         log.commit(batch_id, attempt)
     finally:
         batch.unpersist()

@@ -5,7 +5,9 @@ parcel).  When a new batch of input rows arrives, only the keys it touches
 need recomputing.  :class:`KeyedResultLog` keeps, under one folder:
 
 * ``inputs/<name>``  every input row delivered so far, partitioned by a hash
-  bucket of the key so that reading the history of a few keys prunes files;
+  bucket of the key so that reading the history of a few keys prunes files
+  (the batch and attempt are plain columns, so the number of folders stays
+  fixed however many batches arrive);
 * ``results``        recomputed result rows, each tagged with the batch that
   produced it; the current result takes, per version key, the rows of the
   latest batch;
@@ -85,7 +87,7 @@ class KeyedResultLog:
             df.withColumns({"bucket": self.bucket(), "batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
             .repartition("bucket")
             .write.mode("append")
-            .partitionBy("bucket", "batch_id", "attempt")
+            .partitionBy("bucket")
             .parquet(self._path("inputs", name))
         )
 
@@ -119,8 +121,10 @@ class KeyedResultLog:
 
     def commit(self, batch_id: int, attempt: str) -> None:
         """Mark the batch finished; written last, so everything before it is complete."""
-        marker = self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.mode("append").parquet(self._path("commits"))
+        marker = self.spark.range(1).select(
+            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")
+        )
+        marker.write.mode("append").parquet(self._path("commits"))
 
     # -- reading the result -----------------------------------------------
 

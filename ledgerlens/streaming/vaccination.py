@@ -3,7 +3,8 @@
 Both panels arrive as append-only folders of Parquet files, and rows may
 arrive late (after later dates of the same location).  Each micro-batch:
 
-1. appends its rows to the input history;
+1. appends its rows (both panels, told apart by a ``kind`` column) to the
+   input history in one write;
 2. finds, per touched location, the earliest date it touched;
 3. recomputes those locations with the batch job's own code
    (:func:`ledgerlens.plans.epidemic.vaccination_totals`) from their full
@@ -42,18 +43,18 @@ def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None
     attempt = log.begin()
     batch = batch.persist()
     try:
-        d = batch.where(F.col("kind") == "d").select(*_DEATH_COLUMNS)
-        v = batch.where(F.col("kind") == "v").select(*_VACCINATION_COLUMNS)
-        log.add_input("deaths", d, batch_id, attempt)
-        log.add_input("vaccinations", v, batch_id, attempt)
+        log.add_input("panels", batch, batch_id, attempt)
         touched = batch.groupBy("location").agg(F.min("date").alias("since"))
-        pending = (batch_id, attempt)
-        d_hist = log.history("deaths", touched, pending)
-        v_hist = log.history("vaccinations", touched, pending)
-        if d_hist is not None and v_hist is not None:
+        history = log.history("panels", touched, (batch_id, attempt))
+        if history is not None:
+            # Read once: each panel feeds two branches of the totals plan.
+            history = history.persist()
+            d_hist = history.where(F.col("kind") == "d").select(*_DEATH_COLUMNS)
+            v_hist = history.where(F.col("kind") == "v").select(*_VACCINATION_COLUMNS)
             totals = vaccination_totals(d_hist, v_hist)
             changed = totals.join(touched, "location", "inner").where(F.col("date") >= F.col("since")).drop("since")
             log.add_result(changed, batch_id, attempt)
+            history.unpersist()
         log.commit(batch_id, attempt)
     finally:
         batch.unpersist()
