@@ -170,6 +170,32 @@ def global_totals_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _world_totals(df, ["date"]).orderBy(F.col("date").asc_nulls_first())
 
 
+VACCINATION_KEYS = ["location", "date"]
+VACCINATION_OUTPUT = ["continent", "location", "date", "population", "new_vaccinations", "RollingCountVac"]
+
+
+def dose_steps(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
+    """Per location and day, the doses that day adds to the cumulative count: one row per day present on both sides.
+
+    ``step`` is the day's dose sum on the vaccinations side times the number
+    of country rows of that day (normally one), which is what the day's
+    joined rows add; null when every dose text of the day is null.
+    """
+    keys = VACCINATION_KEYS
+    d = countries(deaths_df.select("continent", "location", "date", "population"))
+    v = vaccinations_df.select("location", "date", "new_vaccinations")
+    doses = v.groupBy(*keys).agg(F.sum(whole_number("new_vaccinations")).alias("doses"))
+    matches = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("matches"))
+    return doses.join(matches, keys, "inner").select(*keys, (F.col("doses") * F.col("matches")).alias("step"))
+
+
+def vaccination_rows(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
+    """Country days inner-joined to vaccination days on exact (location, date)."""
+    d = countries(deaths_df.select("continent", "location", "date", "population"))
+    v = vaccinations_df.select("location", "date", "new_vaccinations")
+    return d.join(v, VACCINATION_KEYS, "inner")
+
+
 def vaccination_totals(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
     """Country days joined to vaccination days, with the cumulative dose count per location.
 
@@ -182,21 +208,13 @@ def vaccination_totals(deaths_df: DataFrame, vaccinations_df: DataFrame) -> Data
     size turns out small.
 
     The daily dose sums are taken from the vaccinations side before the join
-    (multiplied by the number of matching country rows, normally one), so the
-    window runs over one row per location and day, never over a location's
-    raw rows, and each input is shuffled once.
+    (see :func:`dose_steps`), so the window runs over one row per location
+    and day, never over a location's raw rows, and each input is shuffled once.
     """
-    keys = ["location", "date"]
-    d = countries(deaths_df.select("continent", "location", "date", "population"))
-    v = vaccinations_df.select("location", "date", "new_vaccinations")
-    doses = v.groupBy(*keys).agg(F.sum(whole_number("new_vaccinations")).alias("doses"))
-    matches = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("matches"))
-    steps = doses.join(matches, keys, "inner").select(*keys, (F.col("doses") * F.col("matches")).alias("step"))
+    steps = dose_steps(deaths_df, vaccinations_df)
     totals = cumulative_steps(steps, "RollingCountVac", "step", ["location"], "date").drop("step")
-    rows = d.join(v, keys, "inner")
-    return rows.join(totals, keys, "inner").select(
-        "continent", "location", "date", "population", "new_vaccinations", "RollingCountVac"
-    )
+    rows = vaccination_rows(deaths_df, vaccinations_df)
+    return rows.join(totals, VACCINATION_KEYS, "inner").select(*VACCINATION_OUTPUT)
 
 
 def _vaccination_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -11,6 +11,8 @@ need recomputing.  :class:`KeyedResultLog` keeps, under one folder:
 * ``results``        recomputed result rows, each tagged with the batch that
   produced it; the current result takes, per version key, the rows of the
   latest batch;
+* ``tables/<name>``  small whole tables (per-key running state) rewritten by
+  every batch; the latest committed version is current;
 * ``commits``        one marker row per finished batch, written last.
 
 Rows of a batch count only once its marker exists, so a batch that failed
@@ -91,24 +93,40 @@ class KeyedResultLog:
             .parquet(self._path("inputs", name))
         )
 
-    def history(self, name: str, keys: DataFrame, pending: tuple[int, str] | None = None) -> DataFrame | None:
+    def history(
+        self,
+        name: str,
+        keys: DataFrame,
+        pending: tuple[int, str] | None = None,
+        where: Column | None = None,
+        with_version: bool = False,
+    ) -> DataFrame | None:
         """All committed rows of input ``name`` (plus the ``pending`` attempt) whose key is in ``keys``.
 
         The bucket column lets Spark prune the history to the touched buckets
         (dynamic partition pruning on the semi-join); the key semi-join then
-        keeps exactly the touched keys.
+        keeps exactly the touched keys.  ``where`` is applied at the scan, so a
+        bound such as a date floor reaches the Parquet reader and skips the
+        row groups of older batches.  ``with_version`` keeps the ``batch_id``
+        and ``attempt`` columns, so a caller can tell the pending rows from
+        the committed ones without reading twice.  None when nothing has been
+        committed or is pending.
         """
         rows = self._read(self._path("inputs", name))
         if rows is None:
             return None
+        if where is not None:
+            rows = rows.where(where)
         valid = self._valid(rows)
         if pending is not None:
             mine = rows.where((F.col("batch_id") == pending[0]) & (F.col("attempt") == pending[1]))
             valid = mine if valid is None else valid.unionByName(mine)
+        if valid is None:
+            return None
         touched = keys.select(*self.key).distinct().withColumn("bucket", self.bucket())
         pruned = valid.join(touched.select("bucket").distinct(), "bucket", "left_semi")
         hit = pruned.alias("h").join(touched.alias("t"), _null_safe(self.key, "h", "t"), "left_semi")
-        return hit.drop("bucket", "batch_id", "attempt")
+        return hit.drop("bucket") if with_version else hit.drop("bucket", "batch_id", "attempt")
 
     def add_result(self, df: DataFrame, batch_id: int, attempt: str) -> None:
         """Append recomputed result rows produced by this batch."""
@@ -119,6 +137,33 @@ class KeyedResultLog:
             .parquet(self._path("results"))
         )
 
+    def write_table(self, name: str, df: DataFrame, batch_id: int, attempt: str) -> None:
+        """Store the whole of a small per-key table (running state, say) as this batch's version of ``name``.
+
+        A job that keeps such a table writes it in every batch it commits, so
+        the latest committed batch always holds the current version.
+        """
+        (
+            df.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
+            .parquet(self._path("tables", name))
+        )
+
+    def latest_table(self, name: str) -> DataFrame | None:
+        """The version of table ``name`` written by the latest committed batch; None before the first one.
+
+        One commit row (batch id and attempt) is taken to the driver, then
+        partition pruning reads just that version's folder.
+        """
+        commits = self.commits()
+        rows = self._read(self._path("tables", name))
+        if commits is None or rows is None:
+            return None
+        last = commits.orderBy(F.col("batch_id").desc()).first()
+        mine = (F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"])
+        return rows.where(mine).drop("batch_id", "attempt")
+
     def commit(self, batch_id: int, attempt: str) -> None:
         """Mark the batch finished; written last, so everything before it is complete."""
         marker = self.spark.range(1).select(

@@ -1,42 +1,69 @@
 """Cumulative vaccination coverage kept current while daily panel files keep arriving.
 
 Both panels arrive as append-only folders of Parquet files, and rows may
-arrive late (after later dates of the same location).  Each micro-batch:
+arrive late (after later dates of the same location).  The log keeps every
+input row, the result rows each batch produced, and a small running-state
+table with, per location, the sum of all its daily dose steps and how many of
+them were non-null.  Each micro-batch:
 
 1. appends its rows (both panels, told apart by a ``kind`` column) to the
    input history in one write;
-2. finds, per touched location, the earliest date it touched;
-3. recomputes those locations with the batch job's own code
-   (:func:`ledgerlens.plans.epidemic.vaccination_totals`) from their full
-   history, and stores the rows dated on or after that earliest date, so a
-   late row corrects the running totals of every later date;
-4. commits the batch.
-
-The stream's checkpoint records which files each batch took, and the result
-log ignores uncommitted attempts, so a restart neither loses nor
-double-counts a delivered file.
+2. finds, per touched location, the earliest date it touched (``since``);
+3. reads back only the rows of those locations dated on or after ``since``,
+   with the batch's earliest ``since`` pushed to the scan, so the work per
+   batch follows the span of dates it touched, not the whole history;
+4. takes the total before ``since`` from the running state minus the old
+   steps dated on or after it (exact: whole numbers), and adds the new
+   running sum of steps from ``since`` on, so a late row corrects the totals
+   of every later date;
+5. stores the changed result rows and the new running state, then commits.
+
+Daily steps and joined rows come from the batch job's own code
+(:func:`ledgerlens.plans.epidemic.dose_steps` and
+:func:`ledgerlens.plans.epidemic.vaccination_rows`).  The stream's checkpoint
+records which files each batch took, and the log ignores uncommitted
+attempts, so a restart neither loses nor double-counts a delivered file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.numbers import percent
-from ledgerlens.plans.epidemic import vaccination_totals
+from ledgerlens.plans.epidemic import VACCINATION_KEYS, VACCINATION_OUTPUT, dose_steps, vaccination_rows
 from ledgerlens.sources.tables import TABLE_SCHEMAS
 from ledgerlens.streaming.keyed_log import KeyedResultLog
 
 _DEATH_COLUMNS = ["continent", "location", "date", "population"]
 _VACCINATION_COLUMNS = ["location", "date", "new_vaccinations"]
 _COMMON = ["kind", "continent", "location", "date", "population", "new_vaccinations"]
+# Per location: the sum of all daily dose steps so far and the number of non-null steps.
+_STATE = "dose_state"
+_STATE_SCHEMA = "location string, dose_sum bigint, dose_steps bigint"
 
 
 def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
     return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["location"])
 
 
+def _panels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    d = rows.where(F.col("kind") == "d").select(*_DEATH_COLUMNS)
+    v = rows.where(F.col("kind") == "v").select(*_VACCINATION_COLUMNS)
+    return d, v
+
+
+def _from_since(history: DataFrame | None, touched: DataFrame) -> DataFrame | None:
+    if history is None:
+        return None
+    return history.join(touched, "location", "inner").where(F.col("date") >= F.col("since")).drop("since")
+
+
+def _step_sums(steps: DataFrame, sum_name: str, count_name: str) -> DataFrame:
+    return steps.groupBy("location").agg(F.sum("step").alias(sum_name), F.count("step").alias(count_name))
+
+
 def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None:
     if log.is_committed(batch_id):
         return
@@ -44,17 +71,59 @@ def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None
     batch = batch.persist()
     try:
         log.add_input("panels", batch, batch_id, attempt)
+        state = log.latest_table(_STATE)
         touched = batch.groupBy("location").agg(F.min("date").alias("since"))
-        history = log.history("panels", touched, (batch_id, attempt))
-        if history is not None:
-            # Read once: each panel feeds two branches of the totals plan.
-            history = history.persist()
-            d_hist = history.where(F.col("kind") == "d").select(*_DEATH_COLUMNS)
-            v_hist = history.where(F.col("kind") == "v").select(*_VACCINATION_COLUMNS)
-            totals = vaccination_totals(d_hist, v_hist)
-            changed = totals.join(touched, "location", "inner").where(F.col("date") >= F.col("since")).drop("since")
-            log.add_result(changed, batch_id, attempt)
-            history.unpersist()
+        floor = touched.agg(F.min("since")).first()[0]
+        if floor is None:
+            if state is not None:
+                log.write_table(_STATE, state, batch_id, attempt)
+            log.commit(batch_id, attempt)
+            return
+        if state is None:
+            state = batch.sparkSession.createDataFrame([], _STATE_SCHEMA)
+        recent = F.col("date") >= F.lit(floor)
+        history = log.history("panels", touched, (batch_id, attempt), where=recent, with_version=True)
+        new_rows = _from_since(history, touched).persist()
+        mine = (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
+        old_rows = new_rows.where(~mine)
+
+        # Total before `since` = all steps so far minus the old steps dated on or after `since`.
+        base = (
+            touched.select("location")
+            .join(state, "location", "left")
+            .join(_step_sums(dose_steps(*_panels(old_rows)), "old_sum", "old_n"), "location", "left")
+        )
+        # Both small (one row per touched location, one per touched day) and used twice below.
+        base = base.select(
+            "location",
+            (F.coalesce("dose_sum", F.lit(0)) - F.coalesce("old_sum", F.lit(0))).alias("base_sum"),
+            (F.coalesce("dose_steps", F.lit(0)) - F.coalesce("old_n", F.lit(0))).alias("base_n"),
+        ).persist()
+        new_d, new_v = _panels(new_rows)
+        steps = dose_steps(new_d, new_v).persist()
+        upto = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = (
+            steps.withColumns({"run_sum": F.sum("step").over(upto), "run_n": F.count("step").over(upto)})
+            .join(base, "location", "inner")
+            .select(
+                *VACCINATION_KEYS,
+                F.when(F.col("base_n") + F.col("run_n") == 0, F.lit(None).cast("bigint"))
+                .otherwise(F.col("base_sum") + F.coalesce("run_sum", F.lit(0)))
+                .alias("RollingCountVac"),
+            )
+        )
+        changed = vaccination_rows(new_d, new_v).join(totals, VACCINATION_KEYS, "inner").select(*VACCINATION_OUTPUT)
+        log.add_result(changed, batch_id, attempt)
+
+        touched_state = base.join(_step_sums(steps, "new_sum", "new_n"), "location", "left").select(
+            "location",
+            (F.col("base_sum") + F.coalesce("new_sum", F.lit(0))).alias("dose_sum"),
+            (F.col("base_n") + F.coalesce("new_n", F.lit(0))).alias("dose_steps"),
+        )
+        kept = state.join(touched.select("location"), "location", "left_anti")
+        log.write_table(_STATE, kept.unionByName(touched_state), batch_id, attempt)
+        for cached in (steps, base, new_rows):
+            cached.unpersist()
         log.commit(batch_id, attempt)
     finally:
         batch.unpersist()
