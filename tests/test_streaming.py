@@ -83,3 +83,43 @@ def test_housing_merge_matches_batch_clean(spark):
     got = current_clean_sales(spark, state)
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
     assert sorted(r.unique_id for r in got.collect()) == [1, 2, 3]
+
+
+def test_result_log_ignores_uncommitted_attempts(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.streaming import KeyedResultLog
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = KeyedResultLog(spark, f"{root}/log", ["k"], buckets=4)
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+
+    first = log.begin()
+    log.add_input("in", rows, 0, first)
+    log.add_result(rows, 0, first)
+    log.write_table("state", rows, 0, first)
+    log.commit(0, first)
+
+    # batch 1 fails after writing its rows but before its commit marker
+    lost = log.begin()
+    late = spark.createDataFrame([("a", 10), ("c", 30)], "k string, v long")
+    log.add_input("in", late, 1, lost)
+    log.add_result(late, 1, lost)
+    log.write_table("state", late, 1, lost)
+    assert not log.is_committed(1)
+    assert sorted(log.history("in", late.select("k")).collect()) == [("a", 1)]
+    assert sorted(log.current(["k"]).collect()) == [("a", 1), ("b", 2)]
+    assert sorted(log.latest_table("state").collect()) == [("a", 1), ("b", 2)]
+
+    # the retry is a fresh attempt; the failed one stays invisible, nothing is counted twice
+    retry = log.begin()
+    log.add_input("in", late, 1, retry)
+    pending = log.history("in", late.select("k"), (1, retry), with_version=True)
+    assert sorted((r.k, r.v, r.batch_id) for r in pending.collect()) == [("a", 1, 0), ("a", 10, 1), ("c", 30, 1)]
+    bounded = log.history("in", late.select("k"), (1, retry), where=F.col("v") >= 10)
+    assert sorted(bounded.collect()) == [("a", 10), ("c", 30)]
+    log.add_result(late, 1, retry)
+    log.write_table("state", late, 1, retry)
+    log.commit(1, retry)
+    assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 2), ("c", 30)]
+    assert sorted(log.latest_table("state").collect()) == [("a", 10), ("c", 30)]
