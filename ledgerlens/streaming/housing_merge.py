@@ -26,7 +26,7 @@ def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
     return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["parcel_id"])
 
 
-def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None:
+def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
     """Merge one batch of raw sale records into the cleaned table held by ``log``."""
     if log.is_committed(batch_id):
         return
@@ -40,7 +40,10 @@ def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None:
             history = history.persist()
             log.add_result(clean_sales(history), batch_id, attempt)
             history.unpersist()
-        log.commit(batch_id, attempt)
+        compacted = bool(compact_every) and (batch_id + 1) % compact_every == 0
+        if compacted:
+            log.compact(["parcel_id"], batch_id, attempt)
+        log.commit(batch_id, attempt, compacted=compacted)
     finally:
         batch.unpersist()
 
@@ -51,11 +54,13 @@ def start_housing_merge(
     state_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Start merging batches of sale records arriving as Parquet files in ``sales_dir``.
 
     ``state_dir`` (shared storage) holds the stream checkpoint and the cleaned
-    table's log.  With ``available_now`` the query merges what has arrived and stops.
+    table's log.  With ``available_now`` the query merges what has arrived and
+    stops.  Every ``compact_every`` batches the log is compacted (None: never).
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["property_sales"])
     if max_files_per_trigger:
@@ -63,7 +68,7 @@ def start_housing_merge(
     log = _log(spark, state_dir)
     writer = (
         reader.parquet(sales_dir)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(log, df, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(log, df, batch_id, compact_every))
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

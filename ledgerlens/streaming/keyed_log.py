@@ -13,6 +13,8 @@ need recomputing.  :class:`KeyedResultLog` keeps, under one folder:
   latest batch;
 * ``tables/<name>``  small whole tables (per-key running state) rewritten by
   every batch; the latest committed version is current;
+* ``compacted``      now and then, the whole current result as one version,
+  so reads start there instead of at the first batch;
 * ``commits``        one marker row per finished batch, written last.
 
 Rows of a batch count only once its marker exists, so a batch that failed
@@ -164,10 +166,31 @@ class KeyedResultLog:
         mine = (F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"])
         return rows.where(mine).drop("batch_id", "attempt")
 
-    def commit(self, batch_id: int, attempt: str) -> None:
+    def compact(self, version_key: Sequence[str], batch_id: int, attempt: str) -> None:
+        """Store the current result, this batch's pending rows included, as one compacted version.
+
+        Call it after the batch's :meth:`add_result` and commit with
+        ``compacted=True``.  From then on :meth:`current` starts from this
+        version and reads only result folders of later batches (pruned by
+        the batch partition), so reading the result no longer grows with the
+        number of versions ever written.
+        """
+        rows = self._current_rows(version_key, (batch_id, attempt))
+        if rows is None:
+            return
+        (
+            rows.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
+            .write.mode("append")
+            .partitionBy("batch_id", "attempt")
+            .parquet(self._path("compacted"))
+        )
+
+    def commit(self, batch_id: int, attempt: str, compacted: bool = False) -> None:
         """Mark the batch finished; written last, so everything before it is complete."""
         marker = self.spark.range(1).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(attempt).alias("attempt"),
+            F.lit(compacted).alias("compacted"),
         )
         marker.write.mode("append").parquet(self._path("commits"))
 
@@ -175,9 +198,25 @@ class KeyedResultLog:
 
     def current(self, version_key: Sequence[str]) -> DataFrame | None:
         """The current result: per ``version_key``, the rows written by the latest committed batch."""
-        rows = self._valid(self._read(self._path("results")))
+        return self._current_rows(version_key, None)
+
+    def _current_rows(self, version_key: Sequence[str], pending: tuple[int, str] | None) -> DataFrame | None:
+        results = self._read(self._path("results"))
+        if results is None:
+            return None
+        rows = self._valid(results)
+        if pending is not None:
+            mine = results.where((F.col("batch_id") == pending[0]) & (F.col("attempt") == pending[1]))
+            rows = mine if rows is None else rows.unionByName(mine)
         if rows is None:
             return None
+        markers = self._read(self._path("commits"))
+        last = markers.where(F.col("compacted")).orderBy(F.col("batch_id").desc()).first() if markers is not None else None
+        if last is not None:
+            base = self._read(self._path("compacted")).where(
+                (F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"])
+            )
+            rows = rows.where(F.col("batch_id") > last["batch_id"]).unionByName(base)
         # A max per key (partially aggregated, so a hot key is cheap), then a semi-join back.
         latest = rows.groupBy(*version_key).agg(F.max("batch_id").alias("batch_id"))
         keys = [*version_key, "batch_id"]

@@ -64,7 +64,11 @@ def _step_sums(steps: DataFrame, sum_name: str, count_name: str) -> DataFrame:
     return steps.groupBy("location").agg(F.sum("step").alias(sum_name), F.count("step").alias(count_name))
 
 
-def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None:
+def _due(batch_id: int, compact_every: int | None) -> bool:
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
+
+
+def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
     if log.is_committed(batch_id):
         return
     attempt = log.begin()
@@ -124,7 +128,10 @@ def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int) -> None
         log.write_table(_STATE, kept.unionByName(touched_state), batch_id, attempt)
         for cached in (steps, base, new_rows):
             cached.unpersist()
-        log.commit(batch_id, attempt)
+        compacted = _due(batch_id, compact_every)
+        if compacted:
+            log.compact(VACCINATION_KEYS, batch_id, attempt)
+        log.commit(batch_id, attempt, compacted=compacted)
     finally:
         batch.unpersist()
 
@@ -136,12 +143,14 @@ def start_vaccination_progress(
     state_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 20,
 ) -> StreamingQuery:
     """Start the incremental job over two folders of arriving Parquet files.
 
     ``state_dir`` holds the stream checkpoint and the result log; it must be
     on storage shared by the cluster.  With ``available_now`` the query
-    processes what has arrived and stops; otherwise it keeps running.
+    processes what has arrived and stops; otherwise it keeps running.  Every
+    ``compact_every`` batches the result log is compacted (None: never).
     """
     def source(path: str, table: str, columns: list[str], kind: str) -> DataFrame:
         reader = spark.readStream.schema(TABLE_SCHEMAS[table])
@@ -160,7 +169,7 @@ def start_vaccination_progress(
     events = d.select(*_COMMON).unionByName(v.select(*_COMMON))
     log = _log(spark, state_dir)
     writer = (
-        events.writeStream.foreachBatch(lambda df, batch_id: _process_batch(log, df, batch_id))
+        events.writeStream.foreachBatch(lambda df, batch_id: _process_batch(log, df, batch_id, compact_every))
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from ledgerlens.plans import epidemic, housing
 from ledgerlens.sources.tables import TABLE_SCHEMAS
 from ledgerlens.streaming import (
@@ -28,7 +30,8 @@ def vacc_row(loc, n, doses):
     return ("ISO", "Asia", loc, day(n), doses)
 
 
-def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark):
+@pytest.mark.parametrize("compact_every", [20, 2])
+def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark, compact_every):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     d_dir, v_dir, state = f"{root}/deaths", f"{root}/vacc", f"{root}/state"
     d_schema, v_schema = TABLE_SCHEMAS["covid_deaths"], TABLE_SCHEMAS["covid_vaccinations"]
@@ -47,7 +50,9 @@ def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark):
         all_d += d_rows
         all_v += v_rows
         if i in (1, 3):  # stop after two batches, restart from the same checkpoint
-            start_vaccination_progress(spark, d_dir, v_dir, state, max_files_per_trigger=1).awaitTermination()
+            start_vaccination_progress(
+                spark, d_dir, v_dir, state, max_files_per_trigger=1, compact_every=compact_every
+            ).awaitTermination()
     expected = epidemic.progress_from(
         spark.createDataFrame(all_d, d_schema), spark.createDataFrame(all_v, v_schema)
     )
@@ -63,7 +68,8 @@ def sale(uid, parcel, addr, n, price=100.0, ref="R1", vacant="N", owner="1 A ST,
     return (uid, parcel, addr, day(n), price, ref, vacant, owner, "DISTRICT")
 
 
-def test_housing_merge_matches_batch_clean(spark):
+@pytest.mark.parametrize("compact_every", [20, 1])
+def test_housing_merge_matches_batch_clean(spark, compact_every):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s_dir, state = f"{root}/sales", f"{root}/state"
     schema = TABLE_SCHEMAS["property_sales"]
@@ -78,7 +84,9 @@ def test_housing_merge_matches_batch_clean(spark):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(s_dir)
         seen += rows
         if i in (1, 3):
-            start_housing_merge(spark, s_dir, state, max_files_per_trigger=1).awaitTermination()
+            start_housing_merge(
+                spark, s_dir, state, max_files_per_trigger=1, compact_every=compact_every
+            ).awaitTermination()
     expected = housing.clean_sales(spark.createDataFrame(seen, schema))
     got = current_clean_sales(spark, state)
     assert norm_rows(got.collect()) == norm_rows(expected.collect())
@@ -120,6 +128,13 @@ def test_result_log_ignores_uncommitted_attempts(spark):
     assert sorted(bounded.collect()) == [("a", 10), ("c", 30)]
     log.add_result(late, 1, retry)
     log.write_table("state", late, 1, retry)
-    log.commit(1, retry)
+    log.compact(["k"], 1, retry)
+    log.commit(1, retry, compacted=True)
     assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 2), ("c", 30)]
     assert sorted(log.latest_table("state").collect()) == [("a", 10), ("c", 30)]
+
+    # after the compaction, later batches still override per key
+    last = log.begin()
+    log.add_result(spark.createDataFrame([("b", 20)], "k string, v long"), 2, last)
+    log.commit(2, last)
+    assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 20), ("c", 30)]
