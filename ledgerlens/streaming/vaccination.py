@@ -77,7 +77,8 @@ def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact
         log.add_input("panels", batch, batch_id, attempt)
         state = log.latest_table(_STATE)
         touched = batch.groupBy("location").agg(F.min("date").alias("since"))
-        floor = touched.agg(F.min("since")).first()[0]
+        # One value to the driver, as text so that it returns to the column's own type without a time-zone shift.
+        floor = touched.agg(F.min("since").cast("string")).first()[0]
         if floor is None:
             if state is not None:
                 log.write_table(_STATE, state, batch_id, attempt)
@@ -85,7 +86,7 @@ def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact
             return
         if state is None:
             state = batch.sparkSession.createDataFrame([], _STATE_SCHEMA)
-        recent = F.col("date") >= F.lit(floor)
+        recent = F.col("date") >= F.lit(floor).cast(batch.schema["date"].dataType)
         history = log.history("panels", touched, (batch_id, attempt), where=recent, with_version=True)
         new_rows = _from_since(history, touched).persist()
         mine = (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
