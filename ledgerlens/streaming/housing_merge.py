@@ -23,7 +23,7 @@ from ledgerlens.streaming.keyed_log import KeyedResultLog
 
 
 def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
-    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["parcel_id"])
+    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["parcel_id"], inputs=["sales"])
 
 
 def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact_every: int | None = None) -> None:

@@ -7,7 +7,10 @@ need recomputing.  :class:`KeyedResultLog` keeps, under one folder:
 * ``inputs/<name>``  every input row delivered so far, partitioned by a hash
   bucket of the key so that reading the history of a few keys prunes files
   (the batch and attempt are plain columns, so the number of folders stays
-  fixed however many batches arrive);
+  fixed however many batches arrive).  Batches append to ``from-<b>``; a
+  compacting batch ``c`` rewrites everything so far as ``base-<c>-<attempt>``
+  and later batches append to ``from-<c+1>``, so a read lists one base and
+  the batches after it, never the small files of every batch;
 * ``results``        recomputed result rows, each tagged with the batch that
   produced it; the current result takes, per version key, the rows of the
   latest batch;
@@ -42,10 +45,14 @@ def _null_safe(keys: Sequence[str], left: str, right: str) -> Column:
 class KeyedResultLog:
     """Versioned per-key results with a commit marker per batch (see the module docstring)."""
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], buckets: int = 64):
+    def __init__(
+        self, spark: SparkSession, root: str, key: Sequence[str], inputs: Sequence[str], buckets: int = 64
+    ):
+        """``inputs`` names every input the job appends, so that a compaction rewrites all of them."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
+        self.inputs = list(inputs)
         self.buckets = buckets
 
     # -- paths and reads --------------------------------------------------
@@ -59,6 +66,29 @@ class KeyedResultLog:
         except AnalysisException:
             return None
 
+    def _last_compaction(self) -> tuple[int, str] | None:
+        """Batch id and attempt of the latest committed compaction (one row to the driver)."""
+        markers = self._read(self._path("commits"))
+        if markers is None:
+            return None
+        last = markers.where(F.col("compacted")).orderBy(F.col("batch_id").desc()).first()
+        return None if last is None else (last["batch_id"], last["attempt"])
+
+    def _input_dirs(self, name: str) -> list[str]:
+        """The folders holding input ``name``: the latest compacted base, if any, then the batches after it."""
+        if name not in self.inputs:
+            raise ValueError(f"unknown input {name!r}; declared inputs: {self.inputs}")
+        last = self._last_compaction()
+        if last is None:
+            return [self._path("inputs", name, "from-0")]
+        return [self._path("inputs", name, f"base-{last[0]}-{last[1]}"), self._path("inputs", name, f"from-{last[0] + 1}")]
+
+    def _read_inputs(self, name: str) -> DataFrame | None:
+        parts = [df for df in (self._read(d) for d in self._input_dirs(name)) if df is not None]
+        if not parts:
+            return None
+        return reduce(lambda a, b: a.unionByName(b), parts)
+
     def commits(self) -> DataFrame | None:
         """One (batch_id, attempt) row per committed batch; None before the first commit."""
         markers = self._read(self._path("commits"))
@@ -92,7 +122,7 @@ class KeyedResultLog:
             .repartition("bucket")
             .write.mode("append")
             .partitionBy("bucket")
-            .parquet(self._path("inputs", name))
+            .parquet(self._input_dirs(name)[-1])
         )
 
     def history(
@@ -114,7 +144,7 @@ class KeyedResultLog:
         the committed ones without reading twice.  None when nothing has been
         committed or is pending.
         """
-        rows = self._read(self._path("inputs", name))
+        rows = self._read_inputs(name)
         if rows is None:
             return None
         if where is not None:
@@ -167,14 +197,29 @@ class KeyedResultLog:
         return rows.where(mine).drop("batch_id", "attempt")
 
     def compact(self, version_key: Sequence[str], batch_id: int, attempt: str) -> None:
-        """Store the current result, this batch's pending rows included, as one compacted version.
+        """Store the inputs so far and the current result, this batch's pending rows included, as one version.
 
         Call it after the batch's :meth:`add_result` and commit with
-        ``compacted=True``.  From then on :meth:`current` starts from this
-        version and reads only result folders of later batches (pruned by
-        the batch partition), so reading the result no longer grows with the
-        number of versions ever written.
+        ``compacted=True``.  From then on :meth:`history` reads one base per
+        input plus the batches after it, and :meth:`current` starts from the
+        compacted result and reads only result folders of later batches
+        (pruned by the batch partition), so neither grows with the number of
+        batches ever written.  A compaction that is never committed is
+        ignored; its folders are simply never read.
         """
+        for name in self.inputs:
+            rows = self._read_inputs(name)
+            if rows is None:
+                continue
+            valid = self._valid(rows)
+            mine = rows.where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+            kept = mine if valid is None else valid.unionByName(mine)
+            (
+                kept.repartition("bucket")
+                .write.mode("append")
+                .partitionBy("bucket")
+                .parquet(self._path("inputs", name, f"base-{batch_id}-{attempt}"))
+            )
         rows = self._current_rows(version_key, (batch_id, attempt))
         if rows is None:
             return
@@ -210,13 +255,12 @@ class KeyedResultLog:
             rows = mine if rows is None else rows.unionByName(mine)
         if rows is None:
             return None
-        markers = self._read(self._path("commits"))
-        last = markers.where(F.col("compacted")).orderBy(F.col("batch_id").desc()).first() if markers is not None else None
+        last = self._last_compaction()
         if last is not None:
             base = self._read(self._path("compacted")).where(
-                (F.col("batch_id") == last["batch_id"]) & (F.col("attempt") == last["attempt"])
+                (F.col("batch_id") == last[0]) & (F.col("attempt") == last[1])
             )
-            rows = rows.where(F.col("batch_id") > last["batch_id"]).unionByName(base)
+            rows = rows.where(F.col("batch_id") > last[0]).unionByName(base)
         # A max per key (partially aggregated, so a hot key is cheap), then a semi-join back.
         latest = rows.groupBy(*version_key).agg(F.max("batch_id").alias("batch_id"))
         keys = [*version_key, "batch_id"]

@@ -45,7 +45,7 @@ _STATE_SCHEMA = "location string, dose_sum bigint, dose_steps bigint"
 
 
 def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
-    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["location"])
+    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["location"], inputs=["panels"])
 
 
 def _panels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -99,7 +99,7 @@ def test_result_log_ignores_uncommitted_attempts(spark):
     from ledgerlens.streaming import KeyedResultLog
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = KeyedResultLog(spark, f"{root}/log", ["k"], buckets=4)
+    log = KeyedResultLog(spark, f"{root}/log", ["k"], inputs=["in"], buckets=4)
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
 
     first = log.begin()
@@ -133,8 +133,14 @@ def test_result_log_ignores_uncommitted_attempts(spark):
     assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 2), ("c", 30)]
     assert sorted(log.latest_table("state").collect()) == [("a", 10), ("c", 30)]
 
-    # after the compaction, later batches still override per key
+    # after the compaction, later batches still override per key, and the input history is whole:
+    # the compacted base (batches 0 and 1, without the failed attempt) plus the batches after it
     last = log.begin()
-    log.add_result(spark.createDataFrame([("b", 20)], "k string, v long"), 2, last)
+    newer = spark.createDataFrame([("b", 20)], "k string, v long")
+    log.add_input("in", newer, 2, last)
+    log.add_result(newer, 2, last)
     log.commit(2, last)
     assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 20), ("c", 30)]
+    everything = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
+    assert sorted(log.history("in", everything).collect()) == [("a", 1), ("a", 10), ("b", 2), ("b", 20), ("c", 30)]
+    assert f"{root}/log/inputs/in/from-2" in log._input_dirs("in")
