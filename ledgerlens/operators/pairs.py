@@ -63,8 +63,9 @@ def pairs_within_keys(
     )
     copied_right = (
         right.join(hot, F.col(right_key) == F.col("__k"), "left")
-        .withColumn("__rsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("__s", F.lit(1)).cast("long") - 1)))
-        .drop("__k", "__s")
+        .withColumn("__copies", F.coalesce("__s", F.lit(1)).cast("long"))
+        .withColumn("__rsalt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1)))
+        .drop("__k", "__s", "__copies")
     )
     return spread_left.join(copied_right, on & (F.col("__lsalt") == F.col("__rsalt")), "inner").drop(
         "__lsalt", "__rsalt"

@@ -81,7 +81,10 @@ class KeyedResultLog:
         last = self._last_compaction()
         if last is None:
             return [self._path("inputs", name, "from-0")]
-        return [self._path("inputs", name, f"base-{last[0]}-{last[1]}"), self._path("inputs", name, f"from-{last[0] + 1}")]
+        return [
+            self._path("inputs", name, f"base-{last[0]}-{last[1]}"),
+            self._path("inputs", name, f"from-{last[0] + 1}"),
+        ]
 
     def _read_inputs(self, name: str) -> DataFrame | None:
         parts = [df for df in (self._read(d) for d in self._input_dirs(name)) if df is not None]
