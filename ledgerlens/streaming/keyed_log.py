@@ -54,6 +54,10 @@ class KeyedResultLog:
         self.key = list(key)
         self.inputs = list(inputs)
         self.buckets = buckets
+        # The latest committed compaction, looked up once and then kept current by commit(); the
+        # streaming query that owns the log is its only writer.
+        self._compaction: tuple[int, str] | None = None
+        self._compaction_known = False
 
     # -- paths and reads --------------------------------------------------
 
@@ -67,12 +71,15 @@ class KeyedResultLog:
             return None
 
     def _last_compaction(self) -> tuple[int, str] | None:
-        """Batch id and attempt of the latest committed compaction (one row to the driver)."""
-        markers = self._read(self._path("commits"))
-        if markers is None:
-            return None
-        last = markers.where(F.col("compacted")).orderBy(F.col("batch_id").desc()).first()
-        return None if last is None else (last["batch_id"], last["attempt"])
+        """Batch id and attempt of the latest committed compaction (one row to the driver, read once)."""
+        if not self._compaction_known:
+            markers = self._read(self._path("commits"))
+            last = None
+            if markers is not None:
+                last = markers.where(F.col("compacted")).orderBy(F.col("batch_id").desc()).first()
+            self._compaction = None if last is None else (last["batch_id"], last["attempt"])
+            self._compaction_known = True
+        return self._compaction
 
     def _input_dirs(self, name: str) -> list[str]:
         """The folders holding input ``name``: the latest compacted base, if any, then the batches after it."""
@@ -241,6 +248,8 @@ class KeyedResultLog:
             F.lit(compacted).alias("compacted"),
         )
         marker.write.mode("append").parquet(self._path("commits"))
+        if compacted:
+            self._compaction = (batch_id, attempt)
 
     # -- reading the result -----------------------------------------------
 
