@@ -58,6 +58,9 @@ class KeyedResultLog:
         # streaming query that owns the log is its only writer.
         self._compaction: tuple[int, str] | None = None
         self._compaction_known = False
+        # Likewise the highest committed batch id: a streaming query commits its batches strictly in order.
+        self._last_commit: int | None = None
+        self._last_commit_known = False
 
     # -- paths and reads --------------------------------------------------
 
@@ -107,8 +110,12 @@ class KeyedResultLog:
         return markers.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
 
     def is_committed(self, batch_id: int) -> bool:
-        markers = self._read(self._path("commits"))
-        return markers is not None and not markers.where(F.col("batch_id") == batch_id).isEmpty()
+        """Whether ``batch_id`` has committed; batches commit in order, so this compares with the highest one."""
+        if not self._last_commit_known:
+            markers = self._read(self._path("commits"))
+            self._last_commit = None if markers is None else markers.agg(F.max("batch_id")).first()[0]
+            self._last_commit_known = True
+        return self._last_commit is not None and batch_id <= self._last_commit
 
     def _valid(self, df: DataFrame | None) -> DataFrame | None:
         commits = self.commits()
@@ -250,6 +257,8 @@ class KeyedResultLog:
         marker.write.mode("append").parquet(self._path("commits"))
         if compacted:
             self._compaction = (batch_id, attempt)
+        if self._last_commit_known:
+            self._last_commit = batch_id if self._last_commit is None else max(self._last_commit, batch_id)
 
     # -- reading the result -----------------------------------------------
 
