@@ -207,6 +207,10 @@ def _forms(words: set[bytes], length: int | None, at_least: int) -> set[bytes]:
     return {stem for stem, n in count.items() if n >= at_least}
 
 
+def _akin(one: bytes, other: bytes) -> bool:
+    return one.startswith(other) or other.startswith(one)
+
+
 def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: int = 5, depth: int = 3, stems: tuple = (4, 10)) -> list[Term]:
     """Terms that mark the toxic documents: each is the one that occurs in most documents not yet covered.
 
@@ -235,10 +239,13 @@ def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: i
     while where:
         best, docs = max(where.items(), key=lambda x: (len(x[1]), -x[0].at_least, not x[0].stem, len(x[0].text), x[0].text))
         chosen.append(best)
-        del where[best]
         cover.update(docs)
         done = {number for number in docs if cover[number] >= depth}
-        where = {term: left for term, others in where.items() if len(left := others - done) >= min_support}
+        where = {
+            term: left
+            for term, others in where.items()
+            if len(left := others - done) >= min_support and not _akin(term.text, best.text)
+        }
     vocabulary = sorted(set().union(*clean)) if clean else []
     data = np.frombuffer(b"".join(vocabulary), np.uint8)
     end = np.cumsum([len(word) for word in vocabulary], dtype=np.int64)
