@@ -16,14 +16,13 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlens.llm.files import open_input, shared_folder
 from ledgerlens.sources import read_table
-from ledgerlens.sources.publish import new_location
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD_FIELDS = (
@@ -84,13 +83,6 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, date
     members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
 
 
-def _open(uri: str) -> pa.NativeFile:
-    if uri.startswith("file:") or uri.startswith("/"):
-        return fs.LocalFileSystem().open_input_file(re.sub("^file:/+", "/", uri))
-    system, path = fs.FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
 def _members(file, start: int, end: int) -> Iterator[bytes]:
     """Decoded WARC records of the gzip members that start in [start, end)."""
     file.seek(start)
@@ -169,7 +161,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20, w
         for batch in batches:
             for part in batch.to_pylist():
                 rows, held = [], 0
-                with _open(part["path"]) as file:
+                with open_input(part["path"]) as file:
                     for record in _members(file, part["start"], min(part["start"] + range_bytes, part["length"])):
                         rows.append(dict(zip(target.names, _parse(record, with_payload))))
                         held += len(record)
@@ -183,9 +175,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20, w
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
     """Archive every page, then read the archives back: type, digest and reference of every record."""
-    path = archive_dir or new_location(spark, "page_archives")
-    if path is None:
-        raise ValueError("set spark.checkpoint.dir, or name a folder for the archives")
+    path = archive_dir or shared_folder(spark, "page_archives")
     write_archives(read_table(spark, data_dir, "pages"), path)
     return read_archives(spark, path, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
