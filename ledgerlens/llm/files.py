@@ -15,8 +15,14 @@ from ledgerlens.sources.publish import new_location
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the session's shared folder; without one there is no place that all tasks see."""
+    """A fresh folder below the session's shared folder.
+
+    A session on one machine that has none gets a temporary one; on a cluster no such place would do.
+    """
     path = new_location(spark, name)
+    if path is None and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = new_location(spark, name)
     if path is None:
         raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
     return path
