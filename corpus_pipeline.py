@@ -38,11 +38,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     ``n_chars`` is counted anew where the documents have it. A character cut in half
     becomes a replacement character.
     """
-    cut = remove_repeats(docs, keep=tuple(docs.columns)).filter("n_removed < n_bytes or n_bytes = 0")
-    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("remaining").cast("string"))).otherwise(F.col("text"))
-    new = {"text": text}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    others = [name for name in docs.columns if name != "text"]
+    cut = remove_repeats(docs, keep=tuple(others)).filter("n_removed < n_bytes or n_bytes = 0")
+    new = {"text": F.make_valid_utf8(F.col("remaining").cast("string"))}
+    if "n_chars" in others:
+        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length(new["text"])).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cut.select(*(new.get(name, F.col(name)).alias(name) for name in docs.columns))
 
 

@@ -22,7 +22,7 @@ from ledgerlens.llm.files import map_array, shared_folder, write_array
 from ledgerlens.sources import read_table
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-_TOKENS_AT_ONCE = 1 << 21
+_TOKENS_AT_ONCE = 1 << 20
 _WORD_FIELDS = 5  # count, different words before it, words after it seen once, twice, three times or more
 
 

@@ -31,6 +31,7 @@ from ledgerlens.sources import read_table
 SEED = 20  # bytes that define an anchor
 _PLACE_BITS = np.uint64(28)
 _PLACE = np.uint64((1 << 28) - 1)
+_BLOCKS_AT_ONCE = 16
 _RUN_SUFFIXES = 100_000
 _SPLIT_ABOVE = 4096
 _NO_ID = -(1 << 63)
@@ -68,21 +69,29 @@ def _anchor_rows(length: int, shards: int):
     """Task function: hash, text key and position of every anchor, by shard of the hash."""
     schema = pa.schema([("shard", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary())])
 
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        hashes, keys, place = (np.concatenate(column) for column in zip(*held))
+        shard = (hashes % np.uint64(shards)).astype(np.uint16)
+        order = np.argsort(hashes)
+        order = order[np.argsort(shard[order], kind="stable")]
+        numbers, first = np.unique(shard[order], return_index=True)
+        parts = np.split(order, first[1:])
+        content = [hashes[mine].tobytes() for mine in parts], [keys[mine].tobytes() + place[mine].tobytes() for mine in parts]
+        return pa.record_batch([pa.array(numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in content)], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            for block in text_blocks(batch.column(1), 1 << 23):
+            for block in text_blocks(batch.column(1)):
                 place, hashes, _, _ = _anchors(block, length)
                 doc = np.searchsorted(block.offsets, place, "right") - 1
-                owner = np.stack([keys[block.first + doc], place - block.offsets[doc]], axis=1)
-                order = np.lexsort((hashes, hashes % np.uint64(shards)))
-                shard = (hashes[order] % np.uint64(shards)).astype(np.int64)
-                bounds = np.searchsorted(shard, np.arange(shards + 1))
-                for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-                    if low < high:
-                        mine = order[low:high]
-                        content = [hashes[mine].tobytes()], [owner[mine, 0].tobytes() + owner[mine, 1].astype(np.int32).tobytes()]
-                        yield pa.record_batch([pa.array([number], pa.int32()), *(pa.array(x, pa.binary()) for x in content)], schema=schema)
+                held.append((hashes, keys[block.first + doc], (place - block.offsets[doc]).astype(np.int32)))
+                if len(held) == _BLOCKS_AT_ONCE:
+                    yield packed(held)
+                    held = []
+        if held:
+            yield packed(held)
 
     return run
 
@@ -257,15 +266,16 @@ def remove_repeats(documents: DataFrame, text: str = "text", keep: tuple = ("doc
     anchors = texts.select(key, "_text").mapInArrow(_anchor_rows(length, shards), "shard int, hashes binary, owners binary")
     repeated = anchors.groupBy("shard").applyInArrow(_repeated_anchors, "_key long, _anchor long")
     wanted = repeated.groupBy("_key").agg(F.collect_list("_anchor").alias("_anchors")).join(firsts, "_key")
-    searched = texts.join(wanted.withColumnRenamed("_digest", "_of"), F.col("_digest") == F.col("_of"), "left")
-    searched = searched.filter(F.col("_id") == F.col("_first")).select("_id", "_key", "_anchors", "_text")
+    # Both joins take the same columns of the texts, so that these are shuffled once; no id is below the first.
+    searched = texts.join(wanted.withColumnRenamed("_digest", "_of"), F.col("_digest") == F.col("_of"))
+    searched = searched.filter(F.col("_id") <= F.col("_first")).select("_id", "_key", "_anchors", "_text", *names)
     runs = searched.mapInArrow(_suffix_runs(length, shards), _RUN_FIELDS)
     spans = runs.groupBy("shard").applyInArrow(_merged_spans(length), "_id long, _key long, start long, end long")
     spans = spans.groupBy("_id", "_key").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     known = firsts.join(spans.select(F.col("_id").alias("_first"), "_key", "_spans"), ["_first", "_key"], "left")
 
     known = known.select(F.col("_digest").alias("_of"), "_first", "_spans")
-    joined = texts.join(known, F.col("_digest") == F.col("_of"), "left").select(*names, "_text", (F.col("_id") > F.col("_first")).alias("_copy"), "_spans")
+    joined = texts.join(known, F.col("_digest") == F.col("_of")).select(*names, "_text", (F.col("_id") > F.col("_first")).alias("_copy"), "_spans")
     schema = StructType([documents.schema[c] for c in keep] + StructType.fromDDL(_REMOVED_FIELDS).fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
