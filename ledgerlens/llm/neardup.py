@@ -154,8 +154,10 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text:
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
     sketched = measured(documents, text, lambda b: _sketched(b, rule), "n_shingles long, node binary, bands array<long>", ["doc_id"])
     sketched = stage_table(sketched, "document_sketches")
-    nodes = sketched.filter("node is not null").groupBy("node").agg(F.min(identity).alias("_id"), F.first("bands").alias("bands"))
-    members = nodes.select("node", "_id", F.explode("bands").alias("band"))
+    nodes = sketched.filter("node is not null").groupBy("node").agg(
+        F.min(identity).alias("_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
+    )
+    members = nodes.select("node", "_id", "size", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     members = stage_table(members.join(buckets, "band"), "band_members")
 
@@ -166,7 +168,8 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text:
     pairs = members.filter("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = stage_table(_verified(pairs, sets, rule.percent), "similar_pairs")
     roots = components(links)
-    done, centres = 1, _FIRST_CENTRES
+    done, centres = 0, _FIRST_CENTRES
+    comparable = F.expr(f"root <> _root and 100 * least(size, _size) >= {rule.percent} * greatest(size, _size)")
     while True:
         rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("band")
@@ -175,8 +178,9 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text:
             break
         # A fixed random place of each node in [0, 1) chooses the centres, more of them each time.
         place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
-        chosen = unsettled.filter(place * F.col("n") < centres).select("band", F.col("node").alias("a"), F.col("root").alias("_root"))
-        pairs = chosen.join(unsettled, "band").filter("root <> _root").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
+        chosen = unsettled.filter((place * F.col("n") >= done) & (place * F.col("n") < centres))
+        chosen = chosen.select("band", F.col("node").alias("a"), F.col("root").alias("_root"), F.col("size").alias("_size"))
+        pairs = chosen.join(unsettled, "band").filter(comparable).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         links = stage_table(links.union(_verified(pairs.distinct(), sets, rule.percent)), "similar_pairs")
         roots = components(links)
         done, centres = centres, centres * _FIRST_CENTRES

@@ -26,11 +26,16 @@ from ledgerlens.llm.batches import text_blocks
 from ledgerlens.sources import read_table, stage_table
 
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 1_000_000
+_MARKS = (b".", b",", b";", b":", b"!", b"?")
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, so that each word is encoded by itself, once."""
+    """Token ids of texts, each distinct word encoded once.
+
+    For tokenizers that drop white space, ignore the case of letters and set
+    punctuation apart from letters before they merge anything.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -38,17 +43,21 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, text: bytes) -> None:
+        """Encode the words of a text that are not known yet, without a closing mark that follows a letter."""
+        new = set(text.lower().split()).difference(self.known)
+        if len(self.known) + len(new) > _CACHED_WORDS:
+            self.known.clear()
+            new = set(text.lower().split())
+        marked = {word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()}
+        plain = list(({word[:-1] for word in marked} | {word[-1:] for word in marked} | (new - marked)).difference(self.known))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+        self.known.update(zip(plain, [array("i", x.ids).tobytes() for x in found]))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
+
     def encode(self, text: bytes) -> bytes:
-        """Ids as 32-bit integers."""
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > _CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update(zip(new, [array("i", x.ids).tobytes() for x in found]))
-        return b"".join(map(self.known.__getitem__, words))
+        """Ids of a text whose words are known, as 32-bit integers."""
+        return b"".join(map(self.known.__getitem__, text.lower().split()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -75,6 +84,7 @@ def token_pieces(
         for batch in batches:
             for block in text_blocks(batch.column(len(keep))):
                 content, rows, row = block.data.tobytes(), [], []
+                tokenizer.learn(b" ".join(content[a:b] for a, b in zip(block.offsets, block.offsets[1:])))
                 for n in range(block.size):
                     ids = tokenizer.encode(content[block.offsets[n] : block.offsets[n + 1]]) + end
                     for at in range(0, len(ids), 4 * size):
