@@ -167,21 +167,25 @@ class PairModel:
     pair_discounts: tuple
     word_discounts: tuple
 
-    def score(self, block: Block) -> dict:
-        """Token counts and log10 probabilities of the documents of a block, under this model and by word counts alone."""
-        tokens, before, bounds = _tokens(block)
+    def chances(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each token after the one before it, and the token's count in the training text."""
         arrays = _mapped(self.path, self.shards)
         words, which = np.unique(np.append(tokens, before), return_inverse=True)
         fields = arrays.word_fields(words)
         own, context = fields[which[: len(tokens)]], fields[which[len(tokens) :]]
-        pairs = arrays.pair_counts(before, tokens)
-        count, variety = own[:, 0], own[:, 1]
+        pairs, variety = arrays.pair_counts(before, tokens), own[:, 1]
         by_word, by_pair = np.array(self.word_discounts), np.array(self.pair_discounts)
         lower = np.maximum(variety - by_word[np.minimum(variety, 3)], 0) + self.spare / (self.words + 1)
-        lower = lower / max(self.kinds_of_pairs, 1) if self.kinds_of_pairs else np.full(len(tokens), 1 / (self.words + 1))
+        lower = lower / self.kinds_of_pairs if self.spare else np.full(len(tokens), 1 / (self.words + 1))
         follow = np.maximum(context[:, 0], 1)
         higher = (np.maximum(pairs - by_pair[np.minimum(pairs, 3)], 0) + context[:, 2:] @ by_pair[1:] * lower) / follow
-        chance = np.where(context[:, 2:].sum(axis=1) > 0, higher, lower)
+        known = (context[:, 2:].sum(axis=1) > 0) & any(self.pair_discounts)
+        return np.where(known, higher, lower), own[:, 0]
+
+    def score(self, block: Block) -> dict:
+        """Token counts and log10 probabilities of the documents of a block, under this model and by word counts alone."""
+        tokens, before, bounds = _tokens(block)
+        chance, count = self.chances(before, tokens)
         base = (count + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         return {
             "n_tokens": np.diff(bounds),

@@ -169,7 +169,11 @@ class ToxicityModel:
 
 
 def _features(signs: np.ndarray) -> np.ndarray:
-    return np.stack([np.ones(len(signs)), *(((signs >> bit) & 1).astype(float) for bit in range(3))], axis=1)
+    """A constant, any term, only misspelled terms, only quoted terms.
+
+    So misspelling counts as much as the right spelling unless the labels say otherwise.
+    """
+    return np.stack([np.ones(len(signs)), (signs & 3) > 0, (signs & 3) == 2, (signs & 4) > 0], axis=1).astype(float)
 
 
 def _fit_weights(signs: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
