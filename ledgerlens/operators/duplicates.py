@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.numbering import HOT_GROUP_ROWS, row_numbers
+from ledgerlens.operators.numbering import SLICE_WIDTH, row_numbers
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -19,7 +19,7 @@ def find_duplicates(
     keys: Sequence[str],
     order: Sequence[str | Column],
     rank_name: str = "identifier",
-    hot_group_rows: int = HOT_GROUP_ROWS,
+    slice_width: int = SLICE_WIDTH,
 ) -> DataFrame:
     """Every row after the first of its ``keys`` group, with its 1-based position in ``order``.
 
@@ -27,7 +27,7 @@ def find_duplicates(
     the output plus the first row of each group is the input.  Very large
     groups are numbered across several tasks (see :func:`row_numbers`).
     """
-    numbered = row_numbers(df, keys, order, rank_name, hot_group_rows=hot_group_rows)
+    numbered = row_numbers(df, keys, order, rank_name, slice_width=slice_width)
     return numbered.where(F.col(rank_name) > 1)
 
 
@@ -48,14 +48,16 @@ def key_copies(df: DataFrame, key: str, copies_name: str = "copies", differing_n
 
     Rows differ when they are not identical in every column, nulls equal to
     nulls: the smallest and the largest whole row of the group are compared.
+    Keys are counted first, so only the rows of repeated keys are compared.
     A null key counts as one value.  Empty output means the key is unique.
     """
+    repeated = df.groupBy(F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
     row = F.struct(*[F.col(c) for c in df.columns])
     return (
-        df.groupBy(key)
+        df.join(repeated, F.col(key).eqNullSafe(F.col("__key")), "left_semi")
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias(copies_name),
             (~F.min(row).eqNullSafe(F.max(row))).alias(differing_name),
         )
-        .where(F.col(copies_name) > 1)
     )

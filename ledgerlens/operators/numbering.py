@@ -1,4 +1,4 @@
-"""Numbering rows within groups when some groups may be very large."""
+"""Numbering rows within groups of any size."""
 
 from __future__ import annotations
 
@@ -7,11 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-# Groups with more rows than this are numbered across several tasks.
-HOT_GROUP_ROWS = 2_000_000
-# At most this many hot groups are broadcast; beyond it every group takes the plain path.
-MAX_HOT_GROUPS = 100_000
+SLICE_WIDTH = 1_000_000
 
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -27,50 +25,27 @@ def row_numbers(
     keys: Sequence[str],
     order: Sequence[str | Column],
     name: str,
-    hot_group_rows: int = HOT_GROUP_ROWS,
-    max_hot_groups: int = MAX_HOT_GROUPS,
+    slice_width: int = SLICE_WIDTH,
 ) -> DataFrame:
     """Add ``name``: each row's 1-based position within its ``keys`` group in ``order`` (null keys form a group).
 
-    A plain window puts every group in one task, which stalls when one group
-    holds a large share of the table.  Here group sizes are first counted with
-    a partial aggregate.  Groups above ``hot_group_rows`` (at most
-    ``max_hot_groups`` of them, checked before their keys are broadcast) are
-    range-partitioned on (keys, order) so that each spans several tasks; every
-    task numbers its slice locally, and each slice is offset by the row counts
-    of the slices before it, a table of at most (tasks + hot groups) rows.
-    All other groups take the plain window.
+    Where the first order column is a whole number, a group is cut into slices
+    of ``slice_width`` consecutive values, so one that holds a large share of
+    the table is numbered by many tasks.  Rows are numbered within their slice,
+    and each slice is offset by the row counts of the slices before it.  The
+    slice depends on the row alone, and no job runs while the plan is built.
+    Any other order uses one window per group.
     """
-    keys = list(keys)
-    plain = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > hot_group_rows).select(*keys)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_groups:
-        return df.withColumn(name, F.row_number().over(plain))
-
-    flagged = df.alias("d").join(
-        F.broadcast(hot.withColumn("__hot", F.lit(True))).alias("h"), _null_safe_on(keys, "d", "h"), "left"
-    ).select("d.*", "h.__hot")
-    cold = flagged.where(F.col("__hot").isNull()).drop("__hot").withColumn(name, F.row_number().over(plain))
-
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        flagged.where(F.col("__hot"))
-        .drop("__hot")
-        .repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], *_order_cols(order))
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], *_order_cols(order))
-        .withColumn("__id", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftright(F.col("__id"), 33))
-    )
-    slices = ranged.groupBy(*keys, "__part").agg(
-        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__rows")
-    )
-    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
-    numbered = ranged.alias("r").join(
-        F.broadcast(offsets).alias("o"), _null_safe_on([*keys, "__part"], "r", "o"), "inner"
+    keys, first = list(keys), order[0]
+    if not (isinstance(first, str) and isinstance(df.schema[first].dataType, IntegralType)):
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*_order_cols(order))))
+    sliced = df.withColumn("__slice", F.expr(f"`{first}` div {slice_width}"))
+    before = Window.partitionBy(*keys).orderBy(F.col("__slice").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(*keys, "__slice").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = offsets.withColumn("__offset", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(*keys, "__slice").orderBy(*_order_cols(order)))
+    numbered = sliced.withColumn("__within", within).alias("r").join(
+        offsets.alias("o"), _null_safe_on([*keys, "__slice"], "r", "o")
     )
-    hot_rows = numbered.select(
-        "r.*", (F.col("r.__id") - F.col("o.__first") + F.lit(1) + F.col("o.__offset")).cast("int").alias(name)
-    ).drop("__id", "__part")
-    return cold.unionByName(hot_rows)
+    position = (F.col("r.__within") + F.col("o.__offset")).cast("int").alias(name)
+    return numbered.select(*[F.col(f"r.`{c}`") for c in df.columns], position)

@@ -142,12 +142,11 @@ def conform_deaths(raw: DataFrame) -> DataFrame:
 
 
 def deaths_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deaths panel with typed counters, rejecting malformed counter text.
+    """Store the deaths panel with typed counters and return it as stored.
 
-    Evaluation is lazy: the check runs inside whatever job consumes the
-    result, so a write of this DataFrame fails as a whole and commits nothing.
+    Malformed counter text fails the job, and then no table is left behind.
     """
-    return conform_deaths(read_table(spark, data_dir, DEATHS))
+    return stage_table(conform_deaths(read_table(spark, data_dir, DEATHS)), "covid_deaths_typed")
 
 
 def _world_totals(df: DataFrame, by: list[str]) -> DataFrame:

@@ -30,8 +30,8 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def browse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction as stored, all years, ordered by date (a first look at the raw table)."""
-    return transactions(spark, data_dir).orderBy(F.col("date").asc_nulls_first())
+    """Every transaction as stored, all years, ordered by date, then id, so that a busy date is sorted by many tasks."""
+    return transactions(spark, data_dir).orderBy(F.col("date").asc_nulls_first(), F.col("transaction_id").asc_nulls_first())
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

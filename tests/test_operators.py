@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +19,7 @@ from ledgerlens.operators import (
     key_copies,
     rank_totals,
     recode,
+    row_numbers,
     running_total,
     segment,
     split_column,
@@ -175,14 +177,12 @@ def test_drop_columns_rejects_unknown(spark):
 
 
 def test_row_numbers_split_hot_groups(spark):
-    from ledgerlens.operators import row_numbers
-
-    # one group far above the (lowered) threshold, some small groups, a null-key group and repeated order values
+    # one group that spans several slices, some small groups, a null-key group and repeated order values
     data = [("hot", "d1", i // 3) for i in range(600)] + [("c", "d1", 5), ("c", "d1", 2), (None, None, 1),
                                                           (None, None, 1), ("hot", "d2", 9)]
     df = spark.createDataFrame(data, "cust string, day string, tid long").repartition(7)
-    out = row_numbers(df, ["cust", "day"], ["tid"], "n", hot_group_rows=50)
-    plain = row_numbers(df, ["cust", "day"], ["tid"], "n", hot_group_rows=10**9)
+    out = row_numbers(df, ["cust", "day"], ["tid"], "n", slice_width=50)
+    plain = row_numbers(df, ["cust", "day"], ["tid"], "n", slice_width=10**9)
     for result in (out, plain):
         got = {}
         for r in result.collect():
@@ -192,13 +192,12 @@ def test_row_numbers_split_hot_groups(spark):
             members.sort(key=lambda m: m[1])
             assert [m[1] for m in members] == list(range(1, len(members) + 1))
             assert [m[0] for m in members] == sorted(m[0] for m in members)
-    assert "rangepartitioning" in out._jdf.queryExecution().executedPlan().toString().lower()
 
 
 def test_find_duplicates_with_hot_group(spark):
     data = [("walk-in", "d1", i) for i in range(300)] + [("x", "d1", 1)]
     df = spark.createDataFrame(data, "cust string, day string, tid long")
-    out = find_duplicates(df, ["cust", "day"], ["tid"], hot_group_rows=20)
+    out = find_duplicates(df, ["cust", "day"], ["tid"], slice_width=20)
     assert sorted((r.tid, r.identifier) for r in out.collect()) == [(i, i + 1) for i in range(1, 300)]
 
 
@@ -230,3 +229,13 @@ def test_pairs_within_keys_splits_hot_key(spark):
     assert "Expand" in split._jdf.queryExecution().executedPlan().toString() or "Generate" in (
         split._jdf.queryExecution().executedPlan().toString()
     )
+
+
+def test_numbers_of_a_large_group_equal_a_plain_window(spark):
+    rows = spark.range(400_000).select(
+        F.lit("walk-in").alias("cust"), ((F.col("id") * 7919) % 400_009).alias("tid")
+    )
+    plain = F.row_number().over(Window.partitionBy("cust").orderBy("tid"))
+    out = row_numbers(rows, ["cust"], ["tid"], "n", slice_width=30_000).withColumn("plain", plain)
+    assert out.count() == 400_000
+    assert out.where("n <> plain").isEmpty()
