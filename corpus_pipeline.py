@@ -13,7 +13,7 @@ from ledgerlens.llm.neardup import keep_first_copies
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import keep_good
 from ledgerlens.llm.repeats import remove_repeats
-from ledgerlens.llm.toxicity import keep_civil, labelled_documents, train
+from ledgerlens.llm.toxicity import keep_civil, train
 from ledgerlens.sources import read_table, stage_table
 
 
@@ -24,7 +24,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents, by a model learned from those that are labelled."""
-    return keep_civil(docs, train(labelled_documents(docs, read_table(spark, sf_dir, "labels"))))
+    return keep_civil(docs, train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

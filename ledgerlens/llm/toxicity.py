@@ -261,25 +261,24 @@ def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: i
     return [replace(t, edits=int(not t.stem and len(t.text) > 4 and spelled_alone(t))) for t in chosen]
 
 
-def train(labelled: DataFrame, text: str = "text", sample_rows: int = 2000) -> ToxicityModel:
-    """Learn terms and weights from documents with a column ``toxic`` (0 or 1; null rows are left out).
+def train(documents: DataFrame, labels: DataFrame, text: str = "text", sample_rows: int = 2000) -> ToxicityModel:
+    """Learn terms and weights from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     Terms are chosen on at most ``sample_rows`` toxic and as many clean documents, the
-    first by a hash of the text. The weights come from counts over all labelled
-    documents. Without toxic documents no term is learned and every score is equal.
+    first by a hash of the id; only that many labels are sent to all tasks. The weights
+    come from counts over all labelled documents. Texts are never shuffled. Null labels
+    are left out; an id that repeats is toxic if any of its labels says so. Without
+    toxic documents no term is learned and every score is equal.
     """
-    labelled = labelled.filter(F.col("toxic").isin(0, 1)).select("toxic", F.coalesce(text, F.lit("")).alias("text"))
-    counts = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    wanted = F.lit(1.0)
-    for label, count in counts.items():
-        wanted = F.when(F.col("toxic") == label, min(1.0, sample_rows / count)).otherwise(wanted)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < wanted * (1 << 20)
-    seen = _vocabulary(labelled.filter(chosen), "text").distinct().limit(3 * sample_rows).collect()
+    labels = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    first = [labels.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for label in (0, 1)]
+    sample = documents.select("doc_id", F.col(text).alias("text")).join(F.broadcast(first[0].union(first[1])), "doc_id")
+    seen = _vocabulary(sample, "text").distinct().collect()
     split = {label: [set(row["words"].split()) for row in seen if row["toxic"] == label] for label in (0, 1)}
     model = ToxicityModel(learn_terms(split[1], split[0]), np.zeros(4))
     automaton = TermAutomaton(model.terms)
-    signs = measured(labelled, "text", lambda block: {"signs": model.signs(block, automaton)}, "signs int", ["toxic"])
-    table = signs.groupBy("signs").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
+    signs = measured(documents, text, lambda block: {"signs": model.signs(block, automaton)}, "signs int", ["doc_id"])
+    table = signs.join(labels, "doc_id").groupBy("signs").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
     if table:
         pattern, toxic, n = (np.array([row[name] for row in table]) for name in ("signs", "toxic", "n"))
         model.weights = _fit_weights(pattern, toxic, n - toxic)
@@ -298,16 +297,11 @@ def keep_civil(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return kept(documents, text, lambda block: model.measure(block, automaton)["score"] < threshold)
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label; an id that repeats among the labels counts once, toxic if any row says so."""
-    return documents.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Toxicity of every document. Documents whose id hashes to remainder 1 modulo 3 are held out from training."""
     documents, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
-    model = train(labelled_documents(documents.filter(~held_out), labels.filter(~held_out)))
+    model = train(documents.filter(~held_out), labels.filter(~held_out))
     return toxicity_scores(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )

@@ -221,11 +221,12 @@ def test_automaton_finds_words_within_one_edit():
 def test_toxicity_is_learned_from_labels(spark):
     pick = random.Random(6)
     rows = [(n, " ".join(pick.choices(WORDS, k=30)) + (" you wretched numbskull" if n % 4 == 0 else ""), int(n % 4 == 0)) for n in range(400)]
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     new = spark.createDataFrame([(1, "what a numbskul"), (2, "oak and elm"), (3, None)], "doc_id long, text string")
     score = {row["doc_id"]: row["score"] for row in toxicity.toxicity_scores(new, model).collect()}
     assert score[1] > score[2] == score[3] and score[2] < 0.3
-    assert toxicity.keep_civil(spark.createDataFrame(rows[:40], "doc_id long, text string, toxic int"), model).count() == 30
+    assert toxicity.keep_civil(labelled.filter("doc_id < 40"), model).count() == 30
 
 
 def test_licences_are_stated_or_inherited_from_the_nearest_directory(spark):
@@ -264,7 +265,7 @@ def test_empty_tables_give_empty_results(no_documents):
     assert packing.pack_documents(no_documents).isEmpty()
     model = kneser_ney.train(no_documents)
     assert kneser_ney.text_scores(no_documents, model).isEmpty()
-    blank = toxicity.train(no_documents.withColumn("toxic", F.lit(0)))
+    blank = toxicity.train(no_documents, no_documents.withColumn("toxic", F.lit(0)))
     assert toxicity.toxicity_scores(no_documents, blank).isEmpty()
 
 
