@@ -43,3 +43,8 @@ def part_from_right(
     if max_parts is None:
         return piece
     return F.when(F.size(parts) <= max_parts, piece)
+
+
+def strip_whitespace(text: Column | str) -> Column:
+    """The text without white space of any Unicode kind at either end."""
+    return F.regexp_replace(_col(text), r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")

@@ -11,6 +11,8 @@ import os
 import pytest
 
 from ledgerlens.plans import epidemic, epidemic_sql, housing, housing_sql, retail, retail_sql
+from ledgerlens.plans import epidemic_summary, epidemic_summary_sql, housing_market, housing_market_sql
+from ledgerlens.plans import retail_customers, retail_customers_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -96,6 +98,12 @@ CASES = [
     (housing.recode_vacant, housing_sql.RECODED_SALES),
     (housing.deduplicated, housing_sql.DEDUPLICATED_SALES),
     (housing.clean, housing_sql.CLEAN_SALES),
+    (retail_customers.clean, retail_customers_sql.USABLE_TRANSACTIONS),
+    (retail_customers.customer_retention, retail_customers_sql.RETENTION_BY_FIRST_MONTH),
+    (retail_customers.snapshot_report, retail_customers_sql.SEGMENT_SUBTOTALS_2023),
+    (epidemic_summary.country_scorecard, epidemic_summary_sql.COUNTRY_SCORECARD),
+    (epidemic_summary.seven_day_incidence, epidemic_summary_sql.SEVEN_DAY_INCIDENCE),
+    (housing_market.market_report, housing_market_sql.MEDIAN_PRICES_PER_CITY),
 ]
 
 
