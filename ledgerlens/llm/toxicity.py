@@ -11,13 +11,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import Block, find_words, kept, measured, text_blocks
+from ledgerlens.llm.batches import Block, Words, find_words, kept, measured, text_blocks
 from ledgerlens.sources import read_table
 
 NEAR = 1
@@ -138,15 +139,26 @@ class ToxicityModel:
     weights: np.ndarray
     window: int = 60
 
-    def signs(self, block: Block, automaton: TermAutomaton) -> np.ndarray:
-        """Per document: 1 for an exact term, 2 for a misspelled one, 4 if all terms found are in quotation."""
-        words = find_words(block, _WORD_BYTES)
+    def _hits(self, words: Words, block: Block, automaton: TermAutomaton) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are terms, and the number of each one's term; misspelled terms have negative numbers."""
         match = automaton.match(block.data, words.start, words.end)
         hits = np.flatnonzero(match)
         kind = match[hits] - NEAR - 1
         _, which, times = np.unique(words.doc[hits] * len(automaton.at_least) + kind, return_inverse=True, return_counts=True)
         enough = (kind < 0) | (times[which] >= automaton.at_least[kind])
-        hits, kind = hits[enough], kind[enough]
+        return hits[enough], kind[enough]
+
+    def found_terms(self, block: Block, automaton: TermAutomaton) -> list[np.ndarray]:
+        """Per document the numbers of the rightly spelled terms in it."""
+        words = find_words(block, _WORD_BYTES)
+        hits, kind = self._hits(words, block, automaton)
+        doc, kind = words.doc[hits][kind >= 0], kind[kind >= 0]
+        return [np.unique(kind[a:b]) for a, b in pairwise(np.searchsorted(doc, np.arange(block.size + 1)))]
+
+    def signs(self, block: Block, automaton: TermAutomaton) -> np.ndarray:
+        """Per document: 1 for an exact term, 2 for a misspelled one, 4 if all terms found are in quotation."""
+        words = find_words(block, _WORD_BYTES)
+        hits, kind = self._hits(words, block, automaton)
         marks = _quotation_marks(block.data)
         start, end, doc = words.start[hits], words.end[hits], words.doc[hits]
         begin, finish = block.offsets[doc], block.offsets[doc + 1]
@@ -221,10 +233,11 @@ def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: i
     A document is covered once it has ``depth`` terms, so that one with a single term is
     found too. A term must occur in ``min_support`` uncovered toxic documents, and in at most one
     clean document for every ten toxic ones. A stem may ask for three words of a
-    document. Of terms with equal cover, whole words and then longer stems win. A word
+    document. Each clean document counts against a term's cover as much as ten toxic ones for
+    it. Of terms with equal cover, whole words and then longer stems win. A word
     may be misspelled by one byte if no word of the clean documents is that close to it.
     """
-    where = {}
+    where, clean_docs = {}, {}
     for length, at_least in [(None, 1), *((n, k) for n in range(stems[0], stems[1] + 1) for k in (1, 3))]:
         count = Counter()
         for words in toxic:
@@ -237,11 +250,13 @@ def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: i
         for number, words in enumerate(toxic):
             for form in _forms(words, length, at_least) & found.keys():
                 found[form].add(number)
-        where |= {Term(form, length is not None, 0, at_least): docs for form, docs in found.items()}
+        terms = {form: Term(form, length is not None, 0, at_least) for form in found}
+        where |= {terms[form]: docs for form, docs in found.items()}
+        clean_docs |= {terms[form]: spoiled[form] for form in found}
     chosen: list[Term] = []
     cover = Counter()
     while where:
-        best, docs = max(where.items(), key=lambda x: (len(x[1]), -x[0].at_least, not x[0].stem, len(x[0].text), x[0].text))
+        best, docs = max(where.items(), key=lambda x: (len(x[1]) - 10 * clean_docs[x[0]], -x[0].at_least, not x[0].stem, len(x[0].text), x[0].text))
         chosen.append(best)
         cover.update(docs)
         done = {number for number in docs if cover[number] >= depth}
@@ -261,12 +276,22 @@ def learn_terms(toxic: list[set[bytes]], clean: list[set[bytes]], min_support: i
     return [replace(t, edits=int(not t.stem and len(t.text) > 4 and spelled_alone(t))) for t in chosen]
 
 
+def _reliable(terms: list[Term], documents: DataFrame, labels: DataFrame, text: str) -> list[Term]:
+    """The terms that, over all labelled documents, are in at most one clean document for every ten toxic ones."""
+    model, automaton = ToxicityModel(terms, np.zeros(4)), TermAutomaton(terms)
+    found = measured(documents, text, lambda block: {"terms": model.found_terms(block, automaton)}, "terms array<int>", ["doc_id"])
+    found = found.filter(F.size("terms") > 0).join(labels, "doc_id").select("toxic", F.explode("terms").alias("term"))
+    counts = found.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
+    good = {row["term"] for row in counts if 10 * (row["n"] - row["toxic"]) <= row["toxic"]}
+    return [term for number, term in enumerate(terms) if number in good]
+
+
 def train(documents: DataFrame, labels: DataFrame, text: str = "text", sample_rows: int = 2000) -> ToxicityModel:
     """Learn terms and weights from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     Terms are chosen on at most ``sample_rows`` toxic and as many clean documents, the
-    first by a hash of the id; only that many labels are sent to all tasks. The weights
-    come from counts over all labelled documents. Texts are never shuffled. Null labels
+    first by a hash of the id; only that many labels are sent to all tasks. Terms that fail
+    on the other labelled documents are dropped, and the weights come from counts over all. Texts are never shuffled. Null labels
     are left out; an id that repeats is toxic if any of its labels says so. Without
     toxic documents no term is learned and every score is equal.
     """
@@ -275,7 +300,8 @@ def train(documents: DataFrame, labels: DataFrame, text: str = "text", sample_ro
     sample = documents.select("doc_id", F.col(text).alias("text")).join(F.broadcast(first[0].union(first[1])), "doc_id")
     seen = _vocabulary(sample, "text").distinct().collect()
     split = {label: [set(row["words"].split()) for row in seen if row["toxic"] == label] for label in (0, 1)}
-    model = ToxicityModel(learn_terms(split[1], split[0]), np.zeros(4))
+    terms = _reliable(learn_terms(split[1], split[0]), documents, labels, text)
+    model = ToxicityModel(terms, np.zeros(4))
     automaton = TermAutomaton(model.terms)
     signs = measured(documents, text, lambda block: {"signs": model.signs(block, automaton)}, "signs int", ["doc_id"])
     table = signs.join(labels, "doc_id").groupBy("signs").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).collect()
