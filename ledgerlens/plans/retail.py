@@ -82,7 +82,12 @@ def enrich(raw: DataFrame, year: int = 2023) -> DataFrame:
 def enriched_view(
     spark: SparkSession, data_dir: str, year: int = 2023, view_name: str = "retail_enriched"
 ) -> DataFrame:
-    """Whole retail job: check the raw table, keep one year, add all labels and publish it as a view."""
+    """Whole retail job: check the raw table, keep one year, add all labels and publish it as a view.
+
+    Before the view exists, the transaction ids on more than one row are stored as
+    the snapshot ``<view_name>_repeated_ids``, so readers can see what the check found.
+    """
+    publish(transaction_id_check(spark, data_dir), f"{view_name}_repeated_ids", snapshot=True)
     return publish(enrich(read_table(spark, data_dir, TABLE), year), view_name)
 
 

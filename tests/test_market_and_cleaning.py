@@ -7,9 +7,11 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from ledgerlens.plans import retail
 from ledgerlens.plans.housing_market import repeat_sales_index
 from ledgerlens.plans.retail import RAW_COLUMNS
 from ledgerlens.plans.retail_customers import split_usable
+from ledgerlens.sources.publish import publish
 from ledgerlens.sources.tables import TABLE_SCHEMAS
 
 SALES_SCHEMA = "parcel_id string, unique_id bigint, sale_date_convert date, sale_price double"
@@ -60,3 +62,16 @@ def test_price_index_is_the_least_squares_fit_over_neighbouring_sales(spark):
 
 def test_price_index_of_no_sales_is_empty(spark):
     assert repeat_sales_index(spark.createDataFrame([], SALES_SCHEMA)).isEmpty()
+
+
+def test_repeated_ids_are_reported_before_the_enriched_view_is_published(spark, sf0001, monkeypatch):
+    published = []
+
+    def record(df, name, **options):
+        published.append(name)
+        return publish(df, name, **options)
+
+    monkeypatch.setattr(retail, "publish", record)
+    retail.enriched_view(spark, sf0001, view_name="checked")
+    assert published == ["checked_repeated_ids", "checked"]
+    assert spark.table("checked_repeated_ids").count() == retail.transaction_id_check(spark, sf0001).count()
