@@ -9,14 +9,13 @@ of every aggregate so that nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.numbers import percent, whole_number
 from ledgerlens.operators.conform import conform
 from ledgerlens.operators.rates import with_percentage
-from ledgerlens.operators.series import cumulative_steps
 from ledgerlens.operators.summaries import peaks
 from ledgerlens.sources.publish import publish, stage_table
 from ledgerlens.sources.tables import TABLE_SCHEMAS, read_table
@@ -206,14 +205,13 @@ def vaccination_totals(deaths_df: DataFrame, vaccinations_df: DataFrame) -> Data
     shuffle join; adaptive execution may still broadcast a side whose measured
     size turns out small.
 
-    The daily dose sums are taken from the vaccinations side before the join
-    (see :func:`dose_steps`), so the window runs over one row per location
-    and day, never over a location's raw rows, and each input is shuffled once.
+    The panels are joined once and the window runs over the joined rows of a
+    location, about one for each day of the epidemic.
     """
-    steps = dose_steps(deaths_df, vaccinations_df)
-    totals = cumulative_steps(steps, "RollingCountVac", "step", ["location"], "date").drop("step")
+    up_to_date = Window.partitionBy("location").orderBy("date")
     rows = vaccination_rows(deaths_df, vaccinations_df)
-    return rows.join(totals, VACCINATION_KEYS, "inner").select(*VACCINATION_OUTPUT)
+    total = F.sum(whole_number("new_vaccinations")).over(up_to_date)
+    return rows.withColumn("RollingCountVac", total).select(*VACCINATION_OUTPUT)
 
 
 def _vaccination_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

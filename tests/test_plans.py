@@ -84,3 +84,8 @@ def test_clean_table_is_written_and_input_unchanged(spark, sf001):
     assert clean.select("unique_id").distinct().count() == clean.count()
     assert housing.sales(spark, sf001).count() == before
     assert all("ledgerlens/property_sales_clean/" in f for f in clean.inputFiles())
+
+
+def test_cumulative_doses_read_and_join_each_panel_once(spark, sf001):
+    plan = epidemic.vaccination_view(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2 and plan.count("Join Inner") == 1
