@@ -64,9 +64,10 @@ class NoticeIndex:
         notice, score = np.full(block.size, -1), np.zeros(block.size)
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         known = self.terms[at] == hashes
-        # Most passages share at most a common word with a notice and cannot reach the threshold.
-        overlap = np.bincount(passage[known], self.weights[at[known]] ** 2, minlength=passage[-1] + 1 if len(passage) else 0)
-        close = np.flatnonzero(overlap >= (threshold * self.weights.max()) ** 2)
+        # A cosine is at most the length of the part of a notice's unit vector whose terms the passage has.
+        shares = (self.vectors**2).max(axis=0)
+        overlap = np.bincount(passage[known], shares[at[known]], minlength=passage[-1] + 1 if len(passage) else 0)
+        close = np.flatnonzero(overlap >= threshold**2)
         mine = np.isin(passage, close)
         hashes, doc, passage, at, known = hashes[mine], doc[mine], passage[mine], at[mine], known[mine]
         for begin in range(0, len(close), 4096):
@@ -86,10 +87,20 @@ class NoticeIndex:
         return notice, score
 
 
-def index_notices(files: DataFrame, text: str, notices: list = NOTICES) -> NoticeIndex:
-    """Weigh the terms of the notices by how many of all ``files`` have them."""
+def weigh_notices(notices: list, total: int, frequency: np.ndarray) -> NoticeIndex:
+    """The index for ``total`` files, of which ``frequency`` have each of the notices' sorted distinct terms."""
     hashes, owner, _ = _terms(_text_block([notice for _, notice in notices]))
     terms = np.unique(hashes)
+    weights = np.log((total + 1) / (frequency + 1)) + 1
+    vectors = np.zeros((len(notices), len(terms)))
+    np.add.at(vectors, (owner, np.searchsorted(terms, hashes)), 1)
+    vectors *= weights
+    return NoticeIndex(terms, weights, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.log(total + 1) + 1)
+
+
+def index_notices(files: DataFrame, text: str, notices: list = NOTICES) -> NoticeIndex:
+    """Weigh the terms of the notices by how many of all ``files`` have them."""
+    terms = np.unique(_terms(_text_block([notice for _, notice in notices]))[0])
 
     def has(block: Block) -> dict:
         found, doc, _ = _terms(block)
@@ -104,11 +115,7 @@ def index_notices(files: DataFrame, text: str, notices: list = NOTICES) -> Notic
     total, frequency = files.count(), np.zeros(len(terms))
     for row in counts:
         frequency[row["term"]] = row["count"]
-    weights = np.log((total + 1) / (frequency + 1)) + 1
-    vectors = np.zeros((len(notices), len(terms)))
-    np.add.at(vectors, (owner, np.searchsorted(terms, hashes)), 1)
-    vectors *= weights
-    return NoticeIndex(terms, weights, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.log(total + 1) + 1)
+    return weigh_notices(notices, total, frequency)
 
 
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text", keep: tuple = (), threshold: float = 0.75) -> DataFrame:

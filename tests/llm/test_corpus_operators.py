@@ -241,6 +241,16 @@ def test_licences_are_stated_or_inherited_from_the_nearest_directory(spark):
     assert found["q/z.py"] == found[None] == (None, None)
 
 
+@pytest.mark.parametrize("total", [1_000, 1_000_000_000])
+def test_short_notices_are_found_among_any_number_of_files(total):
+    statement = licences._text_block(["Released under the MIT License."])
+    terms = np.unique(licences._terms(licences._text_block([notice for _, notice in licences.NOTICES]))[0])
+    frequency = np.where(np.isin(terms, licences._terms(statement)[0]), total // 4, 0)
+    notice, score = licences.weigh_notices(licences.NOTICES, total, frequency).best(statement, 0.75)
+    assert licences.NOTICES[notice[0]][0] == "MIT"
+    assert score[0] == pytest.approx(1)
+
+
 @pytest.mark.parametrize("range_bytes", [700, 1 << 20])
 def test_archives_read_back_in_ranges(spark, tmp_path, range_bytes):
     pages = [(n, f"http://x.example/{n}\r\nA: b", "<p>" + "é\x1f" * (n % 5) + "</p>") for n in range(60)] + [(60, None, None), (61, "u", "")]
