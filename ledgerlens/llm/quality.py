@@ -94,9 +94,7 @@ def repetition(block: Block, rules: QualityRules) -> dict:
         failed |= share > limit
         starts = starts[twice]
 
-    ends = np.union1d(np.flatnonzero(block.data == 10), block.offsets[1:][np.diff(block.offsets) > 0])
-    begins = np.union1d(np.flatnonzero(block.data == 10) + 1, block.offsets[:-1][np.diff(block.offsets) > 0])
-    begins, ends = _lines(block, begins, ends)
+    begins, ends = _lines(block)
     first_word, last_word = np.searchsorted(words.start, begins), np.searchsorted(words.start, ends)
     full = last_word > first_word
     begins, ends, first_word, last_word = begins[full], ends[full], first_word[full], last_word[full]
@@ -118,10 +116,13 @@ def repetition(block: Block, rules: QualityRules) -> dict:
     }
 
 
-def _lines(block: Block, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pair line starts with line ends; a start at a document's end opens no line."""
+def _lines(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Where each line starts and ends: at the next newline or the end of its document, whichever comes first."""
+    newlines = np.flatnonzero(block.data == 10)
+    begins = np.union1d(newlines + 1, block.offsets[:-1])
     begins = begins[begins < len(block.data)]
-    return begins, ends[np.searchsorted(ends, begins)]
+    stops = block.offsets[np.searchsorted(block.offsets, begins, "right")]
+    return begins, np.minimum(np.append(newlines, len(block.data))[np.searchsorted(newlines, begins)], stops)
 
 
 def quality_measures(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text", keep: tuple = ("doc_id",)) -> DataFrame:

@@ -62,6 +62,12 @@ def test_quality_measures_equal_a_plain_count(corpus):
     assert sorted(map(tuple, found.collect()), key=_key) == sorted(expected, key=_key)
 
 
+def test_first_lines_of_all_documents_count_as_lines():
+    texts = ["a\na", "b\nb", "", "c\n", "c\nd\nc\n", "\nd\nd", "d"]
+    measures = quality.repetition(licences._text_block(texts), quality.QualityRules())
+    assert measures["n_dup_lines"].tolist() == [1, 1, 0, 0, 1, 1, 0]
+
+
 def test_good_documents_keep_their_columns(spark):
     text = " ".join(f"w{n}" for n in range(50))
     rows = spark.createDataFrame([(1, text, True), (2, "too short", True), (3, None, None)], "doc_id long, text string, kept boolean")
