@@ -1,7 +1,8 @@
 """Licence scan: which licence a file states, or inherits from the nearest directory above it that has one.
 
-Every line (or marked-up passage) of a text is compared with licence notices by the
-cosine of their TF-IDF vectors. Term frequencies come from the whole corpus. Only the
+Licence notices are compared with every line (or marked-up passage) of a text, and with
+every run of as many words as the notice has, so that line breaks within a notice do not
+matter. Texts are compared by the cosine of their TF-IDF vectors. Term frequencies come from the whole corpus. Only the
 terms of the notices are kept, so the statistics stay small whatever the corpus size.
 """
 
@@ -13,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import Block, find_words, measured, span_hashes
+from ledgerlens.llm.batches import Block, find_words, measured, mix, powers, span_hashes
 from ledgerlens.sources import read_table
 
 # Notices by SPDX identifier: the short statements and the opening of the usual file headers and licence files.
@@ -35,13 +36,21 @@ _WORD_BYTES = np.zeros(256, bool)
 _WORD_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b"\n<>")] = True
+_TAGS = b"a b br center code dd div dl dt em font h1 h2 h3 h4 i li ol p pre small span strong td th tr tt u ul".split()
+_TAG_ENDS = np.cumsum([len(tag) for tag in _TAGS])
+_TAG_HASHES = span_hashes(np.frombuffer(b"".join(_TAGS), np.uint8), np.append(0, _TAG_ENDS[:-1]), _TAG_ENDS, fold_case=True)
 
 
 def _terms(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, document and passage number of every word; letter case does not count."""
+    """Hash, document and passage number of every word but the names of tags; letter case does not count."""
     words = find_words(block, _WORD_BYTES)
     passage = np.cumsum(_BREAK[block.data])[words.start] + words.doc if len(words.start) else words.doc
-    return span_hashes(block.data, words.start, words.end, fold_case=True), words.doc, passage
+    hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
+    inside, ahead = words.start - block.offsets[words.doc], np.append(np.zeros(2, np.uint8), block.data)
+    opened, closed = ahead[words.start + 1] == ord("<"), (ahead[words.start + 1] == ord("/")) & (ahead[words.start] == ord("<"))
+    text = ~((inside > 0) & opened | (inside > 1) & closed)
+    text[~text] = ~np.isin(hashes[~text], _TAG_HASHES)
+    return hashes[text], words.doc[text], passage[text]
 
 
 def _text_block(texts: list[str]) -> Block:
@@ -51,40 +60,62 @@ def _text_block(texts: list[str]) -> Block:
 
 @dataclass
 class NoticeIndex:
-    """TF-IDF vectors of the notices over their terms; ``unseen`` is the weight of any other word."""
+    """TF-IDF vectors of the notices over their terms, and their numbers of words; ``unseen`` is the weight of any other word."""
 
     terms: np.ndarray
     weights: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
     unseen: float
 
     def best(self, block: Block, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Per document the notice most similar to one of its passages (-1 below ``threshold``) and the cosine."""
+        """Per document the notice most similar to a part of it (-1 below ``threshold``) and the cosine; of equals the longest."""
+        found = self.similarities(block, threshold)
+        order = np.argsort(-self.lengths, kind="stable")
+        notice = order[found[:, order].round(9).argmax(axis=1)]
+        score = found[np.arange(block.size), notice]
+        return np.where(score > 0, notice, -1), score
+
+    def similarities(self, block: Block, threshold: float) -> np.ndarray:
+        """Per document and notice the highest cosine of a passage or run of words, 0 below ``threshold``."""
         hashes, doc, passage = _terms(block)
-        notice, score = np.full(block.size, -1), np.zeros(block.size)
+        found = np.zeros((block.size, len(self.vectors)))
+        if not len(hashes):
+            return found
         at = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
-        known = self.terms[at] == hashes
-        # A cosine is at most the length of the part of a notice's unit vector whose terms the passage has.
-        shares = (self.vectors**2).max(axis=0)
-        overlap = np.bincount(passage[known], shares[at[known]], minlength=passage[-1] + 1 if len(passage) else 0)
-        close = np.flatnonzero(overlap >= threshold**2)
-        mine = np.isin(passage, close)
-        hashes, doc, passage, at, known = hashes[mine], doc[mine], passage[mine], at[mine], known[mine]
-        for begin in range(0, len(close), 4096):
-            chunk = close[begin : begin + 4096]
-            low, high = np.searchsorted(passage, [chunk[0], chunk[-1] + 1])
-            row = np.searchsorted(chunk, passage[low:high])
-            inside = known[low:high]
-            counts = np.zeros((len(chunk), len(self.terms)))
-            np.add.at(counts, (row[inside], at[low:high][inside]), 1)
-            others = np.bincount(row[~inside], minlength=len(chunk)) * self.unseen**2
-            vectors = counts * self.weights
-            cosine = vectors @ self.vectors.T / np.sqrt((vectors**2).sum(axis=1) + others)[:, None]
-            for n, owner in enumerate(doc[low:high][np.searchsorted(row, np.arange(len(chunk)))]):
-                top = int(cosine[n].argmax())
-                if cosine[n, top] >= threshold and cosine[n, top] > score[owner]:
-                    notice[owner], score[owner] = top, cosine[n, top]
-        return notice, score
+        terms = np.where(self.terms[at] == hashes, at, len(self.terms))
+        up, down = powers(len(terms))
+        sums = np.append(np.uint64(0), np.cumsum(mix(terms.astype(np.uint64) + np.uint64(1)) * up[: len(terms)]))
+        words = np.arange(len(terms))
+        doc_end = np.searchsorted(doc, doc, "right")
+        first = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
+        spans = [(first, np.append(first[1:], len(terms)), np.arange(len(self.vectors)))]
+        spans += [(words, np.minimum(words + n, doc_end), np.flatnonzero(self.lengths == n)) for n in np.unique(self.lengths)]
+        for begin, end, notices in spans:
+            # A cosine is at most the length of the part of a notice's unit vector whose terms the words have.
+            shares = np.append((self.vectors[notices] ** 2).max(axis=0), 0)
+            overlap = np.append(0, np.cumsum(shares[terms]))
+            close = np.flatnonzero(overlap[end] - overlap[begin] >= threshold**2 - 1e-6)
+            begin, end = begin[close], end[close]
+            keys = mix((sums[end] - sums[begin]) * down[begin]) + (end - begin).astype(np.uint64)
+            _, distinct, which = np.unique(keys, return_index=True, return_inverse=True)
+            cosine = np.zeros((len(distinct), len(notices)))
+            for low in range(0, len(distinct), 4096):
+                part = distinct[low : low + 4096]
+                cosine[low : low + 4096] = self._cosines(terms, begin[part], end[part], notices)
+            span, hit = np.nonzero((cosine >= threshold)[which])
+            np.maximum.at(found, (doc[begin[span]], notices[hit]), cosine[which[span], hit])
+        return found
+
+    def _cosines(self, terms: np.ndarray, begin: np.ndarray, end: np.ndarray, notices: np.ndarray) -> np.ndarray:
+        """Cosine of the words of each span with each of the ``notices``."""
+        length, width = end - begin, len(self.terms) + 1
+        row = np.repeat(np.arange(len(begin)), length)
+        word = np.arange(len(row)) + np.repeat(begin - np.cumsum(length) + length, length)
+        counts = np.bincount(row * width + terms[word], minlength=len(begin) * width).reshape(-1, width)
+        vectors = counts[:, :-1] * self.weights
+        norms = np.sqrt((vectors**2).sum(axis=1) + counts[:, -1] * self.unseen**2)
+        return vectors @ self.vectors[notices].T / norms[:, None]
 
 
 def weigh_notices(notices: list, total: int, frequency: np.ndarray) -> NoticeIndex:
@@ -95,7 +126,7 @@ def weigh_notices(notices: list, total: int, frequency: np.ndarray) -> NoticeInd
     vectors = np.zeros((len(notices), len(terms)))
     np.add.at(vectors, (owner, np.searchsorted(terms, hashes)), 1)
     vectors *= weights
-    return NoticeIndex(terms, weights, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.log(total + 1) + 1)
+    return NoticeIndex(terms, weights, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.bincount(owner), np.log(total + 1) + 1)
 
 
 def index_notices(files: DataFrame, text: str, notices: list = NOTICES) -> NoticeIndex:

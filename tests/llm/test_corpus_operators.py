@@ -257,6 +257,24 @@ def test_short_notices_are_found_among_any_number_of_files(total):
     assert score[0] == pytest.approx(1)
 
 
+def test_wrapped_notices_are_found(spark):
+    gpl = """#!/usr/bin/env python
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+    bsd = """/* Copyright 2020 The Authors
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ */"""
+    html = "<p>Permission is hereby granted, free of<br>charge, to any person obtaining<br/>a copy of this <b>software</b> and associated<br>documentation files</p>"
+    files = [("g/COPYING", gpl), ("g/x.c", "int x;"), ("b.c", bsd), ("m.html", html), *((f"other/{n}", f"file {n} of the list") for n in range(200))]
+    found = licences.scan_licences(spark.createDataFrame(files, "path string, text string")).filter("licence is not null").collect()
+    assert {row["path"]: row["licence"] for row in found} == {"g/COPYING": "GPL-3.0", "g/x.c": "GPL-3.0", "b.c": "BSD-3-Clause", "m.html": "MIT"}
+
+
 @pytest.mark.parametrize("range_bytes", [700, 1 << 20])
 def test_archives_read_back_in_ranges(spark, tmp_path, range_bytes):
     pages = [(n, f"http://x.example/{n}\r\nA: b", "<p>" + "é\x1f" * (n % 5) + "</p>") for n in range(60)] + [(60, None, None), (61, "u", "")]
