@@ -250,7 +250,7 @@ def test_licences_are_stated_or_inherited_from_the_nearest_directory(spark):
 @pytest.mark.parametrize("total", [1_000, 1_000_000_000])
 def test_short_notices_are_found_among_any_number_of_files(total):
     statement = licences._text_block(["Released under the MIT License."])
-    terms = np.unique(licences._terms(licences._text_block([notice for _, notice in licences.NOTICES]))[0])
+    terms = licences.notice_terms(licences.NOTICES)
     frequency = np.where(np.isin(terms, licences._terms(statement)[0]), total // 4, 0)
     notice, score = licences.weigh_notices(licences.NOTICES, total, frequency).best(statement, 0.75)
     assert licences.NOTICES[notice[0]][0] == "MIT"
@@ -275,6 +275,29 @@ def test_wrapped_notices_are_found(spark):
     assert {row["path"]: row["licence"] for row in found} == {"g/COPYING": "GPL-3.0", "g/x.c": "GPL-3.0", "b.c": "BSD-3-Clause", "m.html": "MIT"}
 
 
+def test_versions_and_variants_of_licences_are_told_apart():
+    gnu = "is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation; either version {} of the License"
+    bsd = [notice for _, notice in licences._BSD_CLAUSES]
+    expected = [
+        ("GPL-2.0", "This program " + gnu.format("General Public License", 2)), ("LGPL-3.0", "This library " + gnu.format("Lesser General Public License", 3)),
+        ("LGPL-2.1", "This library " + gnu.format("Lesser General Public License", 2.1)), ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+        ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."), ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"), ("EPL-2.0", "made available under the\nterms of the Eclipse Public License v2.0"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("BSD-2-Clause", " ".join(bsd[:2])), ("BSD-3-Clause", " ".join(bsd[:3])), ("BSD-4-Clause", " ".join(bsd)),
+        ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later"), ("MIT-0", "SPDX-License-Identifier: MIT-0"), (None, "Released under the Poet License."),
+    ]
+    terms = licences.notice_terms(licences.NOTICES)
+    names = [name for name, _ in licences.NOTICES] + [None]
+    for frequency in (0, 300):
+        notice, _ = licences.weigh_notices(licences.NOTICES, 1000, np.full(len(terms), frequency)).best(licences._text_block([text for _, text in expected]), 0.75)
+        assert [names[n] for n in notice] == [name for name, _ in expected]
+    for name, text in licences.NOTICES:
+        notice, _ = licences.weigh_notices(licences.NOTICES, 1000, np.zeros(len(terms))).best(licences._text_block([text]), 0.75)
+        assert names[notice[0]] == name
+
+
 @pytest.mark.parametrize("range_bytes", [700, 1 << 20])
 def test_archives_read_back_in_ranges(spark, tmp_path, range_bytes):
     pages = [(n, f"http://x.example/{n}\r\nA: b", "<p>" + "é\x1f" * (n % 5) + "</p>") for n in range(60)] + [(60, None, None), (61, "u", "")]
