@@ -1,8 +1,8 @@
-"""Language-model scores: an interpolated modified Kneser-Ney model of word pairs.
+"""Language-model scores: an interpolated modified Kneser-Ney model of word n-grams.
 
-Tasks count pairs of neighbouring words as sorted arrays of hashes, which are merged
-shard by shard. The merged counts lie as plain sorted arrays in the shared folder.
-Scoring tasks map them into memory and look up the sorted pairs of many documents at
+Tasks count runs of words as arrays of hashes, which are merged shard by shard, first
+the longest runs, then the shorter ones by how many different words precede them. The merged counts lie as plain sorted arrays in the shared folder.
+Scoring tasks map them into memory and look up the runs of many documents at
 once, so the model may be larger than a task's memory.
 """
 
@@ -23,11 +23,12 @@ from ledgerlens.sources import read_table
 
 BEGIN, END = np.uint64(1), np.uint64(2)
 _TOKENS_AT_ONCE = 1 << 20
-_WORD_FIELDS = 5  # count, different words before it, words after it seen once, twice, three times or more
+_FIELDS = {"grams": np.uint64, "values": np.uint32, "counts": np.uint32}
+_ROWS = "shard int, grams binary, values binary, counts binary"
 
 
-def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of each document's words and its end, the hash before each, and where documents begin."""
+def _tokens(block: Block, order: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each document's words and its end, the ``order`` - 1 hashes before each, and where documents begin."""
     words = find_words(block)
     hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
     bounds = np.append(0, np.cumsum(words.per_doc + 1))
@@ -35,18 +36,25 @@ def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_word = np.ones(len(tokens), bool)
     is_word[bounds[1:] - 1] = False
     tokens[is_word] = hashes
-    before = np.append(BEGIN, tokens[:-1])
-    before[bounds[:-1]] = BEGIN
+    before = np.full((len(tokens), order - 1), BEGIN)
+    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for back in range(1, order):
+        inside = np.flatnonzero(place >= back)
+        before[inside, -back] = tokens[inside - back]
     return tokens, before, bounds
 
 
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(3) + mix(tokens))
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes."""
+    keys = np.zeros(len(grams), np.uint64)
+    for word in grams.T:
+        keys = mix(keys * np.uint64(3) + mix(word))
+    return keys
 
 
-def _pair_shards(before: np.ndarray, tokens: np.ndarray, shards: int) -> np.ndarray:
-    """Pairs with the same first word go to at most four shards, so a very common word is not one shard's work."""
-    return (mix(before + (tokens & np.uint64(3))) % np.uint64(shards)).astype(np.uint16)
+def _shards(grams: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each run of words: all that follows the same words lies together, single words are spread."""
+    return (_keys(grams[:, :-1] if grams.shape[1] > 1 else grams) % np.uint64(shards)).astype(np.uint16)
 
 
 def _sums(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -69,60 +77,71 @@ def _rows(shard: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, list]:
     return rows
 
 
-def _count_pairs(shards: int):
-    """Task function: counts of word pairs, by shard."""
+def _gram_rows(grams: np.ndarray, values: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Runs of words by shard, sorted by their first word so that they compress well."""
+    order = np.argsort(grams[:, 0])
+    columns = {"grams": grams[order], "values": values[order].astype(np.uint32), "counts": counts[order].astype(np.uint32)}
+    rows = _rows(_shards(columns["grams"], shards), columns)
+    rows["grams"] = [np.frombuffer(x, np.uint64).reshape(-1, grams.shape[1]).T.tobytes() for x in rows["grams"]]
+    return pa.record_batch([pa.array(rows["shard"], pa.int32()), *(pa.array(rows[c], pa.binary()) for c in _FIELDS)], names=list(rows))
 
-    def counted(before: list, tokens: list) -> pa.RecordBatch:
-        before, tokens = np.concatenate(before), np.concatenate(tokens)
-        _, at, (counts,) = _sums(_pair_keys(before, tokens), [np.ones(len(tokens), np.int64)])
-        at, counts = at[order := np.argsort(before[at])], counts[order]
-        before, tokens = before[at], tokens[at]
-        rows = _rows(_pair_shards(before, tokens, shards), {"first": before, "second": tokens, "counts": counts.astype(np.uint32)})
-        return pa.record_batch([pa.array(rows["shard"], pa.int32()), *(pa.array(rows[c], pa.binary()) for c in ("first", "second", "counts"))], names=list(rows))
+
+def _count_grams(order: int, shards: int):
+    """Task function: counts of runs of ``order`` words, by shard."""
+
+    def counted(held: list) -> pa.RecordBatch:
+        grams = np.concatenate(held)
+        _, at, (counts,) = _sums(_keys(grams), [np.ones(len(grams), np.int64)])
+        return _gram_rows(grams[at], counts, counts, shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, tokens, held = [], [], 0
+        held, size = [], 0
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                token, previous, _ = _tokens(block)
-                tokens.append(token)
-                before.append(previous)
-                held += len(token)
-                if held >= _TOKENS_AT_ONCE:
-                    yield counted(before, tokens)
-                    before, tokens, held = [], [], 0
+                tokens, before, _ = _tokens(block, order)
+                held.append(np.column_stack([before, tokens]))
+                size += len(tokens)
+                if size >= _TOKENS_AT_ONCE:
+                    yield counted(held)
+                    held, size = [], 0
         if held:
-            yield counted(before, tokens)
+            yield counted(held)
 
     return run
 
 
-def _joined(table: pa.Table, name: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
+def _merged(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of a shard's runs of words, the runs, their values and their counts."""
+    grams = [np.frombuffer(x, np.uint64).reshape(length, -1).T for x in table.column("grams").to_pylist()]
+    values, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).astype(np.int64) for c in ("values", "counts"))
+    grams = np.concatenate(grams)
+    keys, at, (values, counts) = _sums(_keys(grams), [values, counts])
+    return keys, grams[at], values, counts
+
 
+def _count_of_values(values: np.ndarray) -> np.ndarray:
+    """How many values are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(values, 5), minlength=5)[1:5].astype(np.int64)
 
-def _merge_pairs(path: str, shards: int):
-    """Group function: store one shard of pair counts; return what it adds to the statistics of single words."""
+
+def _merge_grams(path: str, length: int, shards: int):
+    """Group function: store one shard of runs of ``length`` words and what follows their first words; return the runs without the first word."""
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        before, tokens = _joined(table, "first", np.uint64), _joined(table, "second", np.uint64)
-        keys, at, (counts,) = _sums(_pair_keys(before, tokens), [_joined(table, "counts", np.uint32).astype(np.int64)])
-        before, tokens = before[at], tokens[at]
-        write_array(f"{path}/pairs-{shard}.keys", keys)
-        write_array(f"{path}/pairs-{shard}.counts", counts.astype(np.uint32))
-        zero, starts = np.zeros(len(keys), np.int64), before == BEGIN
-        second, _, seen = _sums(tokens, [counts, zero + 1])
-        first, _, after = _sums(before, [counts * starts, zero + (counts == 1), zero + (counts == 2), zero + (counts > 2)])
-        fields = np.zeros((len(second) + len(first), _WORD_FIELDS), np.int64)
-        fields[: len(second), :2] = np.stack(seen, axis=1)
-        fields[len(second) :, [0, 2, 3, 4]] = np.stack(after, axis=1)
-        words = np.concatenate([second, first])
-        order = np.argsort(words)
-        rows = _rows((words % np.uint64(shards)).astype(np.uint16)[order], {"words": words[order], "fields": fields[order]})
-        seen_times = np.bincount(np.minimum(counts, 5), minlength=5)[1:5].astype(np.int64).tobytes()
-        rows["pair_counts"] = [seen_times] + [None] * (len(rows["shard"]) - 1)
-        return pa.table([pa.array(rows["shard"], pa.int32()), *(pa.array(rows[c], pa.binary()) for c in ("words", "fields", "pair_counts"))], names=list(rows))
+        keys, grams, values, counts = _merged(table, length)
+        write_array(f"{path}/{length}-{shard}.keys", keys)
+        write_array(f"{path}/{length}-{shard}.values", values.astype(np.uint32))
+        write_array(f"{path}/{length}-{shard}.seen", _count_of_values(values))
+        contexts, _, follow = _sums(_keys(grams[:, :-1]), [values, *((values == n).astype(np.int64) for n in (1, 2)), (values > 2).astype(np.int64)])
+        write_array(f"{path}/{length}-{shard}.contexts", contexts)
+        write_array(f"{path}/{length}-{shard}.totals", follow[0])
+        write_array(f"{path}/{length}-{shard}.follow", np.stack(follow[1:], axis=1).astype(np.uint32))
+        shorter = grams[:, 1:]
+        # Nothing but the beginning precedes the beginning, so such runs keep their counts.
+        varied = np.where(shorter[:, 0] == BEGIN, counts, 1)
+        _, at, (varied, counts) = _sums(_keys(shorter), [varied, counts])
+        return pa.Table.from_batches([_gram_rows(shorter[at], varied, counts, shards)])
 
     return run
 
@@ -132,16 +151,10 @@ def _merge_words(path: str):
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        fields = _joined(table, "fields", np.int64).reshape(-1, _WORD_FIELDS)
-        words, _, sums = _sums(_joined(table, "words", np.uint64), list(fields.T))
-        write_array(f"{path}/words-{shard}.keys", words)
-        write_array(f"{path}/words-{shard}.fields", np.stack(sums, axis=1))
-        real = words != BEGIN
-        pairs = [np.frombuffer(x, np.int64) for x in table.column("pair_counts").to_pylist() if x is not None]
-        totals = [
-            sums[0][real].sum(), real.sum(), sums[1].sum(), *np.bincount(np.minimum(sums[1], 5), minlength=5)[1:5],
-            (sums[1] > 2).sum(), *(np.sum(pairs, axis=0) if pairs else np.zeros(4, np.int64)),
-        ]
+        keys, _, values, counts = _merged(table, 1)
+        write_array(f"{path}/1-{shard}.keys", keys)
+        write_array(f"{path}/1-{shard}.values", np.stack([values, counts], axis=1))
+        totals = [counts.sum(), len(keys), values.sum(), (values > 2).sum(), *_count_of_values(values)]
         return pa.table({"shard": pa.array([shard], pa.int32()), "totals": pa.array([list(map(int, totals))], pa.list_(pa.int64()))})
 
     return run
@@ -155,36 +168,42 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class PairModel:
-    """Where the arrays lie, and the totals that scores need. ``tokens`` and ``words`` are N and V of the training text."""
+class GramModel:
+    """Where the arrays lie, and the totals that scores need. ``tokens`` and ``words`` are N and V of the training text.
+
+    ``discounts`` has those of single words first, then those of runs of two words and so on up to ``order``.
+    """
 
     path: str
     shards: int
+    order: int
     tokens: int
     words: int
     kinds_of_pairs: int
     spare: float
-    pair_discounts: tuple
-    word_discounts: tuple
+    discounts: tuple
 
     def chances(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each token after the one before it, and the token's count in the training text."""
+        """The probability of each token after the words before it, and the token's count in the training text.
+
+        ``before`` has one column for each word of context, the nearest last, or is flat for a single word.
+        """
         arrays = _mapped(self.path, self.shards)
-        words, which = np.unique(np.append(tokens, before), return_inverse=True)
-        fields = arrays.word_fields(words)
-        own, context = fields[which[: len(tokens)]], fields[which[len(tokens) :]]
-        pairs, variety = arrays.pair_counts(before, tokens), own[:, 1]
-        by_word, by_pair = np.array(self.word_discounts), np.array(self.pair_discounts)
-        lower = np.maximum(variety - by_word[np.minimum(variety, 3)], 0) + self.spare / (self.words + 1)
-        lower = lower / self.kinds_of_pairs if self.spare else np.full(len(tokens), 1 / (self.words + 1))
-        follow = np.maximum(context[:, 0], 1)
-        higher = (np.maximum(pairs - by_pair[np.minimum(pairs, 3)], 0) + context[:, 2:] @ by_pair[1:] * lower) / follow
-        known = (context[:, 2:].sum(axis=1) > 0) & any(self.pair_discounts)
-        return np.where(known, higher, lower), own[:, 0]
+        before = before.reshape(len(tokens), -1)
+        variety, count = arrays.words(tokens).T
+        by_word = np.array(self.discounts[0])
+        chance = np.maximum(variety - by_word[np.minimum(variety, 3)], 0) + self.spare / (self.words + 1)
+        chance = chance / self.kinds_of_pairs if self.spare else np.full(len(tokens), 1 / (self.words + 1))
+        for length in range(2, min(self.order, before.shape[1] + 1) + 1):
+            discount = np.array(self.discounts[length - 1])
+            values, totals, follow = arrays.runs(np.column_stack([before[:, before.shape[1] - length + 1 :], tokens]))
+            longer = (np.maximum(values - discount[np.minimum(values, 3)], 0) + follow @ discount[1:] * chance) / np.maximum(totals, 1)
+            chance = np.where((totals > 0) & discount.any(), longer, chance)
+        return chance, count
 
     def score(self, block: Block) -> dict:
         """Token counts and log10 probabilities of the documents of a block, under this model and by word counts alone."""
-        tokens, before, bounds = _tokens(block)
+        tokens, before, bounds = _tokens(block, self.order)
         chance, count = self.chances(before, tokens)
         base = (count + 0.5) / (self.tokens + 0.5 * (self.words + 1))
         return {
@@ -208,31 +227,38 @@ class _Arrays:
             self.open[name] = map_array(f"{self.path}/{name}", dtype)
         return self.open[name]
 
-    def _find(self, kind: str, shard: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def _find(self, length: int, kind: str, shard: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each shard the positions in ``keys`` that it knows, and their places in its arrays."""
         order = np.argsort(keys)
         order = order[np.argsort(shard[order], kind="stable")]
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
             if low < high:
-                stored = self._array(f"{kind}-{number}.keys", np.uint64)
+                stored = self._array(f"{length}-{number}.{kind}", np.uint64)
                 wanted = order[low:high]
                 place = np.searchsorted(stored, keys[wanted])
                 known = np.flatnonzero(place < len(stored))
                 known = known[stored[place[known]] == keys[wanted[known]]]
                 yield number, wanted[known], place[known]
 
-    def word_fields(self, words: np.ndarray) -> np.ndarray:
-        fields = np.zeros((len(words), _WORD_FIELDS), np.int64)
-        for number, wanted, place in self._find("words", (words % np.uint64(self.shards)).astype(np.uint16), words):
-            fields[wanted] = self._array(f"words-{number}.fields", np.int64).reshape(-1, _WORD_FIELDS)[place]
+    def words(self, tokens: np.ndarray) -> np.ndarray:
+        """How many different words precede each token, and its count."""
+        grams = tokens[:, None]
+        fields = np.zeros((len(tokens), 2), np.int64)
+        for number, wanted, place in self._find(1, "keys", _shards(grams, self.shards), _keys(grams)):
+            fields[wanted] = self._array(f"1-{number}.values", np.int64).reshape(-1, 2)[place]
         return fields
 
-    def pair_counts(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(tokens), np.int64)
-        for number, wanted, place in self._find("pairs", _pair_shards(before, tokens, self.shards), _pair_keys(before, tokens)):
-            counts[wanted] = self._array(f"pairs-{number}.counts", np.uint32)[place]
-        return counts
+    def runs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The value of each run of words, the sum of all that begin like it, and how many of those are 1, 2 and more."""
+        length, shard = grams.shape[1], _shards(grams, self.shards)
+        values, totals, follow = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64), np.zeros((len(grams), 3), np.int64)
+        for number, wanted, place in self._find(length, "keys", shard, _keys(grams)):
+            values[wanted] = self._array(f"{length}-{number}.values", np.uint32)[place]
+        for number, wanted, place in self._find(length, "contexts", shard, _keys(grams[:, :-1])):
+            totals[wanted] = self._array(f"{length}-{number}.totals", np.int64)[place]
+            follow[wanted] = self._array(f"{length}-{number}.follow", np.uint32).reshape(-1, 3)[place]
+        return values, totals, follow
 
 
 @functools.lru_cache(maxsize=1)
@@ -240,26 +266,32 @@ def _mapped(path: str, shards: int) -> _Arrays:
     return _Arrays(path, shards)
 
 
-def train(documents: DataFrame, text: str = "text", path: str | None = None) -> PairModel:
-    """Count the word pairs of all documents and store the model below ``path``, by default in the shared folder.
+def train(documents: DataFrame, text: str = "text", path: str | None = None, order: int = 3) -> GramModel:
+    """Count the runs of ``order`` (2 or more) words of all documents and store the model below ``path``, by default in the shared folder.
 
     Words are runs of bytes other than white space, with A-Z read as a-z. Every text,
     also an empty or null one, ends with an end token.
     """
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = documents.sparkSession
-    path = path or shared_folder(spark, "word_pairs")
+    path = path or shared_folder(spark, "word_runs")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = documents.select(text).mapInArrow(_count_pairs(shards), "shard int, first binary, second binary, counts binary")
-    words = counted.groupBy("shard").applyInArrow(_merge_pairs(path, shards), "shard int, words binary, fields binary, pair_counts binary")
-    totals = [row["totals"] for row in words.groupBy("shard").applyInArrow(_merge_words(path), "shard int, totals array<bigint>").collect()]
-    stored = np.sum(totals, axis=0, dtype=np.int64) if totals else np.zeros(12, np.int64)
-    tokens, kinds, pairs, n1, n2, n3, n4, more, *pair_counts = map(int, stored)
-    by_word, by_pair = _discounts(n1, n2, n3, n4), _discounts(*pair_counts)
-    spare = float(by_word[1:] @ [n1, n2, more])
-    return PairModel(path, shards, tokens, kinds, pairs, spare, tuple(by_pair), tuple(by_word))
-
-
-def text_scores(documents: DataFrame, model: PairModel, text: str = "text", keep: tuple = ("doc_id",)) -> DataFrame:
+    grams = documents.select(text).mapInArrow(_count_grams(order, shards), _ROWS)
+    for length in range(order, 1, -1):
+        grams = grams.groupBy("shard").applyInArrow(_merge_grams(path, length, shards), _ROWS)
+    found = grams.groupBy("shard").applyInArrow(_merge_words(path), "shard int, totals array<bigint>").collect()
+    stored = np.sum([row["totals"] for row in found], axis=0, dtype=np.int64) if found else np.zeros(8, np.int64)
+    tokens, words, pairs, more, *seen = map(int, stored)
+    discounts = [_discounts(*seen)]
+    for length in range(2, order + 1):
+        parts = [map_array(f"{path}/{length}-{shard}.seen", np.int64) for shard in range(shards)] if found else []
+        discounts.append(_discounts(*np.sum([part for part in parts if len(part)] or [np.zeros(4)], axis=0)))
+    spare = float(discounts[0][1:] @ [seen[0], seen[1], more])
+    return GramModel(path, shards, order, tokens, words, pairs, spare, tuple(tuple(map(float, x)) for x in discounts))
+
+
+def text_scores(documents: DataFrame, model: GramModel, text: str = "text", keep: tuple = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` with token counts and log10 probabilities of every text; perplexity is 10^(-score / n_tokens)."""
     fields = "n_tokens long, n_known long, base_score double, score double"
     return measured(documents, text, model.score, fields, list(keep))

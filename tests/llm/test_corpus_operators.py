@@ -171,6 +171,20 @@ def test_chances_after_a_word_sum_to_one(spark, corpus):
         assert (chance > 0).all()
 
 
+def test_chances_depend_on_two_words_of_context(spark):
+    texts = [(n, f"{a} {b} {c}") for n, (a, b, c) in enumerate([("red", "oak", "leaf"), ("old", "oak", "door")] * 9 + [("a", "b", "c"), ("a", "c", "b"), ("red", "elm", "d")])]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    new = spark.createDataFrame([(1, "red oak leaf"), (2, "red oak door")], "doc_id long, text string")
+    for order, differs in ((2, False), (3, True), (4, True)):
+        model = kneser_ney.train(documents, order=order)
+        score = {row["doc_id"]: row["score"] for row in kneser_ney.text_scores(new, model).collect()}
+        assert (score[1] > score[2] + 0.5) == differs
+        tokens, before, _ = kneser_ney._tokens(licences._text_block(["red oak leaf old door a b c elm d unseen"]), order)
+        assert len(tokens) == model.words + 1
+        for context in before[:3]:
+            assert model.chances(np.tile(context, (len(tokens), 1)), tokens)[0].sum() == pytest.approx(1)
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     pick = random.Random(2)
     vectors = [(n, [pick.randint(-3, 3) for _ in range(4)]) for n in range(300)] + [(300 + n, [1, 1, 1, 1]) for n in range(40)]
