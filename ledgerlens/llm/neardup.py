@@ -101,6 +101,11 @@ def _digests(sets: ShingleSets) -> list[bytes]:
     return [content[at : at + 16] for at in range(0, len(content), 16)]
 
 
+def _nodes(sets: ShingleSets) -> list[bytes | None]:
+    """The digest of each shingle set, null for an empty one."""
+    return [node if n else None for node, n in zip(_digests(sets), np.diff(sets.bounds))]
+
+
 def _sketched(block: Block, rule: Similarity) -> dict:
     sets = shingle_sets(block, rule.words)
     size = np.diff(sets.bounds)
@@ -108,8 +113,7 @@ def _sketched(block: Block, rule: Similarity) -> dict:
     keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(rule.bands, dtype=np.uint64)
     for row in range(rule.rows):
         keys = mix(keys + bands[:, :, row])
-    nodes = [node if n else None for node, n in zip(_digests(sets), size)]
-    return {"n_shingles": size, "node": nodes, "bands": list(keys.view(np.int64))}
+    return {"n_shingles": size, "node": _nodes(sets), "bands": list(keys.view(np.int64))}
 
 
 def _set_columns(block: Block, rule: Similarity) -> dict:
@@ -140,12 +144,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(run, "a binary, b binary").distinct()
 
 
-def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
-
-    The component is the smallest id that a chain of links reaches; the document with
-    that id is kept. Texts without words are linked with nothing. Rows that repeat an
-    id share its fate only if their shingles are linked.
+def _grouped(documents: DataFrame, rule: Similarity, text: str) -> DataFrame:
+    """``doc_id``, ``n_shingles``, the digest ``node`` and the group's ``root`` for every document; both are null without words.
 
     Equal sets become one node. Within a band's bucket, first every node is compared
     with the smallest. Buckets whose nodes are not yet all connected go on with 64
@@ -185,7 +185,17 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text:
         roots = components(links)
         done, centres = centres, centres * _FIRST_CENTRES
 
-    grouped = sketched.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return sketched.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
+
+    The component is the smallest id that a chain of links reaches; the document with
+    that id is kept. Texts without words are linked with nothing. Rows that repeat an
+    id share its fate only if their shingles are linked.
+    """
+    grouped = _grouped(documents, rule, text)
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("_smallest"))
     component = F.coalesce("_smallest", "doc_id")
     return grouped.join(smallest, "root", "left").select(
@@ -194,9 +204,21 @@ def near_duplicates(documents: DataFrame, rule: Similarity = Similarity(), text:
 
 
 def keep_first_copies(documents: DataFrame, rule: Similarity = Similarity(), text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, with all its columns."""
-    dropped = near_duplicates(documents, rule, text).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id, with all its columns.
+
+    Rows that share an id are told apart by their shingles; of rows equal in both one stays.
+    """
+    grouped = stage_table(_grouped(documents, rule, text).select("doc_id", "node", "root"), "duplicate_groups")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
+    first = grouped.filter("root is not null").groupBy("root").agg(F.min(rank).alias("_first"))
+    dropped = grouped.join(first, "root").filter(rank != F.col("_first")).select(F.col("doc_id").alias("_id"), F.col("node").alias("_dropped")).distinct()
+    repeated = grouped.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id")
+    same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = documents.join(dropped.select("_id").union(repeated).distinct(), same_id, "left_anti")
+    shared = measured(documents.join(repeated, same_id, "left_semi"), text, lambda b: {"_node": _nodes(shingle_sets(b, rule.words))}, "_node binary", documents.columns)
+    shared = shared.join(dropped, same_id & (F.col("_node") == F.col("_dropped")), "left_anti")
+    one_each = shared.filter("_node is not null").dropDuplicates(["doc_id", "_node"])
+    return single.union(one_each.drop("_node")).union(shared.filter("_node is null").drop("_node"))
 
 
 def corpus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,6 +127,13 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(corpus):
     assert sorted(map(tuple, found.collect()), key=_key) == sorted(expected, key=_key)
 
 
+def test_rows_that_share_an_id_are_kept_by_their_text(spark):
+    one, two, three = (" ".join(f"{letter}{n}" for n in range(40)) for letter in "abc")
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (4, ""), (4, ""), (None, one), (None, "d e f g h i j k l m n")]
+    kept = neardup.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=_key) == sorted([rows[0], rows[2], rows[3], rows[5], rows[6], rows[8]], key=_key)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(30)] + [(100, n) for n in range(101, 140)] + [(7, 7), (5, 4)]
     found = {row["node"]: row["root"] for row in components(spark.createDataFrame(links, "a long, b long")).collect()}
