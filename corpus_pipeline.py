@@ -47,8 +47,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces and say which pieces share a training sequence."""
-    return pack_documents(docs)
+    """Cut the documents into pieces of token ids and say which pieces share a training sequence."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -206,11 +206,14 @@ def pack(pieces: DataFrame, size: int = 2048, step: int = 16, by: tuple = ("doc_
     return placed.select(*[c for c in pieces.columns if not c.startswith("_")], "sequence_id", "offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, size: int = 2048) -> DataFrame:
-    """Tokenize, cut and pack documents; one row per piece. The tokenizer file defaults to one in ``TOKENIZER_DIR``."""
+def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, size: int = 2048, with_ids: bool = False) -> DataFrame:
+    """Tokenize, cut and pack documents; one row per piece, with its token ids if asked for.
+
+    The tokenizer file defaults to one in ``TOKENIZER_DIR``.
+    """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
-    return pack(stage_table(token_pieces(documents, definition, size=size), "token_pieces"), size)
+    return pack(stage_table(token_pieces(documents, definition, size=size, with_ids=with_ids), "token_pieces"), size)
 
 
 def packed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import batches, bpe, kneser_ney, licences, nearest, neardup, packing, quality, repeats, toxicity, warc
 from ledgerlens.llm.graph import components
 from ledgerlens.llm.suffix_merge import decode_run, front_code, merge_runs, shared_prefix
@@ -225,6 +226,14 @@ def test_packing_places_every_piece_once_with_little_padding(spark):
     assert sum(size for _, _, size in pieces) > 0.97 * 2048 * len(sequences)
 
 
+def test_the_last_stage_gives_token_ids(spark, corpus):
+    rows = corpus_pipeline.packing(spark, corpus, "").collect()
+    assert len(rows) >= corpus.count()
+    for row in rows:
+        assert len(row["ids"]) == row["length"]
+        assert zlib.crc32(np.array(row["ids"], "<i4").tobytes()) == row["ids_crc32"]
+
+
 def test_token_pieces_equal_the_tokenizer(corpus):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
