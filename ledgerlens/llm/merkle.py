@@ -7,7 +7,8 @@ know their parent, so a recursive query can climb from the leaves to the root: o
 level it appends the siblings it meets and folds the digest of a received row upwards.
 
 Leaves climb together with the others of their lowest run, whose way up is the same;
-each keeps a folded digest of its own. Digests are lower-case hexadecimal SHA-256.
+each keeps a folded digest of its own. Digests are SHA-256, stored as bytes and hashed
+as lower-case hexadecimal text.
 """
 
 from __future__ import annotations
@@ -24,20 +25,29 @@ _DIGITS = 64
 _STARTS_PER_LANE = 256
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 
+_BEFORE = f"left(n.digests, {_DIGITS} * c.slot)"
+_AFTER = f"substring(n.digests, {_DIGITS} * (c.slot + 1) + 1)"
 _CLIMB = f"""
 WITH RECURSIVE climb AS (
-  SELECT start, node, parent, slot, lane_count, members, folded, siblings, subroot, digest FROM {{starts}}
+  SELECT start, parent, slot, lane_count, folded, siblings, subroot, digest FROM {{starts}}
   UNION ALL
-  SELECT c.start, n.node, n.parent, n.slot, n.lane_count, c.members,
-         transform(c.folded, f -> sha2(concat(left(n.digests, {_DIGITS} * c.slot), f, substring(n.digests, {_DIGITS} * (c.slot + 1) + 1)), 256)),
-         concat(c.siblings, left(n.digests, {_DIGITS} * c.slot), substring(n.digests, {_DIGITS} * (c.slot + 1) + 1)),
-         coalesce(c.subroot, n.subroot), n.digest
+  SELECT c.start, n.parent, n.slot, n.lane_count,
+         transform(c.folded, f -> unhex(sha2(concat({_BEFORE}, lower(hex(f)), {_AFTER}), 256))),
+         concat(c.siblings, unhex(concat({_BEFORE}, {_AFTER}))), coalesce(c.subroot, n.subroot), n.digest
   FROM climb c JOIN {{nodes}} n ON n.node = c.parent AND n.lane = pmod(xxhash64(c.start), c.lane_count)
 )
-SELECT members, folded, siblings, subroot, digest AS root FROM climb WHERE parent IS NULL
+SELECT start, folded, siblings, subroot, digest AS root FROM climb WHERE parent IS NULL
 """
 
 
+def _text(digest: Column) -> Column:
+    return F.lower(F.hex(digest))
+
+
+def _hashed(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The tree's lowest runs with their leaves, and the stored nodes above them."""
@@ -50,28 +60,22 @@ def row_digest(columns: dict[str, Column]) -> Column:
     """SHA-256 of a row: each value is ``-`` if null, else its length in UTF-8 bytes, a colon and the value."""
     texts = F.array(*(value.cast("string") for value in columns.values()))
     sized = F.transform(texts, lambda x: F.coalesce(F.concat(F.octet_length(x).cast("string"), F.lit(":"), x), F.lit("-")))
-    return F.sha2(F.array_join(sized, ""), 256)
+    return _hashed(F.array_join(sized, ""))
 
 
-def _numbered(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
-    """``rows`` stored with ``at``, their place from 0 in their group (null is one), and ``total``, the group's size.
+def _sorted_ranges(rows: DataFrame, group: list[str], order: list[str], name: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` sorted over all tasks and stored with ``_part`` and ``_line``; and where the parts of each group begin.
 
-    Rows are sorted over all tasks. A group's part in one range of the order is numbered
-    there and moved up by the rows before it, so a large group is numbered by many tasks.
+    A group's part in one range of the order is numbered there and moved up by the rows
+    before it, so a large group is numbered by many tasks. Null is a group.
     """
     keys = [F.col(c).asc_nulls_first() for c in (*group, *order)]
     ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     ranged = stage_table(ranged.withColumn("_part", F.spark_partition_id()).withColumn("_line", F.monotonically_increasing_id()), name)
-    sizes = ranged.groupBy("_part", *group).agg(F.min("_line").alias("_first"), F.count("*").alias("_rows"))
-    whole = Window.partitionBy(*group)
-    before = F.sum("_rows").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
-    sizes = sizes.withColumns({"_before": before, "total": F.sum("_rows").over(whole)})
-    sizes = sizes.select(F.col("_part").alias("_of"), *(F.col(c).alias(f"_same_{c}") for c in group), "_first", "_before", "total")
-    same = F.col("_part") == F.col("_of")
-    for column in group:
-        same = same & F.col(column).eqNullSafe(F.col(f"_same_{column}"))
-    placed = ranged.join(sizes, same).withColumn("at", F.col("_line") - F.col("_first") + F.col("_before"))
-    return placed.select(*rows.columns, "at", "total")
+    parts = ranged.groupBy(F.col("_part").alias("_of"), *(F.col(c).alias(f"_{c}") for c in group)).agg(F.min("_line").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*(f"_{c}" for c in group))
+    before = F.sum("_rows").over(whole.orderBy("_of").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_rows")
+    return ranged, parts.select("*", (F.col("_first") - before).alias("_zero"), F.sum("_rows").over(whole).alias("total"))
 
 
 def _node_name(tree: Column, height: Column, at: Column) -> Column:
@@ -87,14 +91,14 @@ def _levels(leaves: DataFrame, height: int, deepest: int, name: str) -> list[Dat
     while size > 1:
         child = F.struct("at", "digest")
         runs = leaves.filter("total > 1").groupBy("tree", (F.expr(f"at div {ARITY}")).alias("_run")).agg(
-            F.array_join(F.transform(F.array_sort(F.collect_list(child)), lambda x: x["digest"]), "").alias("digests"),
+            F.array_join(F.transform(F.array_sort(F.collect_list(child)), lambda x: _text(x["digest"])), "").alias("digests"),
             F.sum("below").alias("below"), F.first("total").alias("total"),
         )
         height += 1
         leaves = stage_table(
             runs.select(
                 "tree", F.lit(height).alias("height"), F.col("_run").alias("at"), F.expr(f"(total + {ARITY - 1}) div {ARITY}").alias("total"),
-                F.sha2("digests", 256).alias("digest"), "digests", "below",
+                _hashed(F.col("digests")).alias("digest"), "digests", "below",
             ),
             name,
         )
@@ -104,7 +108,7 @@ def _levels(leaves: DataFrame, height: int, deepest: int, name: str) -> list[Dat
 
 
 def build_manifest(leaves: DataFrame, group: str, order: str) -> Manifest:
-    """The tree over ``leaves``, which have the columns ``group``, ``order``, ``leaf`` (a digest) and any others.
+    """The tree over ``leaves``, which have the columns ``group``, ``order``, ``leaf`` (a digest as bytes) and any others.
 
     Null is a group of its own and comes first, others in the order of their UTF-8 bytes.
     Leaves of one group that share an id are ordered by digest. Every leaf keeps its other
@@ -112,21 +116,23 @@ def build_manifest(leaves: DataFrame, group: str, order: str) -> Manifest:
     """
     member = F.struct(*(F.col(c) for c in leaves.columns)).alias("member")
     leaves = leaves.select(F.col(group).alias("grp"), F.col(order).alias("id"), F.col("leaf").alias("digest"), member)
-    leaves = _numbered(leaves, ["grp"], ["id", "digest"], "manifest_leaves")
-    groups = _numbered(leaves.groupBy("grp").agg(F.first("total").alias("leaves")), [], ["grp"], "manifest_groups")
-    groups = groups.select(F.col("grp").alias("_grp"), F.col("at").alias("tree"), "leaves")
+    leaves, parts = _sorted_ranges(leaves, ["grp"], ["id", "digest"], "manifest_leaves")
+    groups, group_parts = _sorted_ranges(parts.select(F.col("_grp").alias("group"), F.col("total").alias("leaves")).distinct(), [], ["group"], "manifest_groups")
+    groups = groups.join(group_parts, F.col("_part") == F.col("_of")).select("group", (F.col("_line") - F.col("_zero")).alias("tree"), "leaves")
     largest, trees = groups.agg(F.max("leaves"), F.count("*")).first()
 
     # The lowest runs with their leaves; a leaf that is alone in its group is itself the group's digest.
-    run = F.expr(f"at div {ARITY}")
-    by_run = leaves.groupBy("grp", run.alias("at")).agg(
-        F.array_sort(F.collect_list(F.struct("at", "digest", "member"))).alias("members"), F.first("total").alias("leaves")
+    parts = parts.join(groups, F.col("_grp").eqNullSafe(F.col("group"))).select("_of", "_grp", "_zero", "tree", "leaves")
+    leaves = leaves.join(parts, (F.col("_part") == F.col("_of")) & F.col("grp").eqNullSafe(F.col("_grp"))).withColumn("at", F.col("_line") - F.col("_zero"))
+    by_run = leaves.groupBy("tree", F.expr(f"at div {ARITY}").alias("_run")).agg(
+        F.array_sort(F.collect_list(F.struct("at", "digest", "member"))).alias("members"), F.first("leaves").alias("leaves")
     )
-    digests = F.array_join(F.transform("members", lambda x: x["digest"]), "")
-    by_run = by_run.join(groups.select("_grp", "tree"), F.col("grp").eqNullSafe(F.col("_grp"))).select(
-        "tree", F.lit(1).alias("height"), "at", F.expr(f"(leaves + {ARITY - 1}) div {ARITY}").alias("total"),
-        F.when(F.col("leaves") == 1, digests).otherwise(F.sha2(digests, 256)).alias("digest"),
-        digests.alias("digests"), F.lit(1).cast("long").alias("below"), "members", (F.col("leaves") == 1).alias("alone"),
+    joined = F.array_join(F.transform("members", lambda x: _text(x["digest"])), "")
+    by_run = by_run.select(
+        "tree", F.lit(1).alias("height"), F.col("_run").alias("at"), F.expr(f"(leaves + {ARITY - 1}) div {ARITY}").alias("total"),
+        F.when(F.col("leaves") == 1, F.col("members")[0]["digest"]).otherwise(_hashed(joined)).alias("digest"),
+        F.lit("").alias("digests"), F.lit(1).cast("long").alias("below"),
+        F.transform("members", lambda x: x["member"]).alias("members"), (F.col("leaves") == 1).alias("alone"),
     )
     by_run = stage_table(by_run, "manifest_runs")
     lower = _levels(by_run, 1, -(-(largest or 0) // ARITY), "manifest_level")
@@ -176,14 +182,13 @@ def climb(manifest: Manifest, received: str = "leaf") -> DataFrame:
     arrived, and the stored siblings. It equals ``root`` only if the row is unchanged.
     """
     spark = manifest.starts.sparkSession
+    members = F.col("members")
 
-    def lowest(x: Column, place: Column) -> Column:
-        left = F.left(F.col("digests"), place * _DIGITS)
-        joined = F.concat(left, x["member"][received], F.substring(F.col("digests"), place * _DIGITS + (_DIGITS + 1), F.lit(ARITY * _DIGITS)))
-        return F.when(F.col("alone"), x["member"][received]).otherwise(F.sha2(joined, 256))
+    def folded(x: Column, place: Column) -> Column:
+        run = F.transform(members, lambda y, n: _text(F.when(n == place, y[received]).otherwise(y["leaf"])))
+        return F.when(F.col("alone"), x[received]).otherwise(_hashed(F.array_join(run, "")))
 
-    starts = manifest.starts.withColumn("folded", F.transform("members", lowest)).withColumn("siblings", F.lit(""))
-    starts = starts.withColumn("members", F.struct("members", "digests"))
+    starts = manifest.starts.withColumn("folded", F.transform(members, folded)).withColumn("siblings", F.lit(b""))
     # The limit guards against endless queries. This one ends at the root, whatever the number of rows.
     limit = spark.conf.get(_ROW_LIMIT, None)
     spark.conf.set(_ROW_LIMIT, "-1")
@@ -191,9 +196,11 @@ def climb(manifest: Manifest, received: str = "leaf") -> DataFrame:
         top = stage_table(spark.sql(_CLIMB, starts=starts, nodes=manifest.nodes), "manifest_proofs")
     finally:
         spark.conf.unset(_ROW_LIMIT) if limit is None else spark.conf.set(_ROW_LIMIT, limit)
-    each = top.select(F.posexplode("members.members").alias("place", "leaf"), "folded", "members.digests", "siblings", "subroot", "root")
-    own = F.concat(F.left("digests", F.col("place") * _DIGITS), F.expr(f"substring(digests, {_DIGITS} * (place + 1) + 1)"))
-    return each.select("leaf.member.*", "subroot", "root", F.concat(own, "siblings").alias("siblings"), F.col("folded")[F.col("place")].alias("folded_root"))
+    top = top.join(manifest.starts.select("start", "members"), "start")
+    each = top.select(F.posexplode("members").alias("place", "leaf"), "members", "folded", "siblings", "subroot", "root")
+    beside = F.filter(members, lambda x, n: n != F.col("place"))
+    own = F.aggregate(beside, F.lit(b""), lambda found, x: F.concat(found, x["leaf"]))
+    return each.select("leaf.*", "subroot", "root", F.concat(own, "siblings").alias("siblings"), F.col("folded")[F.col("place")].alias("folded_root"))
 
 
 def verify_rows(rows: DataFrame, fields: list[str], received: dict[str, str], group: str = "source", order: str = "doc_id") -> DataFrame:
@@ -210,6 +217,7 @@ def verify_rows(rows: DataFrame, fields: list[str], received: dict[str, str], gr
     leaves = rows.select(F.col(group).alias("group"), F.col(order).alias("id"), row_digest(published).alias("leaf"), row_digest(arrived).alias("arrived"))
     proofs = climb(build_manifest(stage_table(leaves, "row_digests"), "group", "id"), "arrived")
     return proofs.select(
-        F.col("id").alias(order), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+        F.col("id").alias(order), *(_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")),
+        F.sha2(_text(F.col("siblings")), 256).alias("proof_sha256"), _text(F.col("folded_root")).alias("folded_root"),
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
