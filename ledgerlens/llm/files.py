@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark.sql import SparkSession
 
 from ledgerlens.sources.publish import new_location
@@ -40,6 +41,12 @@ def open_input(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def stored_batches(uri: str, rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a stored Parquet table in batches of at most ``rows``, for a task that needs them all in turn."""
+    system, path = _resolve(uri)
+    return dataset.dataset(path, format="parquet", filesystem=system).to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1, use_threads=False)
+
+
 def write_array(uri: str, values: np.ndarray) -> None:
     """Write an array in one step: a task that is tried again replaces the file, and readers never see half of it."""
     system, path = _resolve(uri)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.vectors import inner_products, matrix, whole_vectors
 from ledgerlens.sources import read_table
 
 
@@ -61,7 +62,7 @@ class TopK:
 
     def __init__(self, query_id: int, k: int):
         self.query_id, self.k = query_id, k
-        self.scores, self.ids = np.zeros(0), np.zeros(0, np.int64)
+        self.scores, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def worst(self) -> tuple[float, int]:
         """The score and id that a new vector must beat."""
@@ -73,21 +74,22 @@ class TopK:
         better = better[ids[better] != self.query_id]
         if len(better):
             scores, ids = np.append(self.scores, scores[better]), np.append(self.ids, ids[better])
-            best = np.lexsort((ids, -scores))[: self.k]
+            best = np.lexsort((ids, ~scores))[: self.k]
             self.scores, self.ids = scores[best], ids[best]
 
 
 def search(tree: Tree, queries: np.ndarray, found: list[TopK]) -> None:
     """Improve each query's results with the vectors of one tree."""
     vectors = tree.vectors.astype(float)
-    bounds = np.maximum(queries, 0) @ tree.high.T + np.minimum(queries, 0) @ tree.low.T
+    slack = 1e-9 * np.abs(queries).max(axis=1) * np.abs(vectors).max() * vectors.shape[1]
+    bounds = np.maximum(queries, 0) @ tree.high.T + np.minimum(queries, 0) @ tree.low.T + slack[:, None]
     for query, bound, best in zip(queries, bounds, found):
         heap = [(-bound[0], 0)]
         while heap and -heap[0][0] >= best.worst()[0]:
             node = heapq.heappop(heap)[1]
             if tree.left[node] < 0:
                 rows = slice(tree.first[node], tree.last[node])
-                best.offer(vectors[rows] @ query, tree.ids[rows])
+                best.offer(inner_products(query[None], vectors[rows])[0], tree.ids[rows])
             else:
                 for child in (tree.left[node], tree.right[node]):
                     heapq.heappush(heap, (-bound[child], child))
@@ -107,7 +109,7 @@ def _packed(vectors: DataFrame, rows: int) -> DataFrame:
             for start in range(0, len(batch), rows):
                 part = batch.slice(start, rows)
                 ids.append(part.column(0).to_numpy())
-                values.append(part.column(1).flatten().to_numpy().astype(np.int32))
+                values.append(matrix(part.column(1)))
                 held += len(part)
                 if held >= rows:
                     yield packed()
@@ -123,7 +125,8 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             ids = np.frombuffer(row["ids"], np.int64)
-            tree = build_tree(ids, np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1))
+            vectors = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
+            tree = build_tree(ids, vectors.astype(np.int32) if np.abs(vectors).max() < 1 << 31 else vectors)
             yield pa.record_batch({"tree": pa.array([pickle.dumps(tree)], pa.binary())})
 
 
@@ -132,7 +135,7 @@ def top_k(
 ) -> DataFrame:
     """For each query its ``k`` highest inner products: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    ``vectors`` has ``vec_id`` and ``vector``, an array of integers of one length.
+    ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers of one length.
     Queries are the rows for which ``is_query`` holds. A query meets all vectors but
     those with its own id; rows that repeat another id are candidates of their own.
     Queries travel in blocks to groups of shards, so no task holds all of either.
@@ -155,7 +158,7 @@ def top_k(
                 {
                     "query_id": np.repeat(np.array([best.query_id for best in found], np.int64), counts),
                     "vec_id": np.concatenate([best.ids for best in found]),
-                    "score": np.concatenate([best.scores for best in found]).astype(np.int64),
+                    "score": np.concatenate([best.scores for best in found]),
                 }
             )
 
@@ -166,7 +169,7 @@ def top_k(
                     if found:
                         yield results()
                     block, numbers = query_ids, np.frombuffer(query_ids, np.int64)
-                    queries = np.frombuffer(content, np.int32).reshape(len(numbers), -1).astype(float)
+                    queries = np.frombuffer(content).reshape(len(numbers), -1)
                     found = [TopK(int(number), k) for number in numbers]
                 search(pickle.loads(tree), queries, found)
         if found:
@@ -180,19 +183,6 @@ def top_k(
     )
 
 
-def whole_vectors(table: DataFrame, scale: int = 64) -> DataFrame:
-    """``vec_id`` and ``vector``: each component times ``scale``, rounded down.
-
-    Leaves out vectors that are null, empty, or hold null or non-finite components, and rows without an id.
-    """
-    value = F.col("embedding")
-    finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.filter(F.col("vec_id").isNotNull() & value.isNotNull() & (F.size(value) > 0) & finite).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.transform(value, lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("vector"),
-    )
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, every: int = 20) -> DataFrame:
     """The ``k`` embeddings most similar to every embedding whose id is divisible by ``every``."""
     vectors = whole_vectors(read_table(spark, data_dir, "embeddings"))
