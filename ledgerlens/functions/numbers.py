@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed run of decimal digits: the only counter text accepted.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def whole_number(text: Column | str, strict: bool = False) -> Column:

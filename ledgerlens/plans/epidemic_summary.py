@@ -6,11 +6,13 @@ whole numbers, blank text as 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import percent, whole_number
-from ledgerlens.plans.epidemic import VACCINATIONS, countries, deaths
+from ledgerlens.plans.epidemic import VACCINATIONS, countries, deaths, vaccination_view
 from ledgerlens.sources.tables import read_table
 
 
@@ -74,3 +76,27 @@ def weekly_incidence(panel: DataFrame) -> DataFrame:
 def seven_day_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day incidence of every country day in the panel."""
     return weekly_incidence(deaths(spark, data_dir, ["continent", "location", "date", "population", "new_cases", "new_deaths"]))
+
+
+def milestones(coverage: DataFrame, shares: Sequence[int]) -> DataFrame:
+    """Per location and share: when the doses first reached that percentage of the population, and the days since the first dose.
+
+    Doses count, not people, so shares above 100 can be reached. Locations that never
+    reach a share keep its row, with nulls.
+    """
+    share_of_population = percent("RollingCountVac", "population")
+    reached = F.array(*(
+        F.struct(F.lit(share).alias("share"), F.min(F.when(share_of_population >= share, F.col("date"))).alias("reached_on")) for share in shares
+    ))
+    dates = coverage.groupBy("location").agg(F.min(F.when(F.col("RollingCountVac") > 0, F.col("date"))).alias("first_dose"), reached.alias("reached"))
+    return dates.select("location", "first_dose", F.inline("reached")).select(
+        "location", "share", "first_dose", "reached_on", F.date_diff("reached_on", "first_dose").alias("days_needed")
+    )
+
+
+def vaccination_milestones(
+    spark: SparkSession, data_dir: str, shares: Sequence[int] = (10, 25, 50, 75, 100), view_name: str = "percent_population_vaccinated"
+) -> DataFrame:
+    """Publish the vaccination view and report from it, by its name, when each country reached the given shares."""
+    vaccination_view(spark, data_dir, view_name)
+    return milestones(spark.table(view_name), shares)

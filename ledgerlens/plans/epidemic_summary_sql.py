@@ -1,5 +1,7 @@
 """DuckDB SQL for what the per-country epidemic summaries return."""
 
+from ledgerlens.plans.epidemic_sql import CUMULATIVE_DOSES
+
 _WHOLE = "CASE WHEN trim({0}) = '' THEN 0 WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS BIGINT) END"
 
 COUNTRY_SCORECARD = f"""
@@ -29,3 +31,12 @@ SELECT location, date, population, CasesWeek::DOUBLE AS CasesWeek, DeathsWeek::B
   CASE WHEN earlier > 0 THEN (CasesWeek - earlier) / earlier * 100 END AS CasesChange
 FROM weeks
 """
+
+VACCINATION_MILESTONES = f"""
+WITH doses AS ({CUMULATIVE_DOSES}),
+firsts AS (SELECT location, min(date) FILTER (WHERE RollingCountVac > 0) AS first_dose FROM doses GROUP BY location),
+reached AS (
+  SELECT location, share, min(date) FILTER (WHERE RollingCountVac::DOUBLE / nullif(population, 0) * 100 >= share) AS reached_on
+  FROM doses, (SELECT unnest([10, 25, 50, 75, 100])::INT AS share) GROUP BY location, share)
+SELECT location, share, first_dose, reached_on, date_diff('day', first_dose, reached_on)::INT AS days_needed FROM firsts JOIN reached USING (location)
+"""

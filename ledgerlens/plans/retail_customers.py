@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import strip_whitespace
 from ledgerlens.operators.labels import in_year
 from ledgerlens.plans.retail import calendar_segments, gender_segments, item_segments, transactions
-from ledgerlens.sources.publish import stage_table
+from ledgerlens.sources.publish import drop_snapshot, stage_table
 
 # Accepted spellings (any ASCII case) of each label.
 GENDERS = {"Male": "male|m", "Female": "female|f"}
@@ -117,13 +117,13 @@ def segment_subtotals(labelled: DataFrame) -> DataFrame:
 
 
 def snapshot_report(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Store the three labelled snapshots anew and report all segment subtotals of one year from them."""
+    """Store the three labelled snapshots anew, freeing those of an earlier call, and report all segment subtotals of one year from them."""
     for name in ("gender_segments", "item_segments", "calendar_segments"):
-        spark.catalog.dropTempView(name)
+        drop_snapshot(spark, name)
     gender = in_year(gender_segments(spark, data_dir), "date", year)
     items = item_segments(spark, data_dir, year).select("transaction_id", "item_seg")
     days = calendar_segments(spark, data_dir, year).select("transaction_id", "month_seg", "day_seg")
     labelled = gender.select("transaction_id", "gender_seg", "quantity", "total_amount").dropDuplicates(["transaction_id"])
     for labels in (items, days):
         labelled = labelled.join(labels.dropDuplicates(["transaction_id"]), "transaction_id")
-    return segment_subtotals(labelled)
+    return stage_table(segment_subtotals(labelled), "segment_subtotals")

@@ -6,10 +6,11 @@ from ledgerlens.sources.tables import (
     require_columns,
     table_path,
 )
-from ledgerlens.sources.publish import publish, shared_dir, stage_table
+from ledgerlens.sources.publish import drop_snapshot, publish, shared_dir, stage_table
 
 __all__ = [
     "TABLE_SCHEMAS",
+    "drop_snapshot",
     "publish",
     "read_table",
     "require_columns",

@@ -4,8 +4,8 @@ A *view* is a name in the session catalog over a lazy plan.  A *snapshot* is
 a Parquet copy written under the cluster's shared folder (the one named by
 ``spark.checkpoint.dir``) and read back, so later queries start from stored
 rows instead of recomputing the lineage, and lost executors only cost a
-re-read.  Each snapshot goes to a fresh sub-folder; nothing is ever deleted
-or overwritten.
+re-read.  Each snapshot goes to a fresh sub-folder; nothing is overwritten,
+and only :func:`drop_snapshot` deletes one.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders that this process chose and wrote, by application and view name.
+_written: dict[tuple[str, str], str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster-wide folder for snapshots and staging tables, or None when the session names none.
@@ -63,11 +66,26 @@ def publish(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if path is None:
+            _written[spark.sparkContext.applicationId, name] = target
         df = spark.read.parquet(target)
     df.createOrReplaceTempView(name)
     return df
 
 
+def drop_snapshot(spark: SparkSession, name: str) -> None:
+    """Drop the view ``name``, if there is one, and free the storage of its snapshot.
+
+    Files are deleted only if this run of the program chose their folder and
+    wrote them; DataFrames that still read them stop working.
+    """
+    spark.catalog.dropTempView(name)
+    folder = _written.pop((spark.sparkContext.applicationId, name), None)
+    if folder:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write ``df`` as a staging table and return it read back from storage."""
     return publish(df, name, snapshot=True, path=path)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("retail_transactions", "covid_deaths", "covid_vaccinations", "property_sales")
+TABLES = ("retail_transactions", "covid_deaths", "covid_vaccinations", "property_sales", "orders", "lineitem", "events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -12,6 +12,7 @@ import pytest
 
 from ledgerlens.plans import epidemic, epidemic_sql, housing, housing_sql, retail, retail_sql
 from ledgerlens.plans import epidemic_summary, epidemic_summary_sql, housing_market, housing_market_sql
+from ledgerlens.plans import events, events_sql, orders, orders_sql, retail_activity, retail_activity_sql
 from ledgerlens.plans import retail_customers, retail_customers_sql
 from tests.compare import assert_same_rows, duck
 
@@ -103,7 +104,12 @@ CASES = [
     (retail_customers.snapshot_report, retail_customers_sql.SEGMENT_SUBTOTALS_2023),
     (epidemic_summary.country_scorecard, epidemic_summary_sql.COUNTRY_SCORECARD),
     (epidemic_summary.seven_day_incidence, epidemic_summary_sql.SEVEN_DAY_INCIDENCE),
+    (epidemic_summary.vaccination_milestones, epidemic_summary_sql.VACCINATION_MILESTONES),
     (housing_market.market_report, housing_market_sql.MEDIAN_PRICES_PER_CITY),
+    (orders.open_peaks, orders_sql.OPEN_ORDER_PEAKS),
+    (orders.price_quantiles, orders_sql.PRICE_QUANTILES_PER_YEAR),
+    (events.error_clicks, events_sql.LAST_CLICK_BEFORE_ERROR),
+    (retail_activity.active_customers, retail_activity_sql.ACTIVE_CUSTOMERS_PER_DAY),
 ]
 
 

@@ -36,6 +36,13 @@ def test_whole_number_strict_fails_on_bad_text(spark):
         bad.select(whole_number("t", strict=True)).collect()
 
 
+def test_counter_text_with_a_line_end_is_malformed(spark):
+    df = spark.createDataFrame([("12\n",)], "t string")
+    assert df.select(whole_number("t")).first()[0] is None
+    with pytest.raises(Exception, match="malformed counter text"):
+        df.select(whole_number("t", strict=True)).collect()
+
+
 def test_percent_guards_zero_and_null(spark):
     df = spark.createDataFrame([(1.0, 4.0), (1.0, 0.0), (None, 2.0), (3.0, None), (-1.0, 8.0)], "a double, b double")
     got = [r[0] for r in df.select(percent("a", "b")).collect()]

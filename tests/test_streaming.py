@@ -6,14 +6,21 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import epidemic, housing
 from ledgerlens.sources.tables import TABLE_SCHEMAS
 from ledgerlens.streaming import (
     current_clean_sales,
+    current_daily_sales,
+    current_sessions,
     current_vaccination_progress,
+    daily_sales,
+    start_daily_sales,
     start_housing_merge,
+    start_sessions,
     start_vaccination_progress,
+    user_sessions,
 )
 from tests.compare import norm_rows
 
@@ -30,8 +37,7 @@ def vacc_row(loc, n, doses):
     return ("ISO", "Asia", loc, day(n), doses)
 
 
-@pytest.mark.parametrize("compact_every", [20, 2])
-def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark, compact_every):
+def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     d_dir, v_dir, state = f"{root}/deaths", f"{root}/vacc", f"{root}/state"
     d_schema, v_schema = TABLE_SCHEMAS["covid_deaths"], TABLE_SCHEMAS["covid_vaccinations"]
@@ -51,7 +57,7 @@ def test_vaccination_stream_matches_batch_after_late_rows_and_restart(spark, com
         all_v += v_rows
         if i in (1, 3):  # stop after two batches, restart from the same checkpoint
             start_vaccination_progress(
-                spark, d_dir, v_dir, state, max_files_per_trigger=1, compact_every=compact_every
+                spark, d_dir, v_dir, state, max_files_per_trigger=1
             ).awaitTermination()
     expected = epidemic.progress_from(
         spark.createDataFrame(all_d, d_schema), spark.createDataFrame(all_v, v_schema)
@@ -68,8 +74,7 @@ def sale(uid, parcel, addr, n, price=100.0, ref="R1", vacant="N", owner="1 A ST,
     return (uid, parcel, addr, day(n), price, ref, vacant, owner, "DISTRICT")
 
 
-@pytest.mark.parametrize("compact_every", [20, 1])
-def test_housing_merge_matches_batch_clean(spark, compact_every):
+def test_housing_merge_matches_batch_clean(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     s_dir, state = f"{root}/sales", f"{root}/state"
     schema = TABLE_SCHEMAS["property_sales"]
@@ -85,7 +90,7 @@ def test_housing_merge_matches_batch_clean(spark, compact_every):
         seen += rows
         if i in (1, 3):
             start_housing_merge(
-                spark, s_dir, state, max_files_per_trigger=1, compact_every=compact_every
+                spark, s_dir, state, max_files_per_trigger=1
             ).awaitTermination()
     expected = housing.clean_sales(spark.createDataFrame(seen, schema))
     got = current_clean_sales(spark, state)
@@ -93,54 +98,45 @@ def test_housing_merge_matches_batch_clean(spark, compact_every):
     assert sorted(r.unique_id for r in got.collect()) == [1, 2, 3]
 
 
-def test_result_log_ignores_uncommitted_attempts(spark):
-    from pyspark.sql import functions as F
+@pytest.mark.parametrize("seed", [1, 2])
+def test_daily_sales_count_each_transaction_once_in_any_order(spark, seed):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    columns = [f.name for f in TABLE_SCHEMAS["retail_transactions"].fields]
+    rows = spark.range(300).selectExpr(
+        "id", "id % 200 as transaction_id", "date_add(date'2023-01-01', int(id % 200 % 5)) as date", "'C' as customer_id", "'F' as gender", "30 as age",
+        "if(id % 200 % 7 = 0, null, 'Beauty ') as product_category", "if(id % 200 % 5 = 1, null, 2) as quantity", "50 as price_per_unit", "int(id % 200) as total_amount",
+    )
+    # Copies of a transaction often arrive in different deliveries.
+    delivered = rows.select(*columns, F.pmod(F.hash("id", F.lit(seed)), F.lit(4)).alias("part"))
+    for part in range(4):
+        delivered.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{root}/in")
+        if part in (1, 3):
+            start_daily_sales(spark, f"{root}/in", f"{root}/state", max_files_per_trigger=1).awaitTermination()
+    got = current_daily_sales(spark, f"{root}/state")
+    assert norm_rows(got.collect()) == norm_rows(daily_sales(rows).collect())
+    assert got.agg(F.sum("NumbTransc")).first()[0] == 200
+
+
+def test_a_late_event_joins_two_sessions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fields = "event_id long, user_id long, ts timestamp_ntz, event_type string"
+    noon = dt.datetime(2024, 1, 1, 12)
 
-    from ledgerlens.streaming import KeyedResultLog
+    def event(number, hours, kind="view", user=1):
+        return (number, user, noon + dt.timedelta(hours=hours), kind)
 
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = KeyedResultLog(spark, f"{root}/log", ["k"], inputs=["in"], buckets=4)
-    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-
-    first = log.begin()
-    log.add_input("in", rows, 0, first)
-    log.add_result(rows, 0, first)
-    log.write_table("state", rows, 0, first)
-    log.commit(0, first)
-
-    # batch 1 fails after writing its rows but before its commit marker
-    lost = log.begin()
-    late = spark.createDataFrame([("a", 10), ("c", 30)], "k string, v long")
-    log.add_input("in", late, 1, lost)
-    log.add_result(late, 1, lost)
-    log.write_table("state", late, 1, lost)
-    assert not log.is_committed(1)
-    assert sorted(log.history("in", late.select("k")).collect()) == [("a", 1)]
-    assert sorted(log.current(["k"]).collect()) == [("a", 1), ("b", 2)]
-    assert sorted(log.latest_table("state").collect()) == [("a", 1), ("b", 2)]
-
-    # the retry is a fresh attempt; the failed one stays invisible, nothing is counted twice
-    retry = log.begin()
-    log.add_input("in", late, 1, retry)
-    pending = log.history("in", late.select("k"), (1, retry), with_version=True)
-    assert sorted((r.k, r.v, r.batch_id) for r in pending.collect()) == [("a", 1, 0), ("a", 10, 1), ("c", 30, 1)]
-    bounded = log.history("in", late.select("k"), (1, retry), where=F.col("v") >= 10)
-    assert sorted(bounded.collect()) == [("a", 10), ("c", 30)]
-    log.add_result(late, 1, retry)
-    log.write_table("state", late, 1, retry)
-    log.compact(["k"], 1, retry)
-    log.commit(1, retry, compacted=True)
-    assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 2), ("c", 30)]
-    assert sorted(log.latest_table("state").collect()) == [("a", 10), ("c", 30)]
-
-    # after the compaction, later batches still override per key, and the input history is whole:
-    # the compacted base (batches 0 and 1, without the failed attempt) plus the batches after it
-    last = log.begin()
-    newer = spark.createDataFrame([("b", 20)], "k string, v long")
-    log.add_input("in", newer, 2, last)
-    log.add_result(newer, 2, last)
-    log.commit(2, last)
-    assert sorted(log.current(["k"]).collect()) == [("a", 10), ("b", 20), ("c", 30)]
-    everything = spark.createDataFrame([("a",), ("b",), ("c",)], "k string")
-    assert sorted(log.history("in", everything).collect()) == [("a", 1), ("a", 10), ("b", 2), ("b", 20), ("c", 30)]
-    assert f"{root}/log/inputs/in/from-2" in log._input_dirs("in")
+    deliveries = [
+        [event(1, 0), event(2, 6), event(3, 14, "purchase"), event(4, 14, user=2), (5, None, noon, "view"), (6, 1, None, "view")],
+        [event(1, 0), event(3, 14, "purchase")],
+        [event(7, 11.5)],
+    ]
+    sizes = []
+    for rows in deliveries:
+        spark.createDataFrame(rows, fields).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        start_sessions(spark, f"{root}/in", spark.createDataFrame([], fields).schema, f"{root}/state").awaitTermination()
+        sizes.append(current_sessions(spark, f"{root}/state").where("user_id = 1").count())
+    assert sizes == [2, 2, 1]
+    got = current_sessions(spark, f"{root}/state").orderBy("user_id").collect()
+    assert got == [(1, noon, noon + dt.timedelta(hours=14), 4, 1), (2, noon + dt.timedelta(hours=14), noon + dt.timedelta(hours=14), 1, 0)]
+    everything = spark.createDataFrame([row for rows in deliveries for row in rows], fields)
+    assert norm_rows(user_sessions(everything).collect()) == norm_rows(got)
