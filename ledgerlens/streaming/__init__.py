@@ -1,14 +1,19 @@
 """Incremental versions of the jobs: keep a result current as input files keep arriving."""
 
-from ledgerlens.streaming.housing_merge import current_clean_sales, merge_batch, start_housing_merge
-from ledgerlens.streaming.keyed_log import KeyedResultLog
+from ledgerlens.streaming.daily_sales import current_daily_sales, daily_sales, start_daily_sales
+from ledgerlens.streaming.housing_merge import current_clean_sales, start_housing_merge
+from ledgerlens.streaming.sessions import current_sessions, start_sessions, user_sessions
 from ledgerlens.streaming.vaccination import current_vaccination_progress, start_vaccination_progress
 
 __all__ = [
-    "KeyedResultLog",
     "current_clean_sales",
+    "current_daily_sales",
+    "current_sessions",
     "current_vaccination_progress",
-    "merge_batch",
+    "daily_sales",
+    "start_daily_sales",
     "start_housing_merge",
+    "start_sessions",
     "start_vaccination_progress",
+    "user_sessions",
 ]

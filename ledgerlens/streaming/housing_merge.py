@@ -1,14 +1,10 @@
 """The cleaned property table kept current as new batches of sale records arrive.
 
-Every cleaning step works within one parcel: addresses are filled from the
-same parcel and repeats share the parcel in their sale key.  So a new batch
-only changes the parcels it touches.  Each micro-batch appends its records
-to the input history, re-cleans the touched parcels from their full history
-with the batch job's own code (:func:`ledgerlens.plans.housing.clean_sales`)
-and stores the result as that parcel's new version: a new record may fill an
-earlier missing address, or turn out to repeat an earlier sale, in which case
-the lowest record id survives.  The stream checkpoint and the result log's
-commit markers make a restart resume without losing or repeating a batch.
+Every cleaning step works within one parcel, so a new batch only changes the parcels
+it touches. Spark's state store holds the records per parcel. A batch cleans those of
+the touched parcels with the batch job's own code and stores them as the parcels' new
+rows: a new record may fill an earlier missing address, or repeat an earlier sale, in
+which case the lowest record id survives.
 """
 
 from __future__ import annotations
@@ -19,63 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.housing import CLEAN_COLUMNS, RAW_COLUMNS, clean_sales
 from ledgerlens.sources.tables import TABLE_SCHEMAS
-from ledgerlens.streaming.keyed_log import KeyedResultLog
+from ledgerlens.streaming.latest import file_stream, latest_groups, start
 
 
-def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
-    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["parcel_id"], inputs=["sales"])
-
-
-def merge_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
-    """Merge one batch of raw sale records into the cleaned table held by ``log``."""
-    if log.is_committed(batch_id):
-        return
-    attempt = log.begin()
-    batch = batch.select(*RAW_COLUMNS).persist()
-    try:
-        log.add_input("sales", batch, batch_id, attempt)
-        history = log.history("sales", batch.select("parcel_id"), (batch_id, attempt))
-        if history is not None:
-            # Read once: the address fill and the repeat removal each use it more than once.
-            history = history.persist()
-            log.add_result(clean_sales(history), batch_id, attempt)
-            history.unpersist()
-        compacted = bool(compact_every) and (batch_id + 1) % compact_every == 0
-        if compacted:
-            log.compact(["parcel_id"], batch_id, attempt)
-        log.commit(batch_id, attempt, compacted=compacted)
-    finally:
-        batch.unpersist()
+def _cleaned(parcels: DataFrame) -> DataFrame:
+    clean = clean_sales(parcels.select(F.inline("records")))
+    return clean.groupBy(F.col("parcel_id").alias("parcel")).agg(F.collect_list(F.struct(*CLEAN_COLUMNS)).alias("rows"))
 
 
 def start_housing_merge(
-    spark: SparkSession,
-    sales_dir: str,
-    state_dir: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    compact_every: int | None = 20,
+    spark: SparkSession, sales_dir: str, state_dir: str, max_files_per_trigger: int | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Start merging batches of sale records arriving as Parquet files in ``sales_dir``.
+    """Merge the sale records that have arrived in ``sales_dir`` since the last start, or go on watching it.
 
-    ``state_dir`` (shared storage) holds the stream checkpoint and the cleaned
-    table's log.  With ``available_now`` the query merges what has arrived and
-    stops.  Every ``compact_every`` batches the log is compacted (None: never).
+    ``state_dir`` holds checkpoint and results. It must be on shared storage and be
+    the same after a restart, which neither loses nor repeats a file.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS["property_sales"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    log = _log(spark, state_dir)
-    writer = (
-        reader.parquet(sales_dir)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_batch(log, df, batch_id, compact_every))
-        .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    sales = file_stream(spark, TABLE_SCHEMAS["property_sales"], sales_dir, max_files_per_trigger)
+    parcels = sales.groupBy(F.col("parcel_id").alias("parcel")).agg(F.collect_list(F.struct(*RAW_COLUMNS)).alias("records"))
+    return start(parcels, state_dir, "update", available_now, _cleaned)
 
 
-def current_clean_sales(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The cleaned table as of the last committed batch."""
-    rows = _log(spark, state_dir).current(["parcel_id"])
-    return None if rows is None else rows.select(*CLEAN_COLUMNS)
+def current_clean_sales(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The cleaned table as of the last batch."""
+    return latest_groups(spark, state_dir, ["parcel"], "rows")

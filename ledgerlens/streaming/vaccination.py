@@ -1,194 +1,43 @@
 """Cumulative vaccination coverage kept current while daily panel files keep arriving.
 
-Both panels arrive as append-only folders of Parquet files, and rows may
-arrive late (after later dates of the same location).  The log keeps every
-input row, the result rows each batch produced, and a small running-state
-table with, per location, the sum of all its daily dose steps and how many of
-them were non-null.  Each micro-batch:
-
-1. appends its rows (both panels, told apart by a ``kind`` column) to the
-   input history in one write;
-2. finds, per touched location, the earliest date it touched (``since``);
-3. reads back only the rows of those locations dated on or after ``since``,
-   with the batch's earliest ``since`` pushed to the scan, so the work per
-   batch follows the span of dates it touched, not the whole history;
-4. takes the total before ``since`` from the running state minus the old
-   steps dated on or after it (exact: whole numbers), and adds the new
-   running sum of steps from ``since`` on, so a late row corrects the totals
-   of every later date;
-5. stores the changed result rows and the new running state, then commits.
-
-Daily steps and joined rows come from the batch job's own code
-(:func:`ledgerlens.plans.epidemic.dose_steps` and
-:func:`ledgerlens.plans.epidemic.vaccination_rows`).  The stream's checkpoint
-records which files each batch took, and the log ignores uncommitted
-attempts, so a restart neither loses nor double-counts a delivered file.
+Spark's state store holds the rows of both panels per location and day. A batch stores
+the days that it touched, so its cost follows what arrived, late or not. Reading the
+result takes each day as last stored and runs the batch job's own code on it, which
+corrects the totals of all later dates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.numbers import percent
-from ledgerlens.plans.epidemic import VACCINATION_KEYS, VACCINATION_OUTPUT, dose_steps, vaccination_rows
+from ledgerlens.plans.epidemic import progress_from
 from ledgerlens.sources.tables import TABLE_SCHEMAS
-from ledgerlens.streaming.keyed_log import KeyedResultLog
-
-_DEATH_COLUMNS = ["continent", "location", "date", "population"]
-_VACCINATION_COLUMNS = ["location", "date", "new_vaccinations"]
-_COMMON = ["kind", "continent", "location", "date", "population", "new_vaccinations"]
-# Per location: the sum of all daily dose steps so far and the number of non-null steps.
-_STATE = "dose_state"
-_STATE_SCHEMA = "location string, dose_sum bigint, dose_steps bigint"
-
-
-def _log(spark: SparkSession, state_dir: str) -> KeyedResultLog:
-    return KeyedResultLog(spark, f"{state_dir.rstrip('/')}/log", ["location"], inputs=["panels"])
-
-
-def _panels(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    d = rows.where(F.col("kind") == "d").select(*_DEATH_COLUMNS)
-    v = rows.where(F.col("kind") == "v").select(*_VACCINATION_COLUMNS)
-    return d, v
-
-
-def _from_since(history: DataFrame | None, touched: DataFrame) -> DataFrame | None:
-    if history is None:
-        return None
-    return history.join(touched, "location", "inner").where(F.col("date") >= F.col("since")).drop("since")
-
+from ledgerlens.streaming.latest import file_stream, latest_groups, start
 
-def _step_sums(steps: DataFrame, sum_name: str, count_name: str) -> DataFrame:
-    return steps.groupBy("location").agg(F.sum("step").alias(sum_name), F.count("step").alias(count_name))
-
-
-def _due(batch_id: int, compact_every: int | None) -> bool:
-    return bool(compact_every) and (batch_id + 1) % compact_every == 0
-
-
-def _process_batch(log: KeyedResultLog, batch: DataFrame, batch_id: int, compact_every: int | None = None) -> None:
-    if log.is_committed(batch_id):
-        return
-    attempt = log.begin()
-    batch = batch.persist()
-    try:
-        log.add_input("panels", batch, batch_id, attempt)
-        state = log.latest_table(_STATE)
-        touched = batch.groupBy("location").agg(F.min("date").alias("since"))
-        # One value to the driver, as text so that it returns to the column's own type without a time-zone shift.
-        floor = touched.agg(F.min("since").cast("string")).first()[0]
-        if floor is None:
-            if state is not None:
-                log.write_table(_STATE, state, batch_id, attempt)
-            log.commit(batch_id, attempt)
-            return
-        if state is None:
-            state = batch.sparkSession.createDataFrame([], _STATE_SCHEMA)
-        recent = F.col("date") >= F.lit(floor).cast(batch.schema["date"].dataType)
-        history = log.history("panels", touched, (batch_id, attempt), where=recent, with_version=True)
-        new_rows = _from_since(history, touched).persist()
-        mine = (F.col("batch_id") == batch_id) & (F.col("attempt") == attempt)
-        old_rows = new_rows.where(~mine)
-
-        # Total before `since` = all steps so far minus the old steps dated on or after `since`.
-        base = (
-            touched.select("location")
-            .join(state, "location", "left")
-            .join(_step_sums(dose_steps(*_panels(old_rows)), "old_sum", "old_n"), "location", "left")
-        )
-        # Both small (one row per touched location, one per touched day) and used twice below.
-        base = base.select(
-            "location",
-            (F.coalesce("dose_sum", F.lit(0)) - F.coalesce("old_sum", F.lit(0))).alias("base_sum"),
-            (F.coalesce("dose_steps", F.lit(0)) - F.coalesce("old_n", F.lit(0))).alias("base_n"),
-        ).persist()
-        new_d, new_v = _panels(new_rows)
-        steps = dose_steps(new_d, new_v).persist()
-        upto = Window.partitionBy("location").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = (
-            steps.withColumns({"run_sum": F.sum("step").over(upto), "run_n": F.count("step").over(upto)})
-            .join(base, "location", "inner")
-            .select(
-                *VACCINATION_KEYS,
-                F.when(F.col("base_n") + F.col("run_n") == 0, F.lit(None).cast("bigint"))
-                .otherwise(F.col("base_sum") + F.coalesce("run_sum", F.lit(0)))
-                .alias("RollingCountVac"),
-            )
-        )
-        changed = vaccination_rows(new_d, new_v).join(totals, VACCINATION_KEYS, "inner").select(*VACCINATION_OUTPUT)
-        log.add_result(changed, batch_id, attempt)
-
-        touched_state = base.join(_step_sums(steps, "new_sum", "new_n"), "location", "left").select(
-            "location",
-            (F.col("base_sum") + F.coalesce("new_sum", F.lit(0))).alias("dose_sum"),
-            (F.col("base_n") + F.coalesce("new_n", F.lit(0))).alias("dose_steps"),
-        )
-        kept = state.join(touched.select("location"), "location", "left_anti")
-        log.write_table(_STATE, kept.unionByName(touched_state), batch_id, attempt)
-        for cached in (steps, base, new_rows):
-            cached.unpersist()
-        compacted = _due(batch_id, compact_every)
-        if compacted:
-            log.compact(VACCINATION_KEYS, batch_id, attempt)
-        log.commit(batch_id, attempt, compacted=compacted)
-    finally:
-        batch.unpersist()
+_COLUMNS = ["continent", "location", "date", "population", "new_vaccinations"]
 
 
 def start_vaccination_progress(
-    spark: SparkSession,
-    deaths_dir: str,
-    vaccinations_dir: str,
-    state_dir: str,
-    available_now: bool = True,
-    max_files_per_trigger: int | None = None,
-    compact_every: int | None = 20,
+    spark: SparkSession, deaths_dir: str, vaccinations_dir: str, state_dir: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the incremental job over two folders of arriving Parquet files.
+    """Take in the panel files that have arrived since the last start, or go on watching both folders.
 
-    ``state_dir`` holds the stream checkpoint and the result log; it must be
-    on storage shared by the cluster.  With ``available_now`` the query
-    processes what has arrived and stops; otherwise it keeps running.  Every
-    ``compact_every`` batches the result log is compacted (None: never).
+    ``state_dir`` holds checkpoint and results. It must be on shared storage and be
+    the same after a restart, which neither loses nor repeats a file.
     """
-    def source(path: str, table: str, columns: list[str], kind: str) -> DataFrame:
-        reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path).select(*columns).withColumn("kind", F.lit(kind))
-
-    d = source(deaths_dir, "covid_deaths", _DEATH_COLUMNS, "d").withColumn(
-        "new_vaccinations", F.lit(None).cast("string")
-    )
-    v = (
-        source(vaccinations_dir, "covid_vaccinations", _VACCINATION_COLUMNS, "v")
-        .withColumn("continent", F.lit(None).cast("string"))
-        .withColumn("population", F.lit(None).cast("double"))
-    )
-    events = d.select(*_COMMON).unionByName(v.select(*_COMMON))
-    log = _log(spark, state_dir)
-    writer = (
-        events.writeStream.foreachBatch(lambda df, batch_id: _process_batch(log, df, batch_id, compact_every))
-        .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_vaccination_progress(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The result as of the last committed batch, in the columns and order of the batch job."""
-    rows = _log(spark, state_dir).current(["location", "date"])
-    if rows is None:
-        return None
-    out = rows.select(
-        "continent",
-        "location",
-        "date",
-        "population",
-        "new_vaccinations",
-        "RollingCountVac",
-        percent("RollingCountVac", "population").alias("VacPercentage"),
-    )
-    return out.orderBy(F.col("location").asc_nulls_first(), F.col("date").asc_nulls_first())
+    deaths = file_stream(spark, TABLE_SCHEMAS["covid_deaths"], deaths_dir, max_files_per_trigger)
+    vaccinations = file_stream(spark, TABLE_SCHEMAS["covid_vaccinations"], vaccinations_dir, max_files_per_trigger)
+    deaths = deaths.select(F.lit(True).alias("is_death"), *_COLUMNS[:-1], F.lit(None).cast("string").alias("new_vaccinations"))
+    vaccinations = vaccinations.select(F.lit(False).alias("is_death"), "continent", "location", "date", F.lit(None).cast("double").alias("population"), "new_vaccinations")
+    row = F.struct("is_death", *_COLUMNS)
+    days = deaths.union(vaccinations).groupBy(F.col("location").alias("place"), F.col("date").alias("day")).agg(F.collect_list(row).alias("rows"))
+    return start(days, state_dir, "update", available_now)
+
+
+def current_vaccination_progress(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Cumulative doses and coverage from all rows taken in so far."""
+    rows = latest_groups(spark, state_dir, ["place", "day"], "rows")
+    return progress_from(rows.where("is_death"), rows.where("not is_death"))
