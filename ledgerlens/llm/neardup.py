@@ -4,7 +4,9 @@ A sketch has a fixed number of coordinates. In each round every shingle of a doc
 falls into a hashed bin; the smallest hash of the first round that reaches a bin fills
 it, and late rounds visit the bins one by one, so every coordinate of every document is
 filled. Two documents agree on a coordinate with the probability of their similarity.
-Documents that agree on a whole band of coordinates are compared on their full sets.
+Documents that agree on a whole band of coordinates are compared on their full sets,
+unless their parity bits rule a link out: each shingle flips one of 1,024 bits, so two
+sets differ in at least as many shingles as they do in bits.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Block, find_words, measured, mix, span_hashes
@@ -23,6 +25,7 @@ from ledgerlens.sources import read_table, stage_table
 
 _NO_ID = -(1 << 63)
 _FIRST_CENTRES = 64
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -90,6 +93,21 @@ def sketches(sets: ShingleSets, size: int) -> np.ndarray:
     return result
 
 
+def parities(sets: ShingleSets) -> np.ndarray:
+    """For each document 64 * ``_PARITY_WORDS`` bits, each telling whether an odd number of its shingles falls on it."""
+    bits = np.zeros((len(sets.bounds) - 1, _PARITY_WORDS), np.uint64)
+    place = mix(sets.hashes) % np.uint64(64 * _PARITY_WORDS)
+    np.bitwise_xor.at(bits, (sets.doc, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
+def _may_be_similar(percent: int) -> Column:
+    """False if the sizes or parity bits of two members (those of one begin with ``_``) show that their sets are less similar than ``percent`` per cent."""
+    sizes = F.expr(f"100 * least(size, _size) >= {percent} * greatest(size, _size)")
+    bits = sum((F.bit_count(F.col("parity")[n].bitwiseXOR(F.col("_parity")[n])) for n in range(_PARITY_WORDS)), F.lit(0))
+    return sizes & ((100 + percent) * bits <= (100 - percent) * (F.col("size") + F.col("_size")))
+
+
 def _digests(sets: ShingleSets) -> list[bytes]:
     """128 bits that are equal for equal shingle sets."""
     parts = []
@@ -113,7 +131,7 @@ def _sketched(block: Block, rule: Similarity) -> dict:
     keys = np.zeros(bands.shape[:2], np.uint64) + np.arange(rule.bands, dtype=np.uint64)
     for row in range(rule.rows):
         keys = mix(keys + bands[:, :, row])
-    return {"n_shingles": size, "node": _nodes(sets), "bands": list(keys.view(np.int64))}
+    return {"n_shingles": size, "node": _nodes(sets), "bands": list(keys.view(np.int64)), "parity": list(parities(sets).view(np.int64))}
 
 
 def _set_columns(block: Block, rule: Similarity) -> dict:
@@ -152,14 +170,14 @@ def _grouped(documents: DataFrame, rule: Similarity, text: str) -> DataFrame:
     nodes, then 64 times as many, as centres, until every pair is connected or compared.
     """
     identity = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    sketched = measured(documents, text, lambda b: _sketched(b, rule), "n_shingles long, node binary, bands array<long>", ["doc_id"])
+    sketched = measured(documents, text, lambda b: _sketched(b, rule), "n_shingles long, node binary, bands array<long>, parity array<long>", ["doc_id"])
     sketched = stage_table(sketched, "document_sketches")
     nodes = sketched.filter("node is not null").groupBy("node").agg(
-        F.min(identity).alias("_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")
+        F.min(identity).alias("_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("parity").alias("parity")
     )
     members = nodes.select("node", "_id", "size", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    members = stage_table(members.join(buckets, "band"), "band_members")
+    members = stage_table(members.join(buckets, "band").join(nodes.select("node", "parity"), "node"), "band_members")
 
     involved = members.select(F.col("_id").alias("_wanted")).distinct()
     texts = documents.select(identity.alias("_id"), F.col(text).alias("_content")).join(involved, F.col("_id") == F.col("_wanted"), "left_semi")
@@ -169,7 +187,7 @@ def _grouped(documents: DataFrame, rule: Similarity, text: str) -> DataFrame:
     links = stage_table(_verified(pairs, sets, rule.percent), "similar_pairs")
     roots = components(links)
     done, centres = 0, _FIRST_CENTRES
-    comparable = F.expr(f"root <> _root and 100 * least(size, _size) >= {rule.percent} * greatest(size, _size)")
+    comparable = (F.col("root") != F.col("_root")) & _may_be_similar(rule.percent)
     while True:
         rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high").select("band")
@@ -179,7 +197,7 @@ def _grouped(documents: DataFrame, rule: Similarity, text: str) -> DataFrame:
         # A fixed random place of each node in [0, 1) chooses the centres, more of them each time.
         place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / (1 << 30)
         chosen = unsettled.filter((place * F.col("n") >= done) & (place * F.col("n") < centres))
-        chosen = chosen.select("band", F.col("node").alias("a"), F.col("root").alias("_root"), F.col("size").alias("_size"))
+        chosen = chosen.select("band", F.col("node").alias("a"), F.col("root").alias("_root"), F.col("size").alias("_size"), F.col("parity").alias("_parity"))
         pairs = chosen.join(unsettled, "band").filter(comparable).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         links = stage_table(links.union(_verified(pairs.distinct(), sets, rule.percent)), "similar_pairs")
         roots = components(links)
@@ -208,17 +226,18 @@ def keep_first_copies(documents: DataFrame, rule: Similarity = Similarity(), tex
 
     Rows that share an id are told apart by their shingles; of rows equal in both one stays.
     """
-    grouped = stage_table(_grouped(documents, rule, text).select("doc_id", "node", "root"), "duplicate_groups")
+    rows = documents.select(F.col("doc_id"), F.col(text).alias("content"), F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
+    grouped = stage_table(_grouped(rows, rule, "content").select("doc_id", "node", "root"), "duplicate_groups")
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     first = grouped.filter("root is not null").groupBy("root").agg(F.min(rank).alias("_first"))
     dropped = grouped.join(first, "root").filter(rank != F.col("_first")).select(F.col("doc_id").alias("_id"), F.col("node").alias("_dropped")).distinct()
     repeated = grouped.groupBy(F.col("doc_id").alias("_id")).count().filter("count > 1").select("_id")
     same_id = F.col("doc_id").eqNullSafe(F.col("_id"))
-    single = documents.join(dropped.select("_id").union(repeated).distinct(), same_id, "left_anti")
-    shared = measured(documents.join(repeated, same_id, "left_semi"), text, lambda b: {"_node": _nodes(shingle_sets(b, rule.words))}, "_node binary", documents.columns)
-    shared = shared.join(dropped, same_id & (F.col("_node") == F.col("_dropped")), "left_anti")
-    one_each = shared.filter("_node is not null").dropDuplicates(["doc_id", "_node"])
-    return single.union(one_each.drop("_node")).union(shared.filter("_node is null").drop("_node"))
+    single = rows.join(dropped.select("_id").union(repeated).distinct(), same_id, "left_anti")
+    shared = measured(rows.join(repeated, same_id, "left_semi"), "content", lambda b: {"node": _nodes(shingle_sets(b, rule.words))}, "node binary", ["doc_id", "row"])
+    shared = shared.join(dropped, same_id & (F.col("node") == F.col("_dropped")), "left_anti")
+    one_each = shared.filter("node is not null").dropDuplicates(["doc_id", "node"])
+    return single.select("row.*").union(one_each.select("row.*")).union(shared.filter("node is null").select("row.*"))
 
 
 def corpus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

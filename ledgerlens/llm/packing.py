@@ -184,9 +184,14 @@ def pack(pieces: DataFrame, size: int = 2048, step: int = 16, by: tuple = ("doc_
     ``pieces`` is read several times, so it should be a stored table. Lengths are
     rounded up to multiples of ``step`` to choose patterns, which bounds the linear
     program at ``size`` / ``step`` lengths; offsets use the true lengths. The columns
-    ``by`` order pieces of one length, which are ranked in parts, not in one task.
+    ``by`` order pieces of one length, which are ranked in parts, not in one task. All
+    columns of ``pieces`` are kept, whatever their names; columns that are called like
+    the two new ones are replaced. No pieces give no rows.
     """
     spark = pieces.sparkSession
+    piece = F.struct(*(F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset"))).alias("piece")
+    pieces = pieces.select("length", *(F.col(c).alias(f"by{n}") for n, c in enumerate(by)), piece)
+    by = [f"by{n}" for n in range(len(by))]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("_size", F.ceil(F.col("length") / step)).withColumn("_part", F.pmod(F.xxhash64(*by), F.lit(parts)))
     counts = pieces.groupBy("_size", "_part").count()
@@ -203,7 +208,7 @@ def pack(pieces: DataFrame, size: int = 2048, step: int = 16, by: tuple = ("doc_
     placed = placed.withColumn("sequence_id", F.expr("_sequence + (_rank - _from) % _copies"))
     order = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *by).rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("offset", F.sum("length").over(order) - F.col("length"))
-    return placed.select(*[c for c in pieces.columns if not c.startswith("_")], "sequence_id", "offset")
+    return placed.select("piece.*", "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str | None = None, size: int = 2048, with_ids: bool = False) -> DataFrame:

@@ -29,13 +29,13 @@ from ledgerlens.llm.suffix_merge import decode_run, front_code, merge_runs
 from ledgerlens.sources import read_table
 
 SEED = 20  # bytes that define an anchor
-_PLACE_BITS = np.uint64(28)
-_PLACE = np.uint64((1 << 28) - 1)
+_PLACE = np.uint64((1 << 31) - 1)
+_SHARD_BYTES = 8 << 20
 _BLOCKS_AT_ONCE = 16
 _RUN_SUFFIXES = 100_000
 _SPLIT_ABOVE = 4096
 _NO_ID = -(1 << 63)
-_RUN_COLUMNS = ("shared", "rest_sizes", "rests", "left_sizes", "lefts", "owners", "marked")
+_RUN_COLUMNS = ("shared", "rest_sizes", "rests", "left_sizes", "lefts", "owners", "marked", "windows")
 _RUN_FIELDS = "shard int, " + ", ".join(f"{name} binary" for name in _RUN_COLUMNS)
 _REMOVED_FIELDS = "n_bytes long, n_removed long, n_spans long, remaining binary"
 
@@ -71,11 +71,11 @@ def _anchor_rows(length: int, shards: int):
 
     def packed(held: list[tuple]) -> pa.RecordBatch:
         hashes, keys, place = (np.concatenate(column) for column in zip(*held))
-        shard = (hashes % np.uint64(shards)).astype(np.uint16)
+        shard = (hashes % np.uint64(shards)).astype(np.int32)
         order = np.argsort(hashes)
         order = order[np.argsort(shard[order], kind="stable")]
         numbers, first = np.unique(shard[order], return_index=True)
-        parts = np.split(order, first[1:])
+        parts = np.split(order, first[1:]) if len(order) else []
         content = [hashes[mine].tobytes() for mine in parts], [keys[mine].tobytes() + place[mine].tobytes() for mine in parts]
         return pa.record_batch([pa.array(numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in content)], schema=schema)
 
@@ -112,6 +112,35 @@ def _repeated_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"_key": keys[chosen], "_anchor": place[chosen].astype(np.int64) * 2 + (times[chosen] > _SPLIT_ABOVE)})
 
 
+def _first_windows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows (hash, id, key, start) the earliest with each hash, and all others."""
+    windows = windows[np.lexsort(windows.T[::-1])]
+    first = np.append(True, windows[1:, 0] != windows[:-1, 0])[: len(windows)]
+    # A row that repeats both id and text has the same windows; they are no repeats of each other.
+    start = np.maximum.accumulate(np.where(first, np.arange(len(windows)), 0))
+    return windows[first], windows[(windows[:, 1:] != windows[start, 1:]).any(axis=1)]
+
+
+def _spans(windows: np.ndarray, length: int) -> np.ndarray:
+    """Spans (id, key, start, end) that the windows cover; neighbouring windows make one span."""
+    places = windows[np.lexsort(windows[:, :0:-1].T)][:, 1:]
+    new = np.append(True, (places[1:, :2] != places[:-1, :2]).any(axis=1) | (np.diff(places[:, 2]) > 1))[: len(places)]
+    last = np.append(new[1:], True)[: len(places)]
+    return np.column_stack([places[new], places[last][:, 2] + length])
+
+
+def _window_rows(windows: np.ndarray, length: int, shards: int) -> pa.RecordBatch:
+    """The windows of one block by shard of their hash. Those that repeat within the block travel as spans."""
+    windows, again = _first_windows(windows)
+    shard = (windows[:, 0].view(np.uint64) % np.uint64(shards)).astype(np.int32)
+    order = np.argsort(shard, kind="stable")
+    numbers, first = np.unique(shard[order], return_index=True)
+    rows = {name: [b""] * len(numbers) for name in _RUN_COLUMNS}
+    rows["windows"] = [windows[mine].tobytes() for mine in np.split(order, first[1:])]
+    rows["marked"][0] = _spans(again, length).tobytes()
+    return pa.record_batch({"shard": pa.array(numbers, pa.int32())} | {name: pa.array(column, pa.binary()) for name, column in rows.items()})
+
+
 def _suffix_runs(length: int, shards: int):
     """Task function: front-coded runs of the suffixes at repeated anchors, with what lies before each anchor."""
 
@@ -138,7 +167,7 @@ def _suffix_runs(length: int, shards: int):
                     "left_sizes": np.array(list(map(len, lefts)), np.uint16).tobytes(),
                     "lefts": b"".join(lefts),
                     "owners": np.array([s[3:6] for s in run], np.int64).tobytes(),
-                    "marked": np.array(marked, np.int64).tobytes(),
+                    "marked": np.array(marked, np.int64).tobytes(), "windows": b"",
                 }
             )
         shard = pa.array([row["shard"] for row in rows], pa.int32())
@@ -159,19 +188,20 @@ def _suffix_runs(length: int, shards: int):
                 place, first, last = place[chosen], first[chosen], last[chosen]
                 split = np.isin(place, common)
                 if split.any():
-                    # A very common anchor: every window becomes a suffix of its own, dealt out by all its bytes.
-                    sizes = np.where(split, last - first + 1, 1)
-                    step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                    split, place = np.repeat(split, sizes), np.repeat(place, sizes)
-                    first = np.repeat(first, sizes) + step
-                    last = np.where(split, first, np.repeat(last, sizes))
-                    place = np.where(split, first, place)
+                    # Suffixes at very common anchors would all meet in one shard. Their windows are dealt out by hash.
+                    sizes = last[split] - first[split] + 1
+                    start = np.repeat(first[split], sizes) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    owner = np.searchsorted(block.offsets, start, "right") - 1
+                    hashes = span_hashes(block.data, start, start + length).view(np.int64)
+                    windows = np.stack([hashes, ids[block.first + owner], keys[block.first + owner], start - block.offsets[owner]], axis=1)
+                    yield _window_rows(windows, length, shards)
+                    place, first, last = place[~split], first[~split], last[~split]
                 doc = np.searchsorted(block.offsets, first, "right") - 1
                 data, begin = block.data.tobytes(), block.offsets[doc]
-                columns = (place, first, last, split, ids[block.first + doc], keys[block.first + doc], begin)
-                for at, low, high, whole, number, key, base in zip(*(c.tolist() for c in columns)):
+                columns = (place, first, last, ids[block.first + doc], keys[block.first + doc], begin)
+                for at, low, high, number, key, base in zip(*(c.tolist() for c in columns)):
                     right = data[at : high + length]
-                    shard = zlib.crc32(right if whole else right[:SEED]) % shards
+                    shard = zlib.crc32(right[:SEED]) % shards
                     held.append((shard, right, data[low:at], number, key, low - base, high - base))
                     if len(held) >= _RUN_SUFFIXES:
                         yield packed(held)
@@ -216,7 +246,8 @@ def _merged_spans(length: int):
                 end, which = int(ends[n]), int(run_of[n])
                 parts.append(left_data[which][end - int(lefts[n]) : end] + runs[which][1][n - int(base[which])])
             marked.append(_repeated_windows(parts, owners[some], lefts[some] - back_from[some] + 1, length))
-        found = np.concatenate(marked)
+        windows = np.frombuffer(b"".join(row["windows"] for row in rows), np.int64).reshape(-1, 4)
+        found = np.concatenate([*marked, _spans(_first_windows(windows)[1], length)])
         return pa.table({"_id": found[:, 0], "_key": found[:, 1], "start": found[:, 2], "end": found[:, 3]})
 
     return run
@@ -253,7 +284,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", keep: tuple = ("doc
     id comes before all others. Rows that repeat both id and text count as one document;
     texts that share an id are ordered by a hash of the text.
     """
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    shards = size // _SHARD_BYTES + 1
     names = [f"_keep{n}" for n in range(len(keep))]
     content = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     texts = documents.select(

@@ -148,12 +148,14 @@ def _parse(record: bytes, with_payload: bool) -> tuple:
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20, with_payload: bool = True) -> DataFrame:
     """One row per WARC record below ``path``; each task reads about ``range_bytes`` of one file.
 
-    A response's digest is computed from its payload and must equal the one in its
-    header. A revisit states length and digest of the payload that it refers to.
+    Archives without records, and empty files, give no rows. A response's digest is
+    computed from its payload and must equal the one in its header. A revisit states length and digest of the payload that it refers to.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.filter("length > 0").select("path", "length", starts.alias("start"))
+    # The rows that describe the ranges are tiny, so Spark would read all of them in one task if their number were not given.
+    tasks = max(ranges.count(), 1)
     schema = StructType.fromDDL(RECORD_FIELDS)
     target = to_arrow_schema(schema)
 
@@ -170,7 +172,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 32 << 20, w
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, target)
 
-    return ranges.repartition("path", "start").mapInArrow(run, schema)
+    return ranges.repartition(tasks).mapInArrow(run, schema)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

@@ -97,6 +97,20 @@ def test_common_anchors_are_split_without_changing_the_result(corpus, monkeypatc
     assert again == usual
 
 
+def test_texts_too_short_for_a_repeat_stay_whole(spark):
+    short = spark.createDataFrame([(1, "a b"), (2, None), (3, "a b"), (4, "x" * 99)], "doc_id long, text string")
+    long_beside = short.union(spark.createDataFrame([(5, "y" * 300)], short.schema)).repartition(5)
+    assert {tuple(row)[1:4] for row in repeats.remove_repeats(short).collect()} == {(3, 0, 0), (0, 0, 0), (99, 0, 0)}
+    assert {tuple(row)[:4] for row in repeats.remove_repeats(long_beside).filter("doc_id = 5").collect()} == {(5, 300, 299, 1)}
+
+
+def test_a_long_text_of_one_repeated_phrase_keeps_its_first_part(spark):
+    phrase = "".join(random.Random(8).choices("abcdefgh ", k=130))
+    table = spark.createDataFrame([(1, phrase * 30_000), (0, "short")], "doc_id long, text string")
+    found = repeats.remove_repeats(table).filter("doc_id = 1").collect()
+    assert [(r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["remaining"]).decode()) for r in found] == [(3_900_000, 3_899_870, 1, phrase)]
+
+
 def test_merged_runs_are_sorted_and_know_their_shared_prefixes():
     pick = random.Random(1)
     runs = [sorted(bytes(pick.choices(b"ab", k=pick.randint(0, 9))) for _ in range(size)) for size in (0, 1, 40, 17, 5)]
@@ -361,3 +375,32 @@ def test_digest_of_text_and_decoded_bytes_agree(spark, sf0001):
     texts = {row["doc_id"]: row["text"] or "" for row in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     for row in digests.collect():
         assert row["decoded_sha256"] == hashlib.sha256(texts[row["doc_id"]].encode()).hexdigest()
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    clashing = ["_id", "_node", "node", "root", "_size", "_rank", "n_bytes", "remaining", "row", "content", "piece"]
+    text = "one two three four five six seven"
+    rows = [(n, words, *clashing) for n, words in enumerate([text, text.upper(), "other words", None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{name} string" for name in clashing))
+    assert sorted(map(tuple, neardup.keep_first_copies(table).collect())) == [rows[0], rows[2], rows[3]]
+    assert sorted(map(tuple, corpus_pipeline.repeated_passages(spark, table, "").collect())) == [*rows[:3], (3, "", *clashing)]
+    pieces = table.withColumns({"start": F.lit(0), "length": F.lit(700)})
+    assert packing.pack(pieces).columns == [*pieces.columns, "sequence_id", "offset"]
+
+
+def test_parity_bits_never_exceed_the_difference_of_two_sets():
+    pick = random.Random(6)
+    texts = [" ".join(pick.choices(WORDS, k=pick.randint(1, 400))) for _ in range(60)]
+    sets = neardup.shingle_sets(licences._text_block(texts), 3)
+    bits = neardup.parities(sets)
+    members = [set(sets.hashes[a:b].tolist()) for a, b in zip(sets.bounds, sets.bounds[1:])]
+    for one in range(60):
+        for other in range(60):
+            assert np.bitwise_count(bits[one] ^ bits[other]).sum() <= len(members[one] ^ members[other])
+
+
+def test_many_archive_ranges_are_read_by_many_tasks(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id as page_id", "concat('http://a/', id) as url", "repeat(sha2(cast(id as string), 512), 20) as html")
+    warc.write_archives(pages.repartition(2), str(tmp_path / "archives"))
+    records = warc.read_archives(spark, str(tmp_path / "archives"), range_bytes=2_000).withColumn("task", F.spark_partition_id())
+    assert records.count() == 400 and records.select("task").distinct().count() > 8
