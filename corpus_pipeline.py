@@ -36,14 +36,15 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Cut out passages of 100 bytes and more that occurred before; documents of which nothing is left go.
 
     ``n_chars`` is counted anew where the documents have it. A character cut in half
-    becomes a replacement character.
+    becomes a replacement character, and null text becomes empty.
     """
-    others = [name for name in docs.columns if name != "text"]
-    cut = remove_repeats(docs, keep=tuple(others)).filter("n_removed < n_bytes or n_bytes = 0")
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")).alias("row"))
+    cut = remove_repeats(rows, keep=("row",)).filter("n_removed < n_bytes or n_bytes = 0")
     new = {"text": F.make_valid_utf8(F.col("remaining").cast("string"))}
-    if "n_chars" in others:
-        new["n_chars"] = F.when(F.col("n_removed") > 0, F.length(new["text"])).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return cut.select(*(new.get(name, F.col(name)).alias(name) for name in docs.columns))
+    if "n_chars" in docs.columns:
+        counted = F.when(F.col("n_removed") > 0, F.length(new["text"])).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = counted.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(new[name].alias(name) if name in new else F.col(f"row.`{name}`") for name in docs.columns))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
