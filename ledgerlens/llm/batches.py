@@ -128,6 +128,25 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case:
     return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Like ``span_hashes``, for spans in order that do not overlap.
+
+    Every byte is mixed with its place in the span, so no known texts have equal hashes,
+    as there are for the rolling hash of overlapping spans.
+    """
+    sizes = end - start
+    ends = np.cumsum(sizes)
+    inside = np.arange(ends[-1] if len(ends) else 0)
+    place = inside - np.repeat(ends - sizes, sizes)
+    values = (_FOLDED_VALUE if fold_case else _BYTE_VALUE)[data[np.repeat(start, sizes) + place]]
+    values += place.astype(np.uint64) * np.uint64(_BASE)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> np.uint64(32)
+    sums = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
+    return mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
+
+
 def sums_per_doc(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive ``bounds``, as 64-bit integers; 0 for empty ranges."""
     total = np.zeros(len(values) + 1, np.int64)

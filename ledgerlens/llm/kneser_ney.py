@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import Block, find_words, measured, mix, span_hashes, sums_per_doc, text_blocks
+from ledgerlens.llm.batches import Block, find_words, measured, mix, word_hashes, sums_per_doc, text_blocks
 from ledgerlens.llm.files import map_array, shared_folder, write_array
 from ledgerlens.sources import read_table
 
@@ -30,7 +30,7 @@ _ROWS = "shard int, grams binary, values binary, counts binary"
 def _tokens(block: Block, order: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each document's words and its end, the ``order`` - 1 hashes before each, and where documents begin."""
     words = find_words(block)
-    hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
+    hashes = word_hashes(block.data, words.start, words.end, fold_case=True)
     bounds = np.append(0, np.cumsum(words.per_doc + 1))
     tokens = np.full(bounds[-1], END, np.uint64)
     is_word = np.ones(len(tokens), bool)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import Block, find_words, measured, mix, span_hashes
+from ledgerlens.llm.batches import Block, find_words, measured, mix, word_hashes
 from ledgerlens.llm.graph import components
 from ledgerlens.sources import read_table, stage_table
 
@@ -54,7 +54,7 @@ def shingle_sets(block: Block, length: int) -> ShingleSets:
     """Distinct runs of ``length`` words, A-Z read as a-z; a shorter text is one run of all its words."""
     words = find_words(block)
     ends = np.cumsum(words.per_doc)
-    hashes = span_hashes(block.data, words.start, words.end, fold_case=True)
+    hashes = word_hashes(block.data, words.start, words.end, fold_case=True)
     position = np.arange(len(hashes))
     room = ends[words.doc] - position
     total = np.zeros(len(hashes), np.uint64)

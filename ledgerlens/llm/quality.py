@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm.batches import Block, find_words, kept, measured, mix, powers, span_hashes, sums_per_doc
+from ledgerlens.llm.batches import Block, find_words, kept, measured, mix, powers, word_hashes, sums_per_doc
 from ledgerlens.sources import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -73,7 +73,7 @@ def repetition(block: Block, rules: QualityRules) -> dict:
 
     up, down = powers(n)
     hashes = np.zeros(n + 1, np.uint64)
-    np.cumsum(span_hashes(block.data, words.start, words.end) * up[:n], out=hashes[1:])
+    np.cumsum(word_hashes(block.data, words.start, words.end) * up[:n], out=hashes[1:])
     salt = mix(np.arange(1, count + 1, dtype=np.uint64))[words.doc]
 
     def windows(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +99,7 @@ def repetition(block: Block, rules: QualityRules) -> dict:
     full = last_word > first_word
     begins, ends, first_word, last_word = begins[full], ends[full], first_word[full], last_word[full]
     line_doc = words.doc[first_word]
-    _, again = _groups(mix(span_hashes(block.data, begins, ends) ^ salt[first_word]))
+    _, again = _groups(mix(word_hashes(block.data, begins, ends) ^ salt[first_word]))
     dup_lines = np.bincount(line_doc[again], minlength=count)
     lines = np.bincount(line_doc, minlength=count)
     totals = np.concatenate([[0], np.cumsum(chars)])

@@ -404,3 +404,12 @@ def test_many_archive_ranges_are_read_by_many_tasks(spark, tmp_path):
     warc.write_archives(pages.repartition(2), str(tmp_path / "archives"))
     records = warc.read_archives(spark, str(tmp_path / "archives"), range_bytes=2_000).withColumn("task", F.spark_partition_id())
     assert records.count() == 400 and records.select("task").distinct().count() > 8
+
+
+def test_texts_made_to_share_a_rolling_hash_are_told_apart(spark):
+    # Made up: sequences of this kind have equal polynomial hashes modulo 2^64 for every base.
+    one = "".join("ab"[n.bit_count() % 2] for n in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    table = spark.createDataFrame([(1, f"{one}\n{other}"), (2, one), (3, other)], "doc_id long, text string")
+    assert {row[0] for row in neardup.near_duplicates(table).filter("kept").collect()} == {1, 2, 3}
+    assert quality.quality_measures(table).agg(F.sum("n_dup_lines")).first()[0] == 0
