@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Block, find_words, measured, mix, powers, span_hashes
-from ledgerlens.sources import read_table
+from ledgerlens.sources import read_table, stage_table
 
 # Licences by SPDX identifier (without "-only" and "-or-later"), with the names that statements and licence files use.
 _TITLES = [
@@ -241,7 +241,8 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text", keep
     it has that of a licence file in its directory or the nearest one above
     (``licence_from`` is that directory), else null. Of several licence files in a
     directory the most similar to a notice counts, then the last by licence name. Files
-    without a path inherit nothing.
+    without a path inherit nothing. Null and empty texts state no licence, and no files
+    give no rows.
     """
     index = index_notices(files, text)
     names = np.array([name for name, _ in NOTICES] + [None], object)
@@ -250,7 +251,7 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text", keep
         notice, score = index.best(block, threshold)
         return {"licence": names[notice], "similarity": score}
 
-    stated = measured(files, text, state, "licence string, similarity double", [*keep, path])
+    stated = stage_table(measured(files, text, state, "licence string, similarity double", [*keep, path]), "stated_licences")
     parts = F.split(F.col(path), "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     stated = stated.withColumn("_folder", folder)
@@ -278,3 +279,8 @@ def page_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     address = F.regexp_replace(F.regexp_replace("url", r"^[a-z]+://", ""), r"[?#].*$", "")
     pages = read_table(spark, data_dir, "pages").select("page_id", address.alias("path"), F.col("html").alias("text"))
     return scan_licences(pages, keep=("page_id",))
+
+
+def source_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every source file: its own, or that of the nearest licence file in the folders above."""
+    return scan_licences(read_table(spark, data_dir, "source_files"), keep=("file_id",))
