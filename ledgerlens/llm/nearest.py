@@ -140,7 +140,7 @@ def top_k(
     those with its own id; rows that repeat another id are candidates of their own.
     Queries travel in blocks to groups of shards, so no task holds all of either.
     """
-    spark = vectors.sparkSession
+    spark, vectors = vectors.sparkSession, vectors.select("vec_id", "vector")
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = _packed(vectors, shard_rows).mapInArrow(_trees, "tree binary")
     shards = shards.withColumn("group", F.pmod(F.xxhash64("tree"), F.lit(groups)))

@@ -85,8 +85,8 @@ def test_score_bounds_hold_for_every_vector_of_a_run():
 
 
 def test_large_components_are_scored_exactly(spark):
-    rows = [(0, [1e9, 0.5]), (1, [1.0, 1.0]), (2, [1.0, 2.0]), (3, [3e38, 0.0]), (4, [1.0])]
-    vectors = nearest.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    rows = [(0, [1e9, 0.5], 1), (1, [1.0, 1.0], 1), (2, [1.0, 2.0], 2), (3, [3e38, 0.0], 2), (4, [1.0], None)]
+    vectors = nearest.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     found = nearest.top_k(vectors, F.col("vec_id") == 0, 3).orderBy("rank").collect()
     assert found == [(0, 1, 3, (1 << 63) - 1), (0, 2, 2, 64 * 64 * 10**9 + 32 * 128), (0, 3, 1, 64 * 64 * 10**9 + 32 * 64)]
 
@@ -102,4 +102,4 @@ def test_empty_tables_have_empty_results(table):
     none = table.limit(0)
     assert vector_copies.near_copies(none).isEmpty()
     assert hard_negatives.mine_hard_negatives(none, F.lit(True)).isEmpty()
-    assert nearest.top_k(nearest.whole_vectors(none).select("vec_id", "vector"), F.lit(True)).isEmpty()
+    assert nearest.top_k(nearest.whole_vectors(none), F.lit(True)).isEmpty()
