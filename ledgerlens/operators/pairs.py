@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A key whose pair count exceeds this is produced by several tasks.
 PAIRS_PER_TASK = 20_000_000
-# At most this many hot keys are broadcast; beyond it every key takes the plain join.
+# At most this many hot keys are broadcast; a longer list is joined by a shuffle.
 MAX_HOT_KEYS = 100_000
 
 
@@ -31,9 +31,8 @@ def pairs_within_keys(
     buckets by a hash of ``left_spread`` (``s`` = pairs / ``pairs_per_task``,
     at most the key's left row count) and its right rows are copied once per
     bucket, so ``s`` tasks each build a slice of the key's pairs.  Every pair
-    is still built exactly once.  The table of hot keys has at most
-    ``max_hot_keys`` rows, checked before it is broadcast; beyond that the
-    plain join is used and adaptive execution splits skewed partitions.
+    is still built exactly once.  The table of hot keys is broadcast only if
+    it has at most ``max_hot_keys`` rows.
     """
     on = F.col(left_key) == F.col(right_key)
     if condition is not None:
@@ -47,10 +46,10 @@ def pairs_within_keys(
         .select("__k", F.least(F.col("__l"), F.ceil(pairs / F.lit(pairs_per_task))).cast("int").alias("__s"))
     )
     n_hot = hot.count()
-    if n_hot == 0 or n_hot > max_hot_keys:
+    if n_hot == 0:
         return left.join(right, on, "inner")
 
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot) if n_hot <= max_hot_keys else hot
     spread_left = (
         left.join(hot, F.col(left_key) == F.col("__k"), "left")
         .withColumn(

@@ -16,3 +16,16 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT
   count(DISTINCT event_id) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM numbered GROUP BY user_id, session
 """
+
+PASSES_FROM_SIGNUP_TO_PURCHASE = """
+WITH RECURSIVE known AS (
+  SELECT DISTINCT user_id, ts, list_position(['signup', 'view', 'click', 'purchase'], event_type) - 1 AS step FROM events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IN ('signup', 'view', 'click', 'purchase')),
+reached AS (
+  SELECT user_id, 0 AS n, min(ts) AS ts FROM known WHERE step = 0 GROUP BY user_id
+  UNION ALL
+  SELECT r.user_id, r.n + 1, min(k.ts) FROM reached r JOIN known k ON k.user_id = r.user_id AND k.ts > r.ts AND k.step = (r.n + 1) % 4 GROUP BY r.user_id, r.n)
+SELECT user_id, (n // 4 + 1)::BIGINT AS pass, max(ts) FILTER (WHERE n % 4 = 0) AS signup_at, max(ts) FILTER (WHERE n % 4 = 1) AS view_at,
+  max(ts) FILTER (WHERE n % 4 = 2) AS click_at, max(ts) FILTER (WHERE n % 4 = 3) AS purchase_at
+FROM reached GROUP BY user_id, n // 4
+"""

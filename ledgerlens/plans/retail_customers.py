@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_whitespace
 from ledgerlens.operators.labels import in_year
+from ledgerlens.operators.scores import with_scores
 from ledgerlens.plans.retail import calendar_segments, gender_segments, item_segments, transactions
 from ledgerlens.sources.publish import drop_snapshot, stage_table
 
@@ -91,6 +92,16 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention(transactions(spark, data_dir))
 
 
+def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last purchase, number of purchases and spending of every customer of all years, each scored from 1 to 5 among all customers."""
+    sales = transactions(spark, data_dir).select("transaction_id", "customer_id", "date", "total_amount").dropDuplicates(["transaction_id"])
+    customers = sales.groupBy(strip_whitespace("customer_id").alias("customer_id")).agg(
+        F.max("date").alias("LastPurchase"), F.count(F.lit(1)).alias("PurchaseFreq"), F.sum("total_amount").alias("TotalSpending")
+    )
+    scored = {"RecencyScore": F.unix_date("LastPurchase"), "FrequencyScore": F.col("PurchaseFreq"), "SpendingScore": F.col("TotalSpending")}
+    return with_scores(stage_table(customers, "customer_totals"), scored)
+
+
 def segment_subtotals(labelled: DataFrame) -> DataFrame:
     """Purchasing for every subset of the four segment labels, the grand total included.
 

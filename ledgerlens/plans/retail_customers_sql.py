@@ -34,3 +34,14 @@ SELECT concat_ws('+', CASE WHEN grouping(gender_seg) = 0 THEN 'gender_seg' END,
 FROM (SELECT DISTINCT transaction_id, quantity, total_amount, gender_seg, item_seg, month_seg, day_seg FROM ({ENRICHED_TRANSACTIONS_2023}))
 GROUP BY CUBE (gender_seg, item_seg, month_seg, day_seg)
 """
+
+SCORED_CUSTOMERS = r"""
+WITH sales AS (SELECT DISTINCT ON (transaction_id) * FROM retail_transactions),
+customers AS (
+  SELECT regexp_replace(customer_id, '^[\s\x0b\x85\p{Z}]+|[\s\x0b\x85\p{Z}]+$', '', 'g') AS customer_id,
+    max(date) AS LastPurchase, count(*) AS PurchaseFreq, sum(total_amount)::BIGINT AS TotalSpending FROM sales GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY LastPurchase) - 1) // count(*) OVER ())::INT AS RecencyScore,
+  (1 + 5 * (rank() OVER (ORDER BY PurchaseFreq) - 1) // count(*) OVER ())::INT AS FrequencyScore,
+  (1 + 5 * (rank() OVER (ORDER BY TotalSpending NULLS FIRST) - 1) // count(*) OVER ())::INT AS SpendingScore
+FROM customers
+"""

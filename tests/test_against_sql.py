@@ -13,7 +13,7 @@ import pytest
 from ledgerlens.plans import epidemic, epidemic_sql, housing, housing_sql, retail, retail_sql
 from ledgerlens.plans import epidemic_summary, epidemic_summary_sql, housing_market, housing_market_sql
 from ledgerlens.plans import events, events_sql, orders, orders_sql, retail_activity, retail_activity_sql
-from ledgerlens.plans import retail_customers, retail_customers_sql
+from ledgerlens.plans import housing_addresses, housing_addresses_sql, retail_customers, retail_customers_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = [
@@ -109,6 +109,9 @@ CASES = [
     (orders.open_peaks, orders_sql.OPEN_ORDER_PEAKS),
     (orders.price_quantiles, orders_sql.PRICE_QUANTILES_PER_YEAR),
     (events.error_clicks, events_sql.LAST_CLICK_BEFORE_ERROR),
+    (events.funnel, events_sql.PASSES_FROM_SIGNUP_TO_PURCHASE),
+    (housing_addresses.address_variants, housing_addresses_sql.SIMILAR_ADDRESSES),
+    (retail_customers.customer_scores, retail_customers_sql.SCORED_CUSTOMERS),
     (retail_activity.active_customers, retail_activity_sql.ACTIVE_CUSTOMERS_PER_DAY),
 ]
 
