@@ -24,7 +24,8 @@ def similar_sets(rows: DataFrame, name: str, group: str, pieces: str, least: flo
     such a piece are compared, once per pair, and a piece that very many of
     them share is split over tasks.
     """
-    rows = rows.select(F.col(name).alias("name"), F.col(group).alias("group"), F.col(pieces).alias("pieces"))
+    # Stored, because pieces computed by an expression would be computed again for every row they are exploded to.
+    rows = stage_table(rows.select(F.col(name).alias("name"), F.col(group).alias("group"), F.col(pieces).alias("pieces")), "sets_to_compare")
     single = rows.select("name", "group", F.explode("pieces").alias("piece"))
     counts = single.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("n"))
     by_rarity = F.transform(F.sort_array(F.collect_list(F.struct("n", "piece"))), lambda x: x["piece"])
@@ -33,7 +34,7 @@ def similar_sets(rows: DataFrame, name: str, group: str, pieces: str, least: flo
     rare = F.slice("pieces", F.lit(1), (size - F.ceil(size * least - _ROUNDING) + 1).cast("int"))
     ranked = stage_table(ranked.withColumn("rare", rare), "ranked_pieces")
 
-    keyed = ranked.withColumn("piece", F.explode("rare")).withColumn("key", F.to_json(F.struct("group", "piece")))
+    keyed = ranked.withColumn("piece", F.explode("rare")).withColumn("key", F.struct("group", "piece"))
     left, right = (keyed.select(*(F.col(c).alias(f"{side}_{c}") for c in ("key", "name", "piece", "pieces", "rare"))) for side in "ab")
     a, b = F.size("a_pieces"), F.size("b_pieces")
     first_shared = F.get(F.array_intersect("a_rare", "b_rare"), F.lit(0)) == F.col("a_piece")
