@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ from ledgerlens.sources import read_table, stage_table
 
 PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 _CACHED_WORDS = 1_000_000
-_MARKS = (b".", b",", b";", b":", b"!", b"?")
+# Letters before this one stay single letters in lower case.
+_PLAIN_LETTERS = "\u0130"
 
 
 class WordTokenizer:
@@ -43,21 +45,32 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
 
-    def learn(self, text: bytes) -> None:
-        """Encode the words of a text that are not known yet, without a closing mark that follows a letter."""
-        new = set(text.lower().split()).difference(self.known)
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode the words that are not known yet; closing marks after a letter are tokens of their own, encoded apart."""
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > _CACHED_WORDS:
             self.known.clear()
-            new = set(text.lower().split())
-        marked = {word for word in new if word[-1:] in _MARKS and word[-2:-1].isalpha()}
-        plain = list(({word[:-1] for word in marked} | {word[-1:] for word in marked} | (new - marked)).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
-        self.known.update(zip(plain, [array("i", x.ids).tobytes() for x in found]))
-        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in marked)
+            new = set(words)
+        split = {}
+        for word in new:
+            text = word.decode()
+            stem = text.rstrip(string.punctuation)
+            if len(stem) < len(text) and stem and stem[-1] < _PLAIN_LETTERS and stem[-1].isalpha():
+                split[word] = (stem.encode(), text[len(stem) :].encode())
+        parts = {part for pair in split.values() for part in pair}
+        whole = list((parts | (new - split.keys())).difference(self.known))
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
+        self.known.update(zip(whole, [array("i", x.ids).tobytes() for x in found]))
+        self.known.update((word, self.known[stem] + self.known[marks]) for word, (stem, marks) in split.items())
 
     def encode(self, text: bytes) -> bytes:
-        """Ids of a text whose words are known, as 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, text.lower().split()))
+        """Ids of a text, as 32-bit integers."""
+        words = text.lower().split()
+        try:
+            return b"".join(map(self.known.__getitem__, words))
+        except KeyError:
+            self._learn(words)
+            return b"".join(map(self.known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
@@ -84,7 +97,6 @@ def token_pieces(
         for batch in batches:
             for block in text_blocks(batch.column(len(keep))):
                 content, rows, row = block.data.tobytes(), [], []
-                tokenizer.learn(b" ".join(content[a:b] for a, b in zip(block.offsets, block.offsets[1:])))
                 for n in range(block.size):
                     ids = tokenizer.encode(content[block.offsets[n] : block.offsets[n + 1]]) + end
                     for at in range(0, len(ids), 4 * size):

@@ -259,6 +259,14 @@ def test_token_pieces_equal_the_tokenizer(corpus):
         assert row["ids_crc32"] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in row["ids"]))
 
 
+@pytest.mark.parametrize("text", ["\u0130. \u0130!! x's' it' 'S. a'. \u00c9?! \u00b2! \u00aa.", "a\u2014. ''s s'' a.'s $$$ 3. A1. ...", "\u0308. a\u0308! \u0149. \u01c6! \u0100;", ""])
+def test_words_with_closing_marks_equal_the_tokenizer(text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    expected = np.array(words.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
+    assert words.encode(text.encode()) == expected == words.encode(text.encode())
+
+
 def test_automaton_finds_words_within_one_edit():
     terms = [toxicity.Term(b"grumble", edits=1), toxicity.Term(b"mock", stem=True), toxicity.Term(b"oaf")]
     automaton = toxicity.TermAutomaton(terms)
