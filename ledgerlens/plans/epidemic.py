@@ -188,10 +188,15 @@ def dose_steps(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
 
 
 def vaccination_rows(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
-    """Country days inner-joined to vaccination days on exact (location, date)."""
+    """Country days inner-joined to vaccination days on exact (location, date).
+
+    Stored panels are compressed to a small part of their size in memory, so by
+    file size a panel of millions of rows would still be broadcast, and every
+    task would hold all of it. A merge join holds one part per task and can spill.
+    """
     d = countries(deaths_df.select("continent", "location", "date", "population"))
     v = vaccinations_df.select("location", "date", "new_vaccinations")
-    return d.join(v, VACCINATION_KEYS, "inner")
+    return d.join(v.hint("merge"), VACCINATION_KEYS, "inner")
 
 
 def vaccination_totals(deaths_df: DataFrame, vaccinations_df: DataFrame) -> DataFrame:
@@ -201,9 +206,8 @@ def vaccination_totals(deaths_df: DataFrame, vaccinations_df: DataFrame) -> Data
     no row and a repeated vaccination row repeats the output row.
     ``RollingCountVac`` sums the doses of all joined rows of the location
     dated on or before the row's date (rows of one date share a total; null
-    until a value is seen).  Both inputs grow with the data, so the join is a
-    shuffle join; adaptive execution may still broadcast a side whose measured
-    size turns out small.
+    until a value is seen).  Both inputs grow with the data, so the join is
+    always a shuffle join.
 
     The panels are joined once and the window runs over the joined rows of a
     location, about one for each day of the epidemic.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import epidemic, housing, retail
+from ledgerlens.plans import epidemic, epidemic_summary, housing, retail
 from ledgerlens.plans.retail_reports import REPORTS, report_batch, report_from_batch
 from tests.compare import norm_rows
 
@@ -89,3 +89,9 @@ def test_clean_table_is_written_and_input_unchanged(spark, sf001):
 def test_cumulative_doses_read_and_join_each_panel_once(spark, sf001):
     plan = epidemic.vaccination_view(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 2 and plan.count("Join Inner") == 1
+
+
+@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones])
+def test_vaccination_panels_are_never_broadcast(spark, sf001, job):
+    plan = plan_text(job(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
