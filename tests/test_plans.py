@@ -91,7 +91,7 @@ def test_cumulative_doses_read_and_join_each_panel_once(spark, sf001):
     assert plan.count("Relation [") == 2 and plan.count("Join Inner") == 1
 
 
-@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones])
+@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones, epidemic.vaccination_progress])
 def test_vaccination_panels_are_never_broadcast(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
