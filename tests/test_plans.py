@@ -91,7 +91,12 @@ def test_cumulative_doses_read_and_join_each_panel_once(spark, sf001):
     assert plan.count("Relation [") == 2 and plan.count("Join Inner") == 1
 
 
-@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones, epidemic.vaccination_progress])
+def staged_totals(spark, data_dir):
+    """What the staging table of vaccinations is loaded with."""
+    return epidemic.vaccination_totals(*(spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("covid_deaths", "covid_vaccinations")))
+
+
+@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones, epidemic.vaccination_progress, staged_totals])
 def test_vaccination_panels_are_never_broadcast(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
