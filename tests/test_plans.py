@@ -96,7 +96,7 @@ def staged_totals(spark, data_dir):
     return epidemic.vaccination_totals(*(spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("covid_deaths", "covid_vaccinations")))
 
 
-@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones, epidemic.vaccination_progress, staged_totals])
+@pytest.mark.parametrize("job", [epidemic_summary.vaccination_milestones, epidemic.vaccination_progress, staged_totals, epidemic.vaccination_view])
 def test_vaccination_panels_are_never_broadcast(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
