@@ -55,6 +55,14 @@ def test_similar_sets_lose_no_pair(spark, least, pairs_per_task):
     assert wanted and found == pytest.approx(wanted)
 
 
+def test_a_group_is_compared_whole_without_joining_its_pairs(spark):
+    # Rows 2n and 2n+1 share nine of their ten pieces, and no others share any: more rows and pieces than are compared at once.
+    rows = [(f"{n:04d}", "all", [f"{n // 2}-{piece}" for piece in range(9)] + [f"only {n}"]) for n in range(1200)]
+    found = similar_sets(spark.createDataFrame(rows, "name string, side string, pieces array<string>"), "name", "side", "pieces", 0.8)
+    assert "array_intersect" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(f"{n:04d}", f"{n + 1:04d}", 9 / 11) for n in range(0, 1200, 2)]
+
+
 def test_scores_count_lower_values(spark):
     pick = random.Random(4)
     values = [None if pick.random() < 0.2 else pick.choice([-5, 0, 0, 0, pick.randint(-99, 99), 2**40]) for _ in range(203)]
