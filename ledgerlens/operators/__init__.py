@@ -2,7 +2,7 @@
 
 from ledgerlens.operators.conform import conform, drop_columns
 from ledgerlens.operators.dates import standardize_date
-from ledgerlens.operators.duplicates import deduplicate, find_duplicates, key_copies
+from ledgerlens.operators.duplicates import deduplicate, find_duplicates, key_copies, one_per_key
 from ledgerlens.operators.fill import fill_from_group
 from ledgerlens.operators.labels import in_year, recode, rule_label, segment, with_calendar
 from ledgerlens.operators.numbering import row_numbers
@@ -23,6 +23,7 @@ __all__ = [
     "in_year",
     "key_copies",
     "measure",
+    "one_per_key",
     "pairs_within_keys",
     "peaks",
     "rank_totals",

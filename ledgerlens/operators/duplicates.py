@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.numbering import SLICE_WIDTH, row_numbers
 
+PARTS_PER_SPLIT = 4
+
 
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
@@ -43,6 +45,17 @@ def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row of each ``keys`` group, for rows read from files of which few are copies; null keys are equal.
+
+    Rows are dealt by key before they are compared, into several parts for each
+    part of the files that one task reads. So what a task sorts does not grow
+    with the table, as it does with ``dropDuplicates`` alone and a fixed number
+    of shuffle partitions.
+    """
+    return df.repartition(PARTS_PER_SPLIT * max(df.rdd.getNumPartitions(), 1), *keys).dropDuplicates(list(keys))
+
+
 def key_copies(df: DataFrame, key: str, copies_name: str = "copies", differing_name: str = "differing") -> DataFrame:
     """Each ``key`` value carried by two or more rows, with its row count and whether the rows differ.
 

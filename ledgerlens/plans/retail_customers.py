@@ -6,10 +6,11 @@ same ``transaction_id`` and the same values; here such copies count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import strip_whitespace
+from ledgerlens.operators.duplicates import one_per_key
 from ledgerlens.operators.labels import in_year
 from ledgerlens.operators.scores import with_scores
 from ledgerlens.plans.retail import calendar_segments, gender_segments, item_segments, transactions
@@ -44,7 +45,7 @@ def split_usable(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = raw.where(usable).withColumns(
         {"customer_id": strip_whitespace("customer_id"), "gender": gender, "product_category": category}
     )
-    return clean.dropDuplicates(["transaction_id"]), raw.where(~usable).dropDuplicates(["transaction_id"])
+    return one_per_key(clean, ["transaction_id"]), one_per_key(raw.where(~usable), ["transaction_id"])
 
 
 def clean(spark: SparkSession, data_dir: str, path: str | None = None, quarantine_path: str | None = None) -> DataFrame:
@@ -62,22 +63,26 @@ def retention(raw: DataFrame) -> DataFrame:
     """Per month of first purchase and later month: how many customers came back and what they spent.
 
     Transactions are reduced to one row per customer and month before the
-    first month is looked up, so a very busy customer is only a few rows.
+    first month is looked up, so a very busy customer is only a few rows. They
+    are read and compared once, for the first months and the later ones alike.
     """
-    sales = raw.select("transaction_id", "customer_id", "date", "total_amount").dropDuplicates(["transaction_id"])
+    sales = one_per_key(raw.select("transaction_id", "customer_id", "date", "total_amount"), ["transaction_id"])
     month = F.trunc("date", "month")
     active = sales.groupBy(strip_whitespace("customer_id").alias("customer"), month.alias("month")).agg(
         F.sum("total_amount").alias("spending")
     )
-    first = active.groupBy("customer").agg(F.min("month").alias("cohort_month"))
+    cohort = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer")))
     months_after = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    cells = (
-        active.join(first, "customer")
-        .groupBy("cohort_month", months_after.alias("months_after"))
-        .agg(F.count(F.lit(1)).alias("customers"), F.sum("spending").alias("TotalSpending"))
+    # Sales without a customer id count as one more member of their cohort, who never comes back.
+    cells = cohort.groupBy("cohort_month", months_after.alias("months_after")).agg(
+        F.count("customer").alias("customers"),
+        F.sum(F.when(F.col("customer").isNotNull(), F.col("spending"))).alias("TotalSpending"),
+        F.count(F.lit(1)).alias("members"),
     )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return cells.join(sizes, "cohort_month").select(
+    # Every member bought in the first month, so that month's cell has the size of the cohort.
+    size = F.max(F.when(F.col("months_after") == 0, F.col("members"))).over(Window.partitionBy("cohort_month"))
+    found = cells.withColumn("cohort_size", size).where(F.col("cohort_month").isNotNull() & (F.col("customers") > 0))
+    return found.select(
         "cohort_month",
         "months_after",
         "cohort_size",
@@ -94,7 +99,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last purchase, number of purchases and spending of every customer of all years, each scored from 1 to 5 among all customers."""
-    sales = transactions(spark, data_dir).select("transaction_id", "customer_id", "date", "total_amount").dropDuplicates(["transaction_id"])
+    sales = one_per_key(transactions(spark, data_dir).select("transaction_id", "customer_id", "date", "total_amount"), ["transaction_id"])
     customers = sales.groupBy(strip_whitespace("customer_id").alias("customer_id")).agg(
         F.max("date").alias("LastPurchase"), F.count(F.lit(1)).alias("PurchaseFreq"), F.sum("total_amount").alias("TotalSpending")
     )

@@ -17,6 +17,7 @@ from ledgerlens.operators import (
     fill_from_group,
     find_duplicates,
     key_copies,
+    one_per_key,
     rank_totals,
     recode,
     row_numbers,
@@ -239,3 +240,13 @@ def test_numbers_of_a_large_group_equal_a_plain_window(spark):
     out = row_numbers(rows, ["cust"], ["tid"], "n", slice_width=30_000).withColumn("plain", plain)
     assert out.count() == 400_000
     assert out.where("n <> plain").isEmpty()
+
+
+def test_one_per_key_compares_larger_tables_in_more_parts(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None)]
+    spark.createDataFrame(rows * 4, "id long, text string").repartition(12).write.parquet(f"{tmp_path}/rows")
+    one_file = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    assert one_per_key(stored, ["id"]).rdd.getNumPartitions() > one_per_key(one_file, ["id"]).rdd.getNumPartitions()
+    for df in (stored, one_file):
+        assert sorted(map(tuple, one_per_key(df, ["id"]).collect()), key=str) == sorted(set(rows), key=str)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import epidemic, epidemic_summary, housing, retail
+from ledgerlens.plans import epidemic, epidemic_summary, housing, retail, retail_customers
 from ledgerlens.plans.retail_reports import REPORTS, report_batch, report_from_batch
 from tests.compare import norm_rows
 
@@ -100,3 +100,8 @@ def staged_totals(spark, data_dir):
 def test_vaccination_panels_are_never_broadcast(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_retention_reads_the_transactions_once(spark, sf001):
+    plan = retail_customers.customer_retention(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
