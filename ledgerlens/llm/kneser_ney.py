@@ -1,7 +1,7 @@
 """Language-model scores: an interpolated modified Kneser-Ney model of word n-grams.
 
 Tasks count runs of words as arrays of hashes, which are merged shard by shard, first
-the longest runs, then the shorter ones by how many different words precede them. The merged counts lie as plain sorted arrays in the shared folder.
+the longest runs, then the shorter ones by how many different words precede them. The merged counts lie as packed hash tables in the shared folder.
 Scoring tasks map them into memory and look up the runs of many documents at
 once, so the model may be larger than a task's memory.
 """
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import Block, find_words, measured, mix, word_hashes, sums_per_doc, text_blocks
 from ledgerlens.llm.files import map_array, shared_folder, write_array
-from ledgerlens.sources import read_table
+from ledgerlens.sources import read_table, stage_table
 
 BEGIN, END = np.uint64(1), np.uint64(2)
-_TOKENS_AT_ONCE = 1 << 20
-_FIELDS = {"grams": np.uint64, "values": np.uint32, "counts": np.uint32}
-_ROWS = "shard int, grams binary, values binary, counts binary"
+_TOKENS_AT_ONCE = 1 << 21
+_ROWS = "shard int, runs binary"
+_RARE = 255
+_COMMON_WORDS = 1 << 17
+_FIRST_DOCUMENTS = 4096
 
 
 def _tokens(block: Block, order: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,34 +67,134 @@ def _sums(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.n
     return keys[first], order[first], [np.add.reduceat(c[order], first) if len(first) else c for c in columns]
 
 
-def _rows(shard: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, list]:
-    """One row per shard with its part of each column as bytes."""
+def _common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: the most frequent words of the first documents, which only serve to pack runs of words well."""
+    held, size = [np.zeros(0, np.uint64)], 0
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            if size < _TOKENS_AT_ONCE:
+                held.append(_tokens(block)[0])
+                size += len(held[-1])
+    words, often = np.unique(np.concatenate(held), return_counts=True)
+    yield pa.record_batch([pa.array([words[np.argsort(-often)[:_COMMON_WORDS]].tobytes()], pa.binary())], names=["words"])
+
+
+def _packed(grams: np.ndarray, values: np.ndarray, counts: np.ndarray, common: np.ndarray, sorter: np.ndarray) -> bytes:
+    """Runs of words in few bytes: a common word is its place in ``common``, the hashes of other words are listed once."""
+    words, codes = np.unique(grams, return_inverse=True)
+    rank = np.searchsorted(common, words, sorter=sorter)
+    rank = sorter[np.minimum(rank, len(common) - 1)]
+    other = common[rank] != words
+    rank[other] = len(common) + np.arange(other.sum())
+    table = np.column_stack([rank[codes.reshape(grams.shape)], values, counts]).astype(np.uint32)
+    table = table[np.argsort(table[:, 0].astype(np.uint64) << np.uint64(32) | table[:, 1])]
+    table[1:, 0] = np.diff(table[:, 0])
+    # Bytes of the same weight lie together, as most of the upper ones are zero.
+    digits = np.ascontiguousarray(table.T).view(np.uint8).reshape(table.shape[1], -1, 4).transpose(0, 2, 1)
+    others = words[other]
+    return pa.compress(np.int64(len(others)).tobytes() + others.tobytes() + digits.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(content: bytes, length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of words, and their values and counts side by side."""
+    content = pa.CompressedInputStream(pa.BufferReader(content), "zstd").read()
+    size = int(np.frombuffer(content, np.int64, 1)[0])
+    words = np.append(common, np.frombuffer(content, np.uint64, size, 8))
+    digits = np.frombuffer(content, np.uint8, offset=8 + 8 * size).reshape(length + 2, 4, -1)
+    table = np.array(digits.transpose(0, 2, 1), order="C").view(np.uint32)[:, :, 0]
+    table[0] = np.cumsum(table[0])
+    return words[table[:length].T], table[length:].T.astype(np.int64)
+
+
+def _gram_rows(grams: np.ndarray, values: np.ndarray, counts: np.ndarray, shards: int, common: np.ndarray) -> pa.RecordBatch:
+    """One row per shard with its runs of words."""
+    shard = _shards(grams, shards)
     order = np.argsort(shard, kind="stable")
     ids, first = np.unique(shard[order], return_index=True)
-    bounds = np.append(first, len(order))
-    rows = {"shard": list(map(int, ids))}
-    for name, values in columns.items():
-        values = values[order]
-        rows[name] = [values[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
-    return rows
+    sorter = np.argsort(common)
+    runs = [_packed(grams[part], values[part], counts[part], common, sorter) for part in np.split(order, first[1:])]
+    return pa.record_batch([pa.array(ids, pa.int32()), pa.array(runs, pa.binary())], names=["shard", "runs"])
 
 
-def _gram_rows(grams: np.ndarray, values: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Runs of words by shard, sorted by their first word so that they compress well."""
-    order = np.argsort(grams[:, 0])
-    columns = {"grams": grams[order], "values": values[order].astype(np.uint32), "counts": counts[order].astype(np.uint32)}
-    rows = _rows(_shards(columns["grams"], shards), columns)
-    rows["grams"] = [np.frombuffer(x, np.uint64).reshape(-1, grams.shape[1]).T.tobytes() for x in rows["grams"]]
-    return pa.record_batch([pa.array(rows["shard"], pa.int32()), *(pa.array(rows[c], pa.binary()) for c in _FIELDS)], names=list(rows))
+def _write_table(uri: str, keys: np.ndarray, fields: np.ndarray) -> None:
+    """Store a row of whole numbers under each of the sorted hashes.
+
+    The first bits of a hash choose a bucket of about ten, so only its next 40 bits are
+    stored. Of the rows, the most frequent are stored once and have a number of one byte.
+    """
+    bits = min(max(len(keys) // 8, 2).bit_length() - 1, 24)
+    starts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    rest = keys >> np.uint64(24 - bits)
+    kinds, kind, often = np.unique(_keys(fields.astype(np.uint64)), return_inverse=True, return_counts=True)
+    one = np.zeros(len(kinds), np.int64)
+    one[kind] = np.arange(len(kind))
+    top = np.argsort(-often)[:_RARE]
+    number = np.full(len(often), _RARE, np.uint8)
+    number[top] = np.arange(len(top))
+    number = number[kind]
+    rare = np.flatnonzero(number == _RARE)
+    parts = [np.array([len(keys), bits, len(top), len(rare)]), fields[one[top]], fields[rare], starts.astype(np.uint32), rare.astype(np.uint32)]
+    parts += [(rest >> np.uint64(8)).astype(np.uint32), rest.astype(np.uint8), number]
+    write_array(uri, np.frombuffer(b"".join(part.tobytes() for part in parts), np.uint8))
+
+
+class _Table:
+    """A stored table with ``width`` numbers in a row, mapped into memory."""
+
+    def __init__(self, uri: str, width: int):
+        self.width = width
+        self.data = map_array(uri, np.uint8).view(np.ndarray)
+        if not len(self.data):
+            return
+        size, self.bits, kinds, rare = map(int, self.data[:32].view(np.int64))
+        at = 32
+        parts = []
+        layout = [(kinds * width, np.int64), (rare * width, np.int64), ((1 << self.bits) + 1, np.uint32), (rare, np.uint32)]
+        for count, dtype in [*layout, (size, np.uint32), (size, np.uint8), (size, np.uint8)]:
+            end = at + count * np.dtype(dtype).itemsize
+            parts.append(self.data[at:end].view(dtype))
+            at = end
+        kinds, rare, self.starts, self.rare_places, self.upper, self.lower, self.number = parts
+        self.kinds, self.rare = kinds.reshape(-1, width), rare.reshape(-1, width)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each hash, zeros for an unknown one."""
+        fields = np.zeros((len(keys), self.width), np.int64)
+        if not len(self.data):
+            return fields
+        bucket = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        rest = keys >> np.uint64(24 - self.bits)
+        upper, lower = (rest >> np.uint64(8)).astype(np.uint32), rest.astype(np.uint8)
+        place, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        high = end.copy()
+        for _ in range(int((end - place).max()).bit_length()):
+            middle = (place + high) >> 1
+            after = (place < high) & (self.upper[np.minimum(middle, len(self.upper) - 1)] < upper)
+            place, high = np.where(after, middle + 1, place), np.where(after, high, middle)
+        found = np.zeros(len(keys), bool)
+        asked = np.flatnonzero(place < end)
+        while len(asked):
+            asked = asked[self.upper[place[asked]] == upper[asked]]
+            same = self.lower[place[asked]] == lower[asked]
+            found[asked[same]] = True
+            asked = asked[~same]
+            place[asked] += 1
+            asked = asked[place[asked] < end[asked]]
+        found = np.flatnonzero(found)
+        number = self.number[place[found]]
+        common = number < _RARE
+        fields[found[common]] = self.kinds[number[common]]
+        fields[found[~common]] = self.rare[np.searchsorted(self.rare_places, place[found[~common]])]
+        return fields
 
 
-def _count_grams(order: int, shards: int):
+def _count_grams(order: int, shards: int, common: np.ndarray):
     """Task function: counts of runs of ``order`` words, by shard."""
 
     def counted(held: list) -> pa.RecordBatch:
         grams = np.concatenate(held)
         _, at, (counts,) = _sums(_keys(grams), [np.ones(len(grams), np.int64)])
-        return _gram_rows(grams[at], counts, counts, shards)
+        return _gram_rows(grams[at], counts, counts, shards, common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -110,11 +212,11 @@ def _count_grams(order: int, shards: int):
     return run
 
 
-def _merged(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _merged(table: pa.Table, length: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted keys of a shard's runs of words, the runs, their values and their counts."""
-    grams = [np.frombuffer(x, np.uint64).reshape(length, -1).T for x in table.column("grams").to_pylist()]
-    values, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint32).astype(np.int64) for c in ("values", "counts"))
-    grams = np.concatenate(grams)
+    runs = [_unpacked(content, length, common) for content in table.column("runs").to_pylist()]
+    grams = np.concatenate([run[0] for run in runs])
+    values, counts = np.concatenate([run[1] for run in runs]).T
     keys, at, (values, counts) = _sums(_keys(grams), [values, counts])
     return keys, grams[at], values, counts
 
@@ -124,36 +226,32 @@ def _count_of_values(values: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(values, 5), minlength=5)[1:5].astype(np.int64)
 
 
-def _merge_grams(path: str, length: int, shards: int):
+def _merge_grams(path: str, length: int, shards: int, common: np.ndarray):
     """Group function: store one shard of runs of ``length`` words and what follows their first words; return the runs without the first word."""
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        keys, grams, values, counts = _merged(table, length)
-        write_array(f"{path}/{length}-{shard}.keys", keys)
-        write_array(f"{path}/{length}-{shard}.values", values.astype(np.uint32))
+        keys, grams, values, counts = _merged(table, length, common)
+        _write_table(f"{path}/{length}-{shard}.runs", keys, values[:, None])
         write_array(f"{path}/{length}-{shard}.seen", _count_of_values(values))
         contexts, _, follow = _sums(_keys(grams[:, :-1]), [values, *((values == n).astype(np.int64) for n in (1, 2)), (values > 2).astype(np.int64)])
-        write_array(f"{path}/{length}-{shard}.contexts", contexts)
-        write_array(f"{path}/{length}-{shard}.totals", follow[0])
-        write_array(f"{path}/{length}-{shard}.follow", np.stack(follow[1:], axis=1).astype(np.uint32))
+        _write_table(f"{path}/{length}-{shard}.contexts", contexts, np.stack(follow, axis=1))
         shorter = grams[:, 1:]
         # Nothing but the beginning precedes the beginning, so such runs keep their counts.
         varied = np.where(shorter[:, 0] == BEGIN, counts, 1)
         _, at, (varied, counts) = _sums(_keys(shorter), [varied, counts])
-        return pa.Table.from_batches([_gram_rows(shorter[at], varied, counts, shards)])
+        return pa.Table.from_batches([_gram_rows(shorter[at], varied, counts, shards, common)])
 
     return run
 
 
-def _merge_words(path: str):
+def _merge_words(path: str, common: np.ndarray):
     """Group function: store one shard of word statistics; return totals for the discounts."""
 
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        keys, _, values, counts = _merged(table, 1)
-        write_array(f"{path}/1-{shard}.keys", keys)
-        write_array(f"{path}/1-{shard}.values", np.stack([values, counts], axis=1))
+        keys, _, values, counts = _merged(table, 1, common)
+        _write_table(f"{path}/1-{shard}.runs", keys, np.stack([values, counts], axis=1))
         totals = [counts.sum(), len(keys), values.sum(), (values > 2).sum(), *_count_of_values(values)]
         return pa.table({"shard": pa.array([shard], pa.int32()), "totals": pa.array([list(map(int, totals))], pa.list_(pa.int64()))})
 
@@ -215,50 +313,42 @@ class GramModel:
 
 
 class _Arrays:
-    """The sorted arrays of a model, mapped into memory."""
+    """The tables of a model, each mapped into memory when it is first needed."""
 
     def __init__(self, path: str, shards: int):
         self.shards = shards
         self.path = path
-        self.open: dict[str, np.ndarray] = {}
+        self.open: dict[str, _Table] = {}
 
-    def _array(self, name: str, dtype: type) -> np.ndarray:
-        if name not in self.open:
-            self.open[name] = map_array(f"{self.path}/{name}", dtype)
-        return self.open[name]
-
-    def _find(self, length: int, kind: str, shard: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard the positions in ``keys`` that it knows, and their places in its arrays."""
+    def _fields(self, length: int, kind: str, shard: np.ndarray, keys: np.ndarray, width: int) -> np.ndarray:
+        """The stored row of each key, which is looked up once and in the order of the tables."""
         order = np.argsort(keys)
-        order = order[np.argsort(shard[order], kind="stable")]
+        new = np.append(True, np.diff(keys[order]) != 0)
+        back = np.empty(len(keys), np.int64)
+        back[order] = np.cumsum(new) - 1
+        keys, shard = keys[order[new]], shard[order[new]]
+        order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for number, (low, high) in enumerate(zip(bounds, bounds[1:])):
-            if low < high:
-                stored = self._array(f"{length}-{number}.{kind}", np.uint64)
-                wanted = order[low:high]
-                place = np.searchsorted(stored, keys[wanted])
-                known = np.flatnonzero(place < len(stored))
-                known = known[stored[place[known]] == keys[wanted[known]]]
-                yield number, wanted[known], place[known]
+        fields = np.zeros((len(keys), width), np.int64)
+        for number in np.flatnonzero(np.diff(bounds)):
+            name = f"{length}-{number}.{kind}"
+            if name not in self.open:
+                self.open[name] = _Table(f"{self.path}/{name}", width)
+            wanted = order[bounds[number] : bounds[number + 1]]
+            fields[wanted] = self.open[name].find(keys[wanted])
+        return fields[back]
 
     def words(self, tokens: np.ndarray) -> np.ndarray:
         """How many different words precede each token, and its count."""
         grams = tokens[:, None]
-        fields = np.zeros((len(tokens), 2), np.int64)
-        for number, wanted, place in self._find(1, "keys", _shards(grams, self.shards), _keys(grams)):
-            fields[wanted] = self._array(f"1-{number}.values", np.int64).reshape(-1, 2)[place]
-        return fields
+        return self._fields(1, "runs", _shards(grams, self.shards), _keys(grams), 2)
 
     def runs(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The value of each run of words, the sum of all that begin like it, and how many of those are 1, 2 and more."""
         length, shard = grams.shape[1], _shards(grams, self.shards)
-        values, totals, follow = np.zeros(len(grams), np.int64), np.zeros(len(grams), np.int64), np.zeros((len(grams), 3), np.int64)
-        for number, wanted, place in self._find(length, "keys", shard, _keys(grams)):
-            values[wanted] = self._array(f"{length}-{number}.values", np.uint32)[place]
-        for number, wanted, place in self._find(length, "contexts", shard, _keys(grams[:, :-1])):
-            totals[wanted] = self._array(f"{length}-{number}.totals", np.int64)[place]
-            follow[wanted] = self._array(f"{length}-{number}.follow", np.uint32).reshape(-1, 3)[place]
-        return values, totals, follow
+        values = self._fields(length, "runs", shard, _keys(grams), 1)[:, 0]
+        follow = self._fields(length, "contexts", shard, _keys(grams[:, :-1]), 4)
+        return values, follow[:, 0], follow[:, 1:]
 
 
 @functools.lru_cache(maxsize=1)
@@ -277,10 +367,13 @@ def train(documents: DataFrame, text: str = "text", path: str | None = None, ord
     spark = documents.sparkSession
     path = path or shared_folder(spark, "word_runs")
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    grams = documents.select(text).mapInArrow(_count_grams(order, shards), _ROWS)
+    # Every document is counted; these only decide which words are written in short.
+    first = documents.select(text).limit(_FIRST_DOCUMENTS).mapInArrow(_common_words, "words binary").collect()
+    common = np.frombuffer(max((row["words"] for row in first), key=len, default=b"") or END.tobytes(), np.uint64)
+    grams = documents.select(text).mapInArrow(_count_grams(order, shards, common), _ROWS)
     for length in range(order, 1, -1):
-        grams = grams.groupBy("shard").applyInArrow(_merge_grams(path, length, shards), _ROWS)
-    found = grams.groupBy("shard").applyInArrow(_merge_words(path), "shard int, totals array<bigint>").collect()
+        grams = stage_table(grams.groupBy("shard").applyInArrow(_merge_grams(path, length, shards, common), _ROWS), "shorter_runs")
+    found = grams.groupBy("shard").applyInArrow(_merge_words(path, common), "shard int, totals array<bigint>").collect()
     stored = np.sum([row["totals"] for row in found], axis=0, dtype=np.int64) if found else np.zeros(8, np.int64)
     tokens, words, pairs, more, *seen = map(int, stored)
     discounts = [_discounts(*seen)]

@@ -11,6 +11,8 @@ and only :func:`drop_snapshot` deletes one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,21 @@ def new_location(spark: SparkSession, name: str) -> str | None:
     return f"{root}/ledgerlens/{name}/{uuid.uuid4().hex}" if root else None
 
 
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each statement when it ends, not only when its DataFrame is collected as garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def publish(
     df: DataFrame,
     name: str,
@@ -65,7 +82,8 @@ def publish(
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        with _shuffles_freed(spark):
+            writer.parquet(target)
         if path is None:
             _written[spark.sparkContext.applicationId, name] = target
         df = spark.read.parquet(target)

@@ -207,6 +207,27 @@ def test_chances_depend_on_two_words_of_context(spark):
             assert model.chances(np.tile(context, (len(tokens), 1)), tokens)[0].sum() == pytest.approx(1)
 
 
+def test_model_takes_few_bytes_for_each_run_of_words(spark, tmp_path):
+    pick = random.Random(8)
+    texts = [(n, " ".join(f"w{int(pick.paretovariate(0.8)) % 5000}" for _ in range(500))) for n in range(200)]
+    kneser_ney.train(spark.createDataFrame(texts, "doc_id long, text string"), path=str(tmp_path / "model"))
+    runs = {run for _, text in texts for words in [["", "", *text.split(), None]] for run in zip(words, words[1:], words[2:])}
+    stored = sum(file.stat().st_size for file in (tmp_path / "model").iterdir())
+    assert stored < 25 * len(runs)
+
+
+def test_stored_table_returns_the_row_of_every_hash(tmp_path):
+    random_numbers = np.random.default_rng(4)
+    for size in (1, 5, 3000):
+        keys = np.unique(random_numbers.integers(0, 1 << 64, 2 * size, dtype=np.uint64))
+        # Hashes that differ only in their last stored bits share a bucket.
+        keys = np.unique(np.append(keys, keys[:3] ^ np.uint64(1 << 30)))
+        fields = random_numbers.integers(0, 40, (len(keys), 2)) ** 3
+        kneser_ney._write_table(str(tmp_path / f"{size}"), keys[::2], fields[::2])
+        fields[1::2] = 0
+        assert (kneser_ney._Table(str(tmp_path / f"{size}"), 2).find(keys) == fields).all()
+
+
 def test_nearest_vectors_equal_a_full_search(spark):
     pick = random.Random(2)
     vectors = [(n, [pick.randint(-3, 3) for _ in range(4)]) for n in range(300)] + [(300 + n, [1, 1, 1, 1]) for n in range(40)]

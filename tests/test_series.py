@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import duckdb
 import pytest
@@ -87,6 +88,20 @@ def test_a_dropped_snapshot_leaves_no_files(spark):
     drop_snapshot(spark, "numbers_to_drop")
 
 
+def test_a_stored_snapshot_leaves_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {file for file in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in file}
+
+    before = shuffles()
+    publish(spark.range(1000).repartition(4, "id"), "numbers_dealt_anew", snapshot=True)
+    waiting = time.monotonic() + 10
+    while shuffles() - before and time.monotonic() < waiting:
+        time.sleep(0.1)
+    assert not shuffles() - before
+
+
 def test_a_snapshot_at_a_given_path_is_never_deleted(spark, tmp_path):
     publish(spark.range(5), "numbers_to_keep", path=str(tmp_path / "kept"))
     drop_snapshot(spark, "numbers_to_keep")
