@@ -117,6 +117,21 @@ def test_daily_sales_count_each_transaction_once_in_any_order(spark, seed):
     assert got.agg(F.sum("NumbTransc")).first()[0] == 200
 
 
+def rows_in_state(query) -> int:
+    return sum(operator["numRowsTotal"] for operator in query.lastProgress["stateOperators"])
+
+
+def test_sale_records_are_not_held_in_memory(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n in range(2):
+        rows = [sale(3 * n + k, f"P{k}", "5 B RD, CITY", n) for k in range(3)]
+        spark.createDataFrame(rows, TABLE_SCHEMAS["property_sales"]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        query = start_housing_merge(spark, f"{root}/in", f"{root}/state")
+        query.awaitTermination()
+        assert (query.lastProgress["numInputRows"], rows_in_state(query)) == (3, 0)
+    assert sorted(r.unique_id for r in current_clean_sales(spark, f"{root}/state").collect()) == list(range(6))
+
+
 def test_a_late_event_joins_two_sessions(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     fields = "event_id long, user_id long, ts timestamp_ntz, event_type string"
