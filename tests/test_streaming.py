@@ -22,6 +22,7 @@ from ledgerlens.streaming import (
     start_vaccination_progress,
     user_sessions,
 )
+from ledgerlens.streaming.daily_sales import _take_in
 from tests.compare import norm_rows
 
 
@@ -132,6 +133,27 @@ def test_sale_records_are_not_held_in_memory(spark):
     assert sorted(r.unique_id for r in current_clean_sales(spark, f"{root}/state").collect()) == list(range(6))
 
 
+def test_transactions_are_not_held_in_memory(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(n, dt.date(2023, 1, 1), "C", "F", 30, "Beauty", 1, 50, 50) for n in (1, 2, 2, None, None)]
+    for _ in range(2):
+        spark.createDataFrame(rows, TABLE_SCHEMAS["retail_transactions"]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        query = start_daily_sales(spark, f"{root}/in", f"{root}/state")
+        query.awaitTermination()
+        assert (query.lastProgress["numInputRows"], rows_in_state(query)) == (5, 0)
+    # Each id counts once although it arrived again; so does the missing id.
+    assert current_daily_sales(spark, f"{root}/state").collect() == [(dt.date(2023, 1, 1), "Beauty", 3, 3, 150)]
+
+
+def test_a_batch_that_is_tried_again_counts_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(n, dt.date(2023, 1, 1), "C", "F", 30, "Beauty", 1, 50, 50) for n in range(3)]
+    arrived = spark.createDataFrame(rows, TABLE_SCHEMAS["retail_transactions"])
+    for batch in (0, 0, 1, 1):
+        _take_in(arrived.where(f"transaction_id <= {batch + 1}"), root, batch)
+    assert current_daily_sales(spark, root).collect() == [(dt.date(2023, 1, 1), "Beauty", 3, 3, 150)]
+
+
 def test_a_late_event_joins_two_sessions(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     fields = "event_id long, user_id long, ts timestamp_ntz, event_type string"
